@@ -34,6 +34,11 @@ from tradedq.schemas import DATE_COLUMNS, TRADE_COLUMNS
 from tradedq.session import work_dir
 from tradedq.sources import read_limits, read_positions, read_raw_trades, table_path
 from tradedq.sources.sinks import write_table
+from tradedq.streaming import dedup as stream_dedup
+from tradedq.streaming import emir as stream_emir
+from tradedq.streaming import exposure as stream_exposure
+from tradedq.streaming import validation as stream_validation
+from tradedq.streaming.source import booking_stream
 
 # Run time stamped on reports, facts and logs by the named jobs (the day after the export).
 RUN_TS = dt.datetime(2026, 1, 1, 0, 0, 0)
@@ -403,3 +408,35 @@ def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+
+# --- streaming ---------------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    location = work_dir(spark, purpose)
+    return location, f"{location}/checkpoint"
+
+
+def _bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return booking_stream(spark, data_dir, "raw_transactions.parquet")
+
+
+def stream_validate_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    location, checkpoint = _stream_dirs(spark, "stream-validation")
+    return stream_validation.run(_bookings(spark, data_dir), read_limits(spark, data_dir), location, checkpoint)
+
+
+def stream_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    location, checkpoint = _stream_dirs(spark, "stream-dedup")
+    return stream_dedup.run(_bookings(spark, data_dir), location, checkpoint)
+
+
+def stream_exposure_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    location, checkpoint = _stream_dirs(spark, "stream-exposure")
+    return stream_exposure.run(_bookings(spark, data_dir), read_limits(spark, data_dir), location, checkpoint)
+
+
+def stream_emir_gaps_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    location, checkpoint = _stream_dirs(spark, "stream-emir")
+    return stream_emir.run(_bookings(spark, data_dir), location, checkpoint)
