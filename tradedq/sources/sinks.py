@@ -37,15 +37,22 @@ def write_csv(df: DataFrame, path: str) -> int:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
+        .option("emptyValue", '""')
         .csv(path)
     )
     return int(obs.get["rows"])
 
 
+# Marker for null fields when reading CSV back: an unquoted empty field becomes this value
+# and then null, while a quoted empty field stays the empty string.
+CSV_NULL_MARKER = "\u0000"
+
+
 def read_csv(spark, path: str, schema) -> DataFrame:
-    """Read a folder written by :func:`write_csv` back with its schema."""
+    """Read a folder written by :func:`write_csv` back with its schema; empty strings survive."""
     return (
         spark.read.schema(schema)
+        .option("nullValue", CSV_NULL_MARKER)
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
