@@ -24,10 +24,13 @@ def strip(c: str | Column) -> Column:
     """Remove leading and trailing Unicode white space; inner text and case are kept.
 
     ``btrim`` with an explicit character set runs in generated code, unlike a regex,
-    and unlike plain ``trim`` it also removes tabs and no-break spaces.
+    and unlike plain ``trim`` it also removes tabs and no-break spaces. Most values start
+    and end with a printable ASCII character and need no trimming, so they skip it.
     A value of only white space becomes the empty string; null stays null.
     """
-    return F.btrim(_col(c), F.lit(WHITESPACE))
+    col = _col(c)
+    clean_edges = F.ascii(col).between(33, 126) & F.ascii(F.substring(col, -1, 1)).between(33, 126)
+    return F.when(clean_edges, col).otherwise(F.btrim(col, F.lit(WHITESPACE)))
 
 
 def nan_to_null(c: str | Column, tokens: tuple[str, ...] = ("nan",)) -> Column:

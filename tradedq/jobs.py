@@ -26,8 +26,7 @@ from tradedq.operators import report as RP
 from tradedq.operators import rules as R
 from tradedq.operators import sql_checks as Q
 from tradedq.operators import warehouse as W
-from tradedq.operators.suite import SUITE, fused_summary, run_rules
-from tradedq.operators.suite import violations_long as violations_table
+from tradedq.operators.suite import SUITE, fused_summary, run_rules, suite_violations
 from tradedq.plans import validation as V
 from tradedq.plans import warehouse as WH
 from tradedq.plans.staging import load_raw_tables as stage_raw_tables
@@ -157,7 +156,7 @@ def rule_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def violations_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    return violations_table(run_rules(_clean(spark, data_dir), read_limits(spark, data_dir), SUITE))
+    return suite_violations(_clean(spark, data_dir), read_limits(spark, data_dir), SUITE)
 
 
 # --- reconciliation and positions ---------------------------------------------------------
@@ -297,7 +296,7 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = _clean(spark, data_dir)
     limits = read_limits(spark, data_dir)
     summary = fused_summary(clean, limits, SUITE)
-    return RP.validation_report(summary, violations_table(run_rules(clean, limits, SUITE)), RUN_TS)
+    return RP.validation_report(summary, suite_violations(clean, limits, SUITE), RUN_TS)
 
 
 def report_drilldown(spark: SparkSession, data_dir: str, rule_id: str = "V13") -> DataFrame:
@@ -306,7 +305,7 @@ def report_drilldown(spark: SparkSession, data_dir: str, rule_id: str = "V13") -
     limits = read_limits(spark, data_dir)
     results = run_rules(clean, limits, SUITE)
     path = work_dir(spark, "violations")
-    write_table(violations_table(results), path)
+    write_table(suite_violations(clean, limits, SUITE), path)
     schema = {r.spec.rule_id: r.records.schema for r in results}[rule_id]
     return RP.report_drilldown(spark.read.parquet(path), rule_id, schema)
 

@@ -8,10 +8,10 @@ stay cheap, and the input is scanned twice instead of once per rule.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradedq.functions import as_money, to_json_text
+from tradedq.functions import as_date, as_money, strip, to_json_text
 from tradedq.operators import rules as R
 
 # Rules of the standard suite, in report order.
@@ -97,6 +97,71 @@ def run_rules(trades: DataFrame, limits: DataFrame, specs: list[R.RuleSpec] = SU
     return [RULE_FUNCTIONS[s.rule_id](trades, limits) for s in specs]
 
 
+ROW_RULES = ["V1", "V2", "V3", "V4_V5", "V6", "V13"]
+
+
+def row_rule_violations(trades: DataFrame, limits: DataFrame, rule_ids: list[str]) -> DataFrame:
+    """Violations of the row rules among ``rule_ids`` from a single pass over ``trades``.
+
+    Each booking is flagged once (V3 through a left join with the known counterparty IDs)
+    and exploded into one row per failed rule, with the same evidence columns as the rule's
+    own records. V4_V5 keeps one record per trade ID, preferring a V4 failure, as its rule does.
+    """
+    s = trades.schema
+    known = limits.select("counterparty_id").where(F.col("counterparty_id").isNotNull()).distinct().withColumn("_known", F.lit(True))
+    flagged = trades.join(known, "counterparty_id", "left") if "V3" in rule_ids else trades.withColumn("_known", F.lit(True))
+    dates = [as_date(s, c).alias(c) for c in ("trade_date", "value_date", "maturity_date")]
+    tid = F.col("trade_id")
+
+    def entry(rule_id: str, fails, *evidence):
+        return F.when(
+            fails,
+            F.struct(
+                F.lit(rule_id).alias("rule_id"),
+                tid.cast("string").alias("record_key"),
+                to_json_text(*evidence).alias("evidence"),
+                R.value_before_trade(trades).alias("_v4"),
+                *[d for d in dates],
+            ),
+        )
+
+    entries = {
+        "V1": entry("V1", R.completeness_fails(), tid),
+        "V2": entry("V2", R.instrument_fails(), tid, strip("instrument_type").alias("instrument_type")),
+        "V3": entry("V3", F.col("_known").isNull(), tid, F.col("counterparty_id")),
+        "V4_V5": entry("V4_V5", R.date_logic_fails(trades), tid, *dates),
+        "V6": entry("V6", R.nonpositive_fails(trades), tid, F.col("notional_amount")),
+        "V13": entry("V13", R.emir_fails(), tid, as_date(s, "trade_date").alias("trade_date"), F.col("instrument_type")),
+    }
+    wanted = [entries[r] for r in ROW_RULES if r in rule_ids]
+    exploded = flagged.select(F.inline(F.array_compact(F.array(*wanted))))
+    others = exploded.where(F.col("rule_id") != "V4_V5").select("rule_id", "record_key", "evidence")
+    if "V4_V5" not in rule_ids:
+        return others
+    pick = Window.partitionBy("record_key").orderBy(
+        F.col("_v4").desc(), F.col("trade_date").asc_nulls_last(), F.col("value_date").asc_nulls_last(), F.col("maturity_date").asc_nulls_last()
+    )
+    date_rows = exploded.where(F.col("rule_id") == "V4_V5")
+    first = date_rows.withColumn("_r", F.row_number().over(pick)).where(F.col("_r") == 1).select("rule_id", "record_key", "evidence")
+    return others.unionByName(first)
+
+
+def suite_violations(trades: DataFrame, limits: DataFrame, specs: list[R.RuleSpec] = SUITE) -> DataFrame:
+    """The violations table of ``specs``: row rules in one pass, V10 and V15 from their aggregates."""
+    ids = [s.rule_id for s in specs]
+    parts = []
+    row_ids = [r for r in ids if r in ROW_RULES]
+    if row_ids:
+        parts.append(row_rule_violations(trades, limits, row_ids))
+    others = [s for s in specs if s.rule_id not in ROW_RULES]
+    if others:
+        parts.append(violations_long(run_rules(trades, limits, others)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def violations_long(results: list[R.RuleResult]) -> DataFrame:
     """Every failing record of every rule as (rule_id, record_key, evidence JSON)."""
     parts = [
@@ -115,4 +180,4 @@ def violations_long(results: list[R.RuleResult]) -> DataFrame:
 
 def rule_suite(trades: DataFrame, limits: DataFrame, specs: list[R.RuleSpec] = SUITE) -> tuple[DataFrame, DataFrame]:
     """Summary rows and the long violations table for ``specs``; every rule runs."""
-    return fused_summary(trades, limits, specs), violations_long(run_rules(trades, limits, specs))
+    return fused_summary(trades, limits, specs), suite_violations(trades, limits, specs)

@@ -24,7 +24,7 @@ from tradedq.operators.profile import (
     profile_shape,
 )
 from tradedq.operators.report import report_drilldown, validation_report
-from tradedq.operators.suite import SUITE, fused_summary, run_rules, violations_long
+from tradedq.operators.suite import SUITE, fused_summary, run_rules, suite_violations, violations_long
 from tradedq.plans.warehouse import clean_and_count
 from tradedq.schemas import TRADE_COLUMNS
 from tradedq.sources.sinks import write_json, write_table
@@ -70,8 +70,7 @@ def validate_raw_report(raw: DataFrame, limits: DataFrame, run_ts: dt.datetime,
     A FAIL verdict is reported, not raised.
     """
     summary = fused_summary(raw, limits, SUITE)
-    violations = violations_long(run_rules(raw, limits, SUITE))
-    return write_report(summary, violations, run_ts, location, n)
+    return write_report(summary, suite_violations(raw, limits, SUITE), run_ts, location, n)
 
 
 def profile_clean_validate(raw: DataFrame, limits: DataFrame, run_ts: dt.datetime, location: str, n: int = 100) -> ReportRun:
@@ -93,7 +92,7 @@ def profile_clean_validate(raw: DataFrame, limits: DataFrame, run_ts: dt.datetim
     try:
         results = run_rules(run.clean, limits, PROFILED_SUITE)
         summary = fused_summary(run.clean, limits, PROFILED_SUITE)
-        rep = write_report(summary, violations_long(results), run_ts, base, n)
+        rep = write_report(summary, suite_violations(run.clean, limits, PROFILED_SUITE), run_ts, base, n)
         stored = spark.read.parquet(rep.violations_path)
         schemas = {r.spec.rule_id: r.records.schema for r in results}
         for rule_id in ("V10", "V13"):
@@ -135,7 +134,7 @@ def full_quality_results(
     def recon_records(spec: R.RuleSpec, df: DataFrame, key: str | None) -> R.RuleResult:
         return R.RuleResult(spec, df.where(F.col("status") == "FAIL"), df.limit(0), key_column=key)
 
-    results = run_rules(clean, limits, SUITE) + [
+    results = [
         recon_records(R.V7, exposure, "counterparty_id"),
         recon_records(R.V8, counts, "counterparty_id"),
         recon_records(R.V9, total, None),
@@ -143,7 +142,7 @@ def full_quality_results(
         stale,
         clearing,
     ]
-    return summary, violations_long(results)
+    return summary, suite_violations(clean, limits, SUITE).unionByName(violations_long(results))
 
 
 def full_quality_report(
