@@ -117,9 +117,12 @@ def cleaning_audit(raw: DataFrame, permitted: list[str] = PERMITTED_INSTRUMENTS)
     ``nan`` token changed. ``fate`` is KEPT for the booking cleaning keeps, INVALID_INSTRUMENT
     when that booking's instrument is not permitted, and SUPERSEDED otherwise. The ranking is
     the one ``clean_transactions`` uses, with the raw text as the last tie-break, so exactly one
-    row per trade is KEPT or INVALID_INSTRUMENT.
+    row per trade is KEPT or INVALID_INSTRUMENT. Cleaned values are computed once, in a
+    projection before the ranking.
     """
-    cleaned = {c: nan_to_null(strip(c)) for c in TRADE_COLUMNS}
+    cleaned_name = {c: f"_clean_{c}" for c in TRADE_COLUMNS}
+    with_clean = raw.select(*TRADE_COLUMNS, *[nan_to_null(strip(c)).alias(cleaned_name[c]) for c in TRADE_COLUMNS])
+    cleaned = {c: F.col(cleaned_name[c]) for c in TRADE_COLUMNS}
     repaired = F.array_compact(
         F.array(*[F.when(F.col(c).isNotNull() & ~F.col(c).eqNullSafe(cleaned[c]), F.lit(c)) for c in TRADE_COLUMNS])
     )
@@ -129,7 +132,7 @@ def cleaning_audit(raw: DataFrame, permitted: list[str] = PERMITTED_INSTRUMENTS)
         *[cleaned[c].desc_nulls_last() for c in TRADE_COLUMNS],
         *[F.col(c).desc_nulls_last() for c in TRADE_COLUMNS],
     ]
-    ranked = rank_bookings(raw, cleaned["trade_id"], order)
+    ranked = rank_bookings(with_clean, cleaned["trade_id"], order)
     fate = (
         F.when(F.col("booking_rank") > 1, F.lit("SUPERSEDED"))
         .when(F.coalesce(cleaned["instrument_type"].isin(permitted), F.lit(False)), F.lit("KEPT"))
