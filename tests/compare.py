@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a DuckDB reference query over the same Parquet files."""
+"""Helpers to compare a Spark result with a DuckDB query of the expected result over the same Parquet files."""
 
 from __future__ import annotations
 

@@ -1,6 +1,6 @@
-"""Every job with a DuckDB reference query gives the same rows as that query.
+"""Every job with a DuckDB query of the expected result gives the same rows as that query.
 
-The Spark jobs and the reference SQL are written independently; they are compared as
+The Spark jobs and the DuckDB statements are written independently; they are compared as
 multisets over the sf0.01 export and over a copy of the tables with extra nulls, repeated
 rows and repeated keys.
 """
@@ -90,7 +90,7 @@ def _folders() -> list[str]:
 
 @pytest.mark.parametrize("folder", _folders(), ids=os.path.basename)
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_duckdb_statement(spark, name, folder):
     job, sql = PAIRS[name]
     got = job(spark, folder).collect()
     expected = duckdb_rows(folder, sql)

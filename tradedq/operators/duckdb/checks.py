@@ -1,4 +1,4 @@
-"""Reference SQL of the SQL-form checks, profiles and dictionary checks."""
+"""Expected-result SQL (DuckDB) of the SQL-form checks, profiles and dictionary checks."""
 
 from tradedq.operators.duckdb.common import PERMITTED, parse_date, parse_money, strip
 

@@ -1,4 +1,4 @@
-"""Reference SQL of the reading and cleaning jobs."""
+"""Expected-result SQL (DuckDB) of the reading and cleaning jobs."""
 
 from tradedq.operators.duckdb.common import (
     CLEAN_CTES,

@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries: trimming, strict parsing and cleaning."""
+"""SQL fragments shared by the expected-result queries: trimming, strict parsing and cleaning."""
 
 from __future__ import annotations
 

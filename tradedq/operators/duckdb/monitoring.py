@@ -1,4 +1,4 @@
-"""Reference SQL of monitoring and analytics jobs."""
+"""Expected-result SQL (DuckDB) of monitoring and analytics jobs."""
 
 from tradedq.operators.duckdb.common import CLEAN_CTES, FORWARDS, parse_money, parse_ts
 

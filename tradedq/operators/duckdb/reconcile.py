@@ -1,4 +1,4 @@
-"""Reference SQL of reconciliation and position jobs."""
+"""Expected-result SQL (DuckDB) of reconciliation and position jobs."""
 
 from tradedq.operators.duckdb.common import CLEAN_CTES, parse_count, parse_date, parse_money
 

@@ -1,4 +1,4 @@
-"""Reference SQL of the rule summaries and report roll-ups."""
+"""Expected-result SQL (DuckDB) of the rule summaries and report roll-ups."""
 
 from tradedq.operators.duckdb.common import CLEAN_CTES, FORWARDS, PERMITTED, parse_date, parse_money, strip
 

@@ -1,4 +1,4 @@
-"""Reference SQL of the rule jobs (failing records)."""
+"""Expected-result SQL (DuckDB) of the rule jobs (failing records)."""
 
 from tradedq.operators.duckdb.common import CLEAN_CTES, FORWARDS, PERMITTED, parse_money, strip
 

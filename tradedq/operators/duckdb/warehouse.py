@@ -1,4 +1,4 @@
-"""Reference SQL of the star-schema jobs."""
+"""Expected-result SQL (DuckDB) of the star-schema jobs."""
 
 from tradedq.operators.duckdb.common import CLEAN_CTES, parse_money
 
