@@ -59,11 +59,20 @@ def write_report(summary: DataFrame, violations: DataFrame, run_ts: dt.datetime,
     stored = violations.sparkSession.read.parquet(violations_path)
     report = validation_report(summary, stored, run_ts, n)
     report_path = f"{base}/report"
-    write_json(report, report_path, single_file=True)
+    write_json(as_document(report), report_path, single_file=True)
     meta = report.select("report_metadata.overall_status", F.size("rules").alias("n")).first()
     return ReportRun(summary, report_path, violations_path, written, int(meta["n"]), meta["overall_status"])
 
 
+def as_document(report: DataFrame) -> DataFrame:
+    """The report row with each evidence record as a nested JSON object (VARIANT) for writing."""
+
+    def with_objects(rule):
+        return rule.withField("failing_records", F.transform(rule["failing_records"], lambda r: F.parse_json(r)))
+
+    return report.withColumn("rules", F.transform("rules", with_objects))
+
+
 def validate_raw_report(raw: DataFrame, limits: DataFrame, run_ts: dt.datetime, location: str, n: int = 100) -> ReportRun:
     """The eight rules over the raw export without cleaning, with verdict, report and violations.
 
