@@ -23,7 +23,8 @@ from tradedq.plans import validation as V
 from tradedq.plans import warehouse as WH
 from tradedq.plans.staging import load_raw_tables
 from tradedq.session import build_session
-from tradedq.sources import read_raw_table, table_path
+from tradedq.operators.dictionary import require_conformance, schema_conformance
+from tradedq.sources import read_raw_table, stored_schemas, table_path
 
 
 def _read(spark, folder: str, name: str, fmt: str):
@@ -43,6 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
+    require_conformance(schema_conformance(spark, stored_schemas(spark, args.input, args.format)))
     run_ts = dt.datetime.now().replace(microsecond=0)
     trades = _read(spark, args.input, "raw_transactions", args.format)
     limits = _read(spark, args.input, "counterparty_limits", args.format)

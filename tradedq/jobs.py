@@ -32,7 +32,7 @@ from tradedq.plans import warehouse as WH
 from tradedq.plans.staging import load_raw_tables as stage_raw_tables
 from tradedq.schemas import DATE_COLUMNS, TRADE_COLUMNS
 from tradedq.session import work_dir
-from tradedq.sources import read_limits, read_positions, read_raw_trades, table_path
+from tradedq.sources import read_limits, read_positions, read_raw_trades, stored_schemas, table_path
 from tradedq.sources.sinks import write_table
 from tradedq.streaming import dedup as stream_dedup
 from tradedq.streaming import emir as stream_emir
@@ -49,6 +49,11 @@ AS_OF = "2025-12-31"
 PREVIOUS_SNAPSHOT = "2025-09-30"
 
 
+def require_declared_columns(spark: SparkSession, data_dir: str) -> None:
+    """Stop before any rule runs when an export lacks a declared column."""
+    D.require_conformance(D.schema_conformance(spark, stored_schemas(spark, data_dir)))
+
+
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.clean_transactions(read_raw_trades(spark, data_dir))
 
@@ -235,11 +240,7 @@ def dictionary_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    stored = {
-        name: spark.read.parquet(table_path(data_dir, name)).schema
-        for name in ("raw_transactions", "counterparty_limits", "position_summary")
-    }
-    return D.schema_conformance(spark, stored)
+    return D.schema_conformance(spark, stored_schemas(spark, data_dir))
 
 
 # --- monitoring and analytics ------------------------------------------------------------
@@ -319,15 +320,18 @@ def report_json_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_raw_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    require_declared_columns(spark, data_dir)
     rep = V.validate_raw_report(read_raw_trades(spark, data_dir), read_limits(spark, data_dir), RUN_TS, work_dir(spark, "raw-report"))
     return rep.summary
 
 
 def profile_clean_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    require_declared_columns(spark, data_dir)
     return V.profile_clean_validate(read_raw_trades(spark, data_dir), read_limits(spark, data_dir), RUN_TS, work_dir(spark, "profiled")).summary
 
 
 def full_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    require_declared_columns(spark, data_dir)
     return V.full_quality_report(
         read_raw_trades(spark, data_dir),
         read_limits(spark, data_dir),
@@ -389,6 +393,7 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    require_declared_columns(spark, data_dir)
     return WH.warehouse_build(read_raw_trades(spark, data_dir), read_limits(spark, data_dir), RUN_TS, work_dir(spark, "warehouse")).counts
 
 

@@ -139,3 +139,13 @@ def cleaning_audit(raw: DataFrame, permitted: list[str] = PERMITTED_INSTRUMENTS)
         .otherwise(F.lit("INVALID_INSTRUMENT"))
     )
     return ranked.select(*TRADE_COLUMNS, repaired.alias("repaired_columns"), fate.alias("fate"))
+
+
+def clean_from_audit(audit: DataFrame, permitted: list[str] = PERMITTED_INSTRUMENTS) -> DataFrame:
+    """The cleaned trades recovered from a cleaning audit: its KEPT rows, cleaned and typed.
+
+    Equal to ``clean_transactions`` of the same raw rows, so a job that audits its cleaning
+    does not need a second ranking pass.
+    """
+    kept = audit.where(F.col("fate") == "KEPT").select([nan_to_null(strip(c)).alias(c) for c in TRADE_COLUMNS])
+    return parse_timestamps(parse_dates(kept))

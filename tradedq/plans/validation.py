@@ -50,18 +50,22 @@ class ReportRun:
 def write_report(summary: DataFrame, violations: DataFrame, run_ts: dt.datetime, location: str, n: int = 100) -> ReportRun:
     """Write the full violations table and the JSON report under ``location``.
 
-    The violations are written first and the report is built from the stored table, so the
-    evidence in the report is exactly what was stored.
+    The summary holds one row per rule, so it is computed once and kept as a small local
+    table; the violations are written first and the report's evidence is taken from the
+    stored table, so the report shows exactly what was stored.
     """
     base = location.rstrip("/")
+    spark = violations.sparkSession
+    rows = summary.collect()
+    summary = spark.createDataFrame(rows, summary.schema)
     violations_path = f"{base}/violations"
     written = write_table(violations, violations_path)
-    stored = violations.sparkSession.read.parquet(violations_path)
+    stored = spark.read.parquet(violations_path)
     report = validation_report(summary, stored, run_ts, n)
     report_path = f"{base}/report"
     write_json(as_document(report), report_path, single_file=True)
-    meta = report.select("report_metadata.overall_status", F.size("rules").alias("n")).first()
-    return ReportRun(summary, report_path, violations_path, written, int(meta["n"]), meta["overall_status"])
+    status = "FAIL" if any(r["status"] == "FAIL" for r in rows) else "PASS"
+    return ReportRun(summary, report_path, violations_path, written, len(rows), status)
 
 
 def as_document(report: DataFrame) -> DataFrame:
@@ -106,9 +110,8 @@ def profile_clean_validate(raw: DataFrame, limits: DataFrame, run_ts: dt.datetim
         schemas = {r.spec.rule_id: r.records.schema for r in results}
         for rule_id in ("V10", "V13"):
             write_table(report_drilldown(stored, rule_id, schemas[rule_id]), f"{base}/drilldown/{rule_id}")
-        rep.summary = spark.createDataFrame(summary.collect(), summary.schema)
     finally:
-        run.clean.unpersist()
+        run.release()
     return rep
 
 
@@ -170,9 +173,8 @@ def full_quality_report(
     try:
         summary, violations = full_quality_results(run.clean, limits, positions, report_date, as_of, tol)
         rep = write_report(summary, violations, run_ts, location, n)
-        rep.summary = raw.sparkSession.createDataFrame(summary.collect(), summary.schema)
     finally:
-        run.clean.unpersist()
+        run.release()
     return rep
 
 

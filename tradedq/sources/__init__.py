@@ -5,7 +5,8 @@ from tradedq.sources.tables import (
     read_positions,
     read_raw_table,
     read_raw_trades,
+    stored_schemas,
     table_path,
 )
 
-__all__ = ["read_limits", "read_positions", "read_raw_table", "read_raw_trades", "table_path"]
+__all__ = ["read_limits", "read_positions", "read_raw_table", "read_raw_trades", "stored_schemas", "table_path"]

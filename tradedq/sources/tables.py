@@ -70,3 +70,15 @@ def read_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk system's position snapshots (5 text columns)."""
     return read_raw_table(spark, table_path(data_dir, "position_summary"), "position_summary")
+
+
+def stored_schemas(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> dict[str, T.StructType]:
+    """The schema each raw export has in storage (Parquet footers, or a CSV header read as text)."""
+    out = {}
+    for name in DECLARED_SCHEMAS:
+        path = table_path(data_dir, name, fmt)
+        if fmt == "csv":
+            out[name] = spark.read.option("header", True).option("inferSchema", False).csv(path).schema
+        else:
+            out[name] = spark.read.parquet(path).schema
+    return out
