@@ -2,10 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tradedq.schemas import DECLARED_SCHEMAS
 from tradedq.sources.sinks import write_table
 
+# Stored name of each declared input table.
+STORED_NAMES = {"raw_transactions": "transactions", "counterparty_limits": "counterparty_limits", "position_summary": "position_summary"}
+
+
+def declare_tables(spark: SparkSession, location: str) -> list[str]:
+    """Create each stored input table under ``location`` with its declared all-text schema,
+    unless it already exists; returns the names created. Existing tables are left as they are."""
+    created = []
+    for name, schema in DECLARED_SCHEMAS.items():
+        path = f"{location.rstrip('/')}/{STORED_NAMES[name]}"
+        try:
+            spark.read.parquet(path).schema
+            continue
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+                raise
+        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+        created.append(STORED_NAMES[name])
+    return created
+
 
 def load_raw_tables(tables: dict[str, DataFrame], location: str) -> DataFrame:
     """Replace each stored table ``location/<name>`` with its input, values unchanged.
