@@ -306,7 +306,7 @@ def report_drilldown(spark: SparkSession, data_dir: str, rule_id: str = "V13") -
     limits = read_limits(spark, data_dir)
     results = run_rules(clean, limits, SUITE)
     path = work_dir(spark, "violations")
-    write_table(suite_violations(clean, limits, SUITE), path)
+    write_table(suite_violations(clean, limits, SUITE), path, partition_by=["rule_id"])
     schema = {r.spec.rule_id: r.records.schema for r in results}[rule_id]
     return RP.report_drilldown(spark.read.parquet(path), rule_id, schema)
 

@@ -59,7 +59,7 @@ def write_report(summary: DataFrame, violations: DataFrame, run_ts: dt.datetime,
     rows = summary.collect()
     summary = spark.createDataFrame(rows, summary.schema)
     violations_path = f"{base}/violations"
-    written = write_table(violations, violations_path)
+    written = write_table(violations, violations_path, partition_by=["rule_id"])
     stored = spark.read.parquet(violations_path)
     report = validation_report(summary, stored, run_ts, n)
     report_path = f"{base}/report"

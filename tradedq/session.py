@@ -13,8 +13,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every tradedq job relies on: UTC session time (timestamps are zone-less),
-# adaptive execution for runtime re-planning, skew splitting and partition coalescing.
+# adaptive execution for runtime re-planning, skew splitting and partition coalescing, and
+# the RocksDB state store, which keeps streaming state (one entry per trade) off the heap.
 JOB_CONFIG = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
