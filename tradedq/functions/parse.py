@@ -28,26 +28,33 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 TRUE_FLAGS = ["TRUE", "Y", "YES"]
 
 
-def parse_date(c: str | Column) -> Column:
-    """Trimmed ``yyyy-MM-dd`` naming a real calendar day, else null."""
-    return F.try_to_date(strip(c), "yyyy-MM-dd")
+def _text(c: str | Column, trim: bool) -> Column:
+    return strip(c) if trim else _col(c)
 
 
-def parse_timestamp(c: str | Column) -> Column:
+def parse_date(c: str | Column, trim: bool = True) -> Column:
+    """Trimmed ``yyyy-MM-dd`` naming a real calendar day, else null.
+
+    ``trim=False`` is for text that is already trimmed (the cleaning stage trims once).
+    """
+    return F.try_to_date(_text(c, trim), "yyyy-MM-dd")
+
+
+def parse_timestamp(c: str | Column, trim: bool = True) -> Column:
     """Trimmed ISO date-time (``T`` or a space, up to microseconds) or bare date, else null."""
-    t = strip(c)
+    t = _text(c, trim)
     return F.when(t.rlike(TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))
 
 
-def parse_money(c: str | Column) -> Column:
+def parse_money(c: str | Column, trim: bool = True) -> Column:
     """The number written by the trimmed text as ``decimal(24,6)``, rounded half-up, else null."""
-    t = strip(c)
+    t = _text(c, trim)
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(MONEY_SQL))
 
 
-def parse_count(c: str | Column) -> Column:
+def parse_count(c: str | Column, trim: bool = True) -> Column:
     """The whole number written by the trimmed text as a bigint, else null."""
-    t = strip(c)
+    t = _text(c, trim)
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
 
 

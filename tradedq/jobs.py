@@ -12,6 +12,10 @@ command-line entry point stamps real time instead.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +62,27 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.clean_transactions(read_raw_trades(spark, data_dir))
 
 
+@contextmanager
+def _persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` persisted while a job reads it several times, released afterwards."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
+def _materialised(df: DataFrame) -> DataFrame:
+    """A small result (one row per rule or category) computed now and held as a local table."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
+def _on_clean_trades(spark: SparkSession, data_dir: str, build) -> DataFrame:
+    """Run ``build(clean, limits)`` with the cleaned trades persisted; the result must be small."""
+    with _persisted(_clean(spark, data_dir)) as clean:
+        return _materialised(build(clean, read_limits(spark, data_dir)))
+
+
 # --- reading and cleaning -------------------------------------------------------------
 
 
@@ -157,7 +182,7 @@ def net_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fused_summary(_clean(spark, data_dir), read_limits(spark, data_dir), SUITE)
+    return _on_clean_trades(spark, data_dir, lambda clean, limits: fused_summary(clean, limits, SUITE))
 
 
 def violations_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,7 +303,7 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fused_summary(_clean(spark, data_dir), read_limits(spark, data_dir), SUITE)
+    return rule_suite(spark, data_dir)
 
 
 def report_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,25 +319,28 @@ def report_failures_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = _clean(spark, data_dir)
-    limits = read_limits(spark, data_dir)
-    summary = fused_summary(clean, limits, SUITE)
-    return RP.validation_report(summary, suite_violations(clean, limits, SUITE), RUN_TS)
+    def build(clean: DataFrame, limits: DataFrame) -> DataFrame:
+        summary = _materialised(fused_summary(clean, limits, SUITE))
+        return RP.validation_report(summary, suite_violations(clean, limits, SUITE), RUN_TS)
+
+    return _on_clean_trades(spark, data_dir, build)
 
 
 def report_drilldown(spark: SparkSession, data_dir: str, rule_id: str = "V13") -> DataFrame:
     """One rule's records recovered from a stored violations table (written first)."""
-    clean = _clean(spark, data_dir)
     limits = read_limits(spark, data_dir)
-    results = run_rules(clean, limits, SUITE)
     path = work_dir(spark, "violations")
-    write_table(suite_violations(clean, limits, SUITE), path, partition_by=["rule_id"])
-    schema = {r.spec.rule_id: r.records.schema for r in results}[rule_id]
+    with _persisted(_clean(spark, data_dir)) as clean:
+        schema = {r.spec.rule_id: r.records.schema for r in run_rules(clean, limits, SUITE)}[rule_id]
+        write_table(suite_violations(clean, limits, SUITE), path, partition_by=["rule_id"])
     return RP.report_drilldown(spark.read.parquet(path), rule_id, schema)
 
 
 def report_json_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    rep = V.write_report(_suite(spark, data_dir), violations_long(spark, data_dir), RUN_TS, work_dir(spark, "report"))
+    limits = read_limits(spark, data_dir)
+    with _persisted(_clean(spark, data_dir)) as clean:
+        summary = fused_summary(clean, limits, SUITE)
+        rep = V.write_report(summary, suite_violations(clean, limits, SUITE), RUN_TS, work_dir(spark, "report"))
     return spark.createDataFrame(
         [(rep.overall_status, rep.rules_written, rep.violations_written)],
         "overall_status string, rules_written bigint, violations_written bigint",

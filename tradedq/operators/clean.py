@@ -33,9 +33,9 @@ def normalize_nulls(df: DataFrame, columns: list[str] | None = None, tokens: tup
     return df.withColumns({c: nan_to_null(c, tokens) for c in _text_columns(df, columns)})
 
 
-def parse_dates(df: DataFrame, columns: list[str] = DATE_COLUMNS) -> DataFrame:
+def parse_dates(df: DataFrame, columns: list[str] = DATE_COLUMNS, trim: bool = True) -> DataFrame:
     """Parse ISO date text into dates; anything else becomes null."""
-    return df.withColumns({c: parse_date(c) for c in columns})
+    return df.withColumns({c: parse_date(c, trim) for c in columns})
 
 
 def standardize_dates(df: DataFrame, columns: list[str] = DATE_COLUMNS) -> DataFrame:
@@ -43,9 +43,9 @@ def standardize_dates(df: DataFrame, columns: list[str] = DATE_COLUMNS) -> DataF
     return df.withColumns({c: F.date_format(parse_date(c), "yyyy-MM-dd") for c in columns})
 
 
-def parse_timestamps(df: DataFrame, column: str = "booking_timestamp") -> DataFrame:
+def parse_timestamps(df: DataFrame, column: str = "booking_timestamp", trim: bool = True) -> DataFrame:
     """Parse the booking time text into a zone-less timestamp; bad values become null."""
-    return df.withColumn(column, parse_timestamp(column))
+    return df.withColumn(column, parse_timestamp(column, trim))
 
 
 def coerce_numeric(df: DataFrame, column: str = "notional_amount", output: str = "notional_value") -> DataFrame:
@@ -53,16 +53,17 @@ def coerce_numeric(df: DataFrame, column: str = "notional_amount", output: str =
     return df.withColumn(output, parse_money(column))
 
 
-def latest_first(columns: list[str] = TRADE_COLUMNS) -> list[Column]:
+def latest_first(columns: list[str] = TRADE_COLUMNS, trimmed: bool = False) -> list[Column]:
     """Sort order that puts the current version of a trade first.
 
     Latest parsed booking time first (unparseable times lose), then the larger numeric
     notional (null lowest), then the greatest row by its text columns in table order
     (null lowest), which makes the choice deterministic and collapses exact repeats.
+    ``trimmed`` says the text is already trimmed, so parsing skips trimming.
     """
     return [
-        parse_timestamp("booking_timestamp").desc_nulls_last(),
-        parse_money("notional_amount").desc_nulls_last(),
+        parse_timestamp("booking_timestamp", trim=not trimmed).desc_nulls_last(),
+        parse_money("notional_amount", trim=not trimmed).desc_nulls_last(),
         *[F.col(c).desc_nulls_last() for c in columns],
     ]
 
@@ -77,14 +78,14 @@ def rank_bookings(df: DataFrame, key: Column | str = "trade_id", order: list[Col
     return df.withColumn("booking_rank", F.row_number().over(window))
 
 
-def dedup_keep_latest(df: DataFrame, key: str = "trade_id") -> DataFrame:
+def dedup_keep_latest(df: DataFrame, key: str = "trade_id", trimmed: bool = False) -> DataFrame:
     """Keep the latest booking of each ``key`` value (compared as stored).
 
     Planned as a ``row_number() == 1`` filter, which Spark executes with a partial
     per-partition top-1 before the shuffle, so a hot key (for example all null IDs)
     sends at most one row per input partition across the network.
     """
-    ranked = rank_bookings(df, key)
+    ranked = rank_bookings(df, key, latest_first(trimmed=trimmed))
     return ranked.where(F.col("booking_rank") == 1).drop("booking_rank")
 
 
@@ -94,8 +95,13 @@ def filter_permitted(df: DataFrame, column: str = "instrument_type", permitted:
 
 
 def trimmed_text(df: DataFrame, columns: list[str] = TRADE_COLUMNS) -> DataFrame:
-    """Step one of cleaning: trim every column and null the ``nan`` token."""
-    return df.select([nan_to_null(strip(c)).alias(c) for c in columns])
+    """Step one of cleaning: trim every column and null the ``nan`` token.
+
+    Trimming is its own projection so that each value is trimmed once; the token test then
+    reads the trimmed column instead of repeating the trim.
+    """
+    trimmed = df.select([strip(c).alias(c) for c in columns])
+    return trimmed.select([nan_to_null(c).alias(c) for c in columns])
 
 
 def clean_transactions(raw: DataFrame, permitted: list[str] = PERMITTED_INSTRUMENTS) -> DataFrame:
@@ -105,8 +111,8 @@ def clean_transactions(raw: DataFrame, permitted: list[str] = PERMITTED_INSTRUME
     everything else trimmed text. Cleaning the output again changes nothing.
     """
     text = trimmed_text(raw.select([F.col(c).cast("string").alias(c) for c in TRADE_COLUMNS]))
-    latest = dedup_keep_latest(text)
-    typed = parse_timestamps(parse_dates(latest))
+    latest = dedup_keep_latest(text, trimmed=True)
+    typed = parse_timestamps(parse_dates(latest, trim=False), trim=False)
     return typed.where(F.coalesce(F.col("instrument_type").isin(permitted), F.lit(False)))
 
 
@@ -121,14 +127,15 @@ def cleaning_audit(raw: DataFrame, permitted: list[str] = PERMITTED_INSTRUMENTS)
     projection before the ranking.
     """
     cleaned_name = {c: f"_clean_{c}" for c in TRADE_COLUMNS}
-    with_clean = raw.select(*TRADE_COLUMNS, *[nan_to_null(strip(c)).alias(cleaned_name[c]) for c in TRADE_COLUMNS])
+    trimmed = raw.select(*TRADE_COLUMNS, *[strip(c).alias(cleaned_name[c]) for c in TRADE_COLUMNS])
+    with_clean = trimmed.select(*TRADE_COLUMNS, *[nan_to_null(cleaned_name[c]).alias(cleaned_name[c]) for c in TRADE_COLUMNS])
     cleaned = {c: F.col(cleaned_name[c]) for c in TRADE_COLUMNS}
     repaired = F.array_compact(
         F.array(*[F.when(F.col(c).isNotNull() & ~F.col(c).eqNullSafe(cleaned[c]), F.lit(c)) for c in TRADE_COLUMNS])
     )
     order = [
-        parse_timestamp(cleaned["booking_timestamp"]).desc_nulls_last(),
-        parse_money(cleaned["notional_amount"]).desc_nulls_last(),
+        parse_timestamp(cleaned["booking_timestamp"], trim=False).desc_nulls_last(),
+        parse_money(cleaned["notional_amount"], trim=False).desc_nulls_last(),
         *[cleaned[c].desc_nulls_last() for c in TRADE_COLUMNS],
         *[F.col(c).desc_nulls_last() for c in TRADE_COLUMNS],
     ]
@@ -147,5 +154,5 @@ def clean_from_audit(audit: DataFrame, permitted: list[str] = PERMITTED_INSTRUME
     Equal to ``clean_transactions`` of the same raw rows, so a job that audits its cleaning
     does not need a second ranking pass.
     """
-    kept = audit.where(F.col("fate") == "KEPT").select([nan_to_null(strip(c)).alias(c) for c in TRADE_COLUMNS])
-    return parse_timestamps(parse_dates(kept))
+    kept = trimmed_text(audit.where(F.col("fate") == "KEPT"))
+    return parse_timestamps(parse_dates(kept, trim=False), trim=False)

@@ -60,7 +60,7 @@ def merge_batch(batch: DataFrame, location: str, version: int) -> int:
     incoming = trimmed_text(batch.select([F.col(c).cast("string").alias(c) for c in TRADE_COLUMNS]))
     previous = stored_versions(spark, location, version - 1) if version > 1 else None
     combined = incoming if previous is None else previous.select(*TRADE_COLUMNS).unionByName(incoming)
-    rows = write_table(dedup_keep_latest(combined), f"{_versions_dir(location)}/v={version}")
+    rows = write_table(dedup_keep_latest(combined, trimmed=True), f"{_versions_dir(location)}/v={version}")
     write_json(spark.createDataFrame([(version, rows)], "version bigint, trades bigint"), f"{_commits_dir(location)}/v={version}", single_file=True)
     return rows
 
@@ -88,4 +88,4 @@ def current_table(spark: SparkSession, location: str) -> DataFrame:
     if stored is None:
         raise ValueError(f"nothing has been merged into {location}")
     visible = stored.where(F.coalesce(F.col("instrument_type").isin(PERMITTED_INSTRUMENTS), F.lit(False)))
-    return parse_timestamps(parse_dates(visible)).select(*TRADE_COLUMNS)
+    return parse_timestamps(parse_dates(visible, trim=False), trim=False).select(*TRADE_COLUMNS)

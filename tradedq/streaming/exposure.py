@@ -81,7 +81,7 @@ def _track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 def exposure_deltas(bookings: DataFrame) -> DataFrame:
     """Per booking that becomes a trade's current version: retraction and new contribution."""
     text = trimmed_text(bookings).withColumns(
-        {"ts": parse_timestamp("booking_timestamp"), "amount": parse_money("notional_amount")}
+        {"ts": parse_timestamp("booking_timestamp", trim=False), "amount": parse_money("notional_amount", trim=False)}
     )
     return text.groupBy("trade_id").applyInPandasWithState(
         _track_latest, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
