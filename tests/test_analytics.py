@@ -58,3 +58,34 @@ def test_sample_is_reproducible_and_bounded(spark, sf_mid):
     for inst, n in eligible.items():
         bound = 4 * math.sqrt(n * 0.05 * 0.95) + 1
         assert abs(got.get(inst, 0) - 0.05 * n) <= bound
+
+
+def test_booking_lag_against_brute_force(spark, sf_mid):
+    import datetime as dt
+
+    from tradedq.operators.monitoring import booking_lag_by_source
+
+    raw = read_raw_trades(spark, sf_mid)
+    got = {r.source_system: r for r in booking_lag_by_source(raw).collect()}
+    lags = {}
+    for r in raw.select("source_system", "trade_date", "booking_timestamp").collect():
+        td = (r.trade_date or "").strip()
+        ts = (r.booking_timestamp or "").strip()
+        try:
+            d0 = dt.date.fromisoformat(td) if len(td) == 10 else None
+            d1 = dt.datetime.fromisoformat(ts.replace(" ", "T")).date() if len(ts) >= 10 and len(ts.split("T")[0].split(" ")[0]) == 10 else None
+        except ValueError:
+            d0 = d1 = None
+        if d0 and d1:
+            lags.setdefault(r.source_system, []).append((d1 - d0).days)
+    assert set(got) == set(lags)
+    for source, values in lags.items():
+        row = got[source]
+        vs = sorted(values)
+        assert row.bookings == len(vs) and row.max_lag_days == vs[-1]
+        assert row.late_bookings == sum(1 for v in vs if v > 2)
+        for q, value in ((0.5, row.median_lag_days), (0.95, row.p95_lag_days)):
+            rank = math.ceil(q * len(vs))
+            lo = sum(1 for v in vs if v < value) + 1
+            hi = sum(1 for v in vs if v <= value)
+            assert lo - 0.01 * len(vs) <= rank <= hi + 0.01 * len(vs)

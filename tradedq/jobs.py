@@ -287,6 +287,10 @@ def failures_by_source_system(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.failures_by_source_system(_clean(spark, data_dir), read_limits(spark, data_dir))
 
 
+def booking_lag_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.booking_lag_by_source(read_raw_trades(spark, data_dir))
+
+
 def approx_distinct_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
     return AN.approx_distinct_counterparties(_clean(spark, data_dir))
 
