@@ -18,7 +18,6 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradedq.operators import analytics as AN
 from tradedq.operators import clean as C
@@ -87,46 +86,57 @@ def _on_clean_trades(spark: SparkSession, data_dir: str, build) -> DataFrame:
 
 
 def raw_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw trade export exactly as stored, read with the declared 16-column all-text schema."""
     return read_raw_trades(spark, data_dir)
 
 
 def strip_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the raw export with outer Unicode white space removed."""
     return C.strip_strings(read_raw_trades(spark, data_dir), TRADE_COLUMNS)
 
 
 def normalize_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the raw export with the exact token ``nan`` turned into null."""
     return C.normalize_nulls(read_raw_trades(spark, data_dir), TRADE_COLUMNS)
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade ID with the three dates parsed strictly as ``yyyy-MM-dd`` (else null)."""
     return C.parse_dates(read_raw_trades(spark, data_dir)).select("trade_id", *DATE_COLUMNS)
 
 
 def standardize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade ID with the three dates re-rendered as ``yyyy-MM-dd`` text (else null)."""
     return C.standardize_dates(read_raw_trades(spark, data_dir)).select("trade_id", *DATE_COLUMNS)
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade ID with the booking time parsed as a zone-less timestamp (else null)."""
     return C.parse_timestamps(read_raw_trades(spark, data_dir)).select("trade_id", "booking_timestamp")
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade ID, amount text and its exact decimal value (null for non-numbers)."""
     return C.coerce_numeric(read_raw_trades(spark, data_dir)).select("trade_id", "notional_amount", "notional_value")
 
 
 def dedup_keep_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest booking of each trade ID as stored, unchanged."""
     return C.dedup_keep_latest(read_raw_trades(spark, data_dir))
 
 
 def filter_permitted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw bookings whose trimmed instrument is one of the four permitted types."""
     return C.filter_permitted(read_raw_trades(spark, data_dir))
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned trades: trimmed, null tokens, latest booking per trade, typed dates, permitted only."""
     return _clean(spark, data_dir)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw booking with the columns cleaning repaired and its fate (kept, superseded, invalid)."""
     return C.cleaning_audit(read_raw_trades(spark, data_dir))
 
 
@@ -134,58 +144,72 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """V1: cleaned trades with a null mandatory field."""
     return R.rule_completeness(_clean(spark, data_dir)).records
 
 
 def rule_instrument_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """V2: raw bookings whose trimmed instrument is null or not permitted."""
     return R.rule_instrument_types(read_raw_trades(spark, data_dir)).records
 
 
 def rule_known_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """V3: cleaned trades whose counterparty is null or unknown to the limits table."""
     return R.rule_known_counterparties(_clean(spark, data_dir), read_limits(spark, data_dir)).records
 
 
 def rule_date_logic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """V4/V5: cleaned trades settling before trade date, or forwards maturing by value date."""
     return R.rule_date_logic(_clean(spark, data_dir)).records
 
 
 def rule_positive_notional(spark: SparkSession, data_dir: str) -> DataFrame:
+    """V6: cleaned trades whose numeric notional is zero or negative."""
     return R.rule_positive_notional(_clean(spark, data_dir)).records
 
 
 def rule_counterparty_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """V10: counterparties whose ACTIVE exposure exceeds a credit limit row, with the excess."""
     return R.rule_counterparty_limits(_clean(spark, data_dir), read_limits(spark, data_dir)).records
 
 
 def rule_emir_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """V13: ACTIVE cleaned trades without a trade repository reference."""
     return R.rule_emir_reporting(_clean(spark, data_dir)).records
 
 
 def rule_no_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """V15: every raw booking whose trade ID occurs more than once."""
     return R.rule_no_duplicates(read_raw_trades(spark, data_dir)).records
 
 
 def rule_large_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """V11: cleaned trades above 100 million, any status."""
     return R.rule_large_trades(_clean(spark, data_dir)).records
 
 
 def rule_stale_pending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """V12: PENDING cleaned trades older than 30 days at the as-of date."""
     return R.rule_stale_pending(_clean(spark, data_dir), AS_OF).records
 
 
 def rule_clearing_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """V14: cleaned trades above 50 million that are not clearing eligible."""
     return R.rule_clearing_threshold(_clean(spark, data_dir)).records
 
 
 def net_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed V10: counterparties whose net (BUY minus SELL) exposure exceeds a limit row."""
     return R.rule_counterparty_limits(_clean(spark, data_dir), read_limits(spark, data_dir), signed=True).records
 
 
 def rule_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary rows of the eight implemented rules over cleaned trades."""
     return _on_clean_trades(spark, data_dir, lambda clean, limits: fused_summary(clean, limits, SUITE))
 
 
 def violations_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every failing record of the eight suite rules as (rule, key, JSON evidence)."""
     return suite_violations(_clean(spark, data_dir), read_limits(spark, data_dir), SUITE)
 
 
@@ -193,22 +217,27 @@ def violations_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recon_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """V7: per counterparty, ACTIVE exposure against the reported position."""
     return REC.recon_exposure(_clean(spark, data_dir), read_positions(spark, data_dir), REPORT_DATE)
 
 
 def recon_trade_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """V8: per counterparty, ACTIVE trade count against the reported count."""
     return REC.recon_trade_count(_clean(spark, data_dir), read_positions(spark, data_dir), REPORT_DATE)
 
 
 def recon_total_notional(spark: SparkSession, data_dir: str) -> DataFrame:
+    """V9: portfolio ACTIVE notional against the total of reported positions."""
     return REC.recon_total_notional(_clean(spark, data_dir), read_positions(spark, data_dir), REPORT_DATE)
 
 
 def position_limit_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported positions per snapshot that exceed a counterparty's credit limit."""
     return REC.position_limit_check(read_positions(spark, data_dir), read_limits(spark, data_dir))
 
 
 def position_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each counterparty's position and trade count between two snapshots."""
     return REC.position_snapshot_diff(read_positions(spark, data_dir), PREVIOUS_SNAPSHOT, REPORT_DATE)
 
 
@@ -216,30 +245,37 @@ def position_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_null_mandatory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SQL form of V1 over raw bookings."""
     return Q.sql_null_mandatory(read_raw_trades(spark, data_dir))
 
 
 def sql_date_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SQL form of V4/V5 over raw bookings, one row per broken condition, dates as text."""
     return Q.sql_date_sequence(read_raw_trades(spark, data_dir))
 
 
 def sql_nonpositive_notional(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SQL form of V6 over raw bookings."""
     return Q.sql_nonpositive_notional(read_raw_trades(spark, data_dir))
 
 
 def sql_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SQL form of V10 over raw ACTIVE bookings, largest breach first."""
     return Q.sql_limit_breaches(read_raw_trades(spark, data_dir), read_limits(spark, data_dir))
 
 
 def sql_missing_emir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SQL form of V13 over raw bookings; empty references count as missing."""
     return Q.sql_missing_emir(read_raw_trades(spark, data_dir))
 
 
 def sql_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SQL form of V15: repeated trade IDs with their counts."""
     return Q.sql_duplicate_ids(read_raw_trades(spark, data_dir))
 
 
 def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, column count and column names of each raw table."""
     tables = {
         "raw_transactions": spark.read.parquet(table_path(data_dir, "raw_transactions")),
         "counterparty_limits": spark.read.parquet(table_path(data_dir, "counterparty_limits")),
@@ -249,22 +285,27 @@ def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (trade ID, booking time) pairs among repeated IDs, with the number of repeated IDs."""
     return P.profile_duplicates(read_raw_trades(spark, data_dir))
 
 
 def profile_blank_counterparty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw bookings whose counterparty ID is null or empty."""
     return P.profile_blank_counterparty(read_raw_trades(spark, data_dir))
 
 
 def profile_invalid_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw bookings failing the instrument rule, showing the stored text."""
     return P.profile_invalid_instruments(read_raw_trades(spark, data_dir))
 
 
 def dictionary_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of the documented value rules of all three tables, one row per check."""
     return D.dictionary_checks(read_raw_trades(spark, data_dir), read_limits(spark, data_dir), read_positions(spark, data_dir))
 
 
 def schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared against stored columns of each table: OK, MISSING or EXTRA."""
     return D.schema_conformance(spark, stored_schemas(spark, data_dir))
 
 
@@ -272,34 +313,42 @@ def schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The null field or broken date rule behind each completeness or date failure."""
     return M.failing_fields(_clean(spark, data_dir))
 
 
 def limit_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ACTIVE exposure against each credit limit row, with the utilisation ratio."""
     return M.limit_utilisation(_clean(spark, data_dir), read_limits(spark, data_dir))
 
 
 def emir_gap_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ACTIVE trades and missing EMIR references per counterparty and instrument."""
     return M.emir_gap_table(_clean(spark, data_dir))
 
 
 def failures_by_source_system(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row-rule failures per upstream source system, for lineage."""
     return M.failures_by_source_system(_clean(spark, data_dir), read_limits(spark, data_dir))
 
 
 def booking_lag_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from trade date to booking per source system, and late bookings."""
     return M.booking_lag_by_source(read_raw_trades(spark, data_dir))
 
 
 def approx_distinct_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct counterparties trading per month."""
     return AN.approx_distinct_counterparties(_clean(spark, data_dir))
 
 
 def approx_notional_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of notional per instrument."""
     return AN.approx_notional_quantiles(_clean(spark, data_dir))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible 1% sample of ACTIVE cleaned trades for manual review."""
     return AN.audit_sample(_clean(spark, data_dir))
 
 
@@ -311,18 +360,22 @@ def _suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of rules run, passed and failed, with the approve or reject sentence."""
     return RP.report_verdict(_suite(spark, data_dir), RUN_TS)
 
 
 def report_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule IDs and counts under each of the five report categories."""
     return RP.report_by_category(_suite(spark, data_dir))
 
 
 def report_failures_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failed rules with their counts."""
     return RP.report_failures_only(_suite(spark, data_dir))
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nested report row: metadata, rules with capped evidence, failures, recommendation."""
     def build(clean: DataFrame, limits: DataFrame) -> DataFrame:
         summary = _materialised(fused_summary(clean, limits, SUITE))
         return RP.validation_report(summary, suite_violations(clean, limits, SUITE), RUN_TS)
@@ -341,6 +394,7 @@ def report_drilldown(spark: SparkSession, data_dir: str, rule_id: str = "V13") -
 
 
 def report_json_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the JSON report and the violations table; returns what was written."""
     limits = read_limits(spark, data_dir)
     with _persisted(_clean(spark, data_dir)) as clean:
         summary = fused_summary(clean, limits, SUITE)
@@ -352,17 +406,20 @@ def report_json_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_raw_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight rules over the raw export without cleaning; writes report and violations."""
     require_declared_columns(spark, data_dir)
     rep = V.validate_raw_report(read_raw_trades(spark, data_dir), read_limits(spark, data_dir), RUN_TS, work_dir(spark, "raw-report"))
     return rep.summary
 
 
 def profile_clean_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles, cleans, runs seven rules, writes drill-downs and the report; returns the summary."""
     require_declared_columns(spark, data_dir)
     return V.profile_clean_validate(read_raw_trades(spark, data_dir), read_limits(spark, data_dir), RUN_TS, work_dir(spark, "profiled")).summary
 
 
 def full_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All fifteen rules over cleaned trades, reconciliation included; writes the report."""
     require_declared_columns(spark, data_dir)
     return V.full_quality_report(
         read_raw_trades(spark, data_dir),
@@ -376,6 +433,7 @@ def full_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned trades failing a row rule, with the failed rule IDs; both sides written."""
     return V.quarantine_rejects(_clean(spark, data_dir), read_limits(spark, data_dir), work_dir(spark, "quarantine")).quarantined
 
 
@@ -383,18 +441,22 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_counterparty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counterparty dimension: every limits row with a dense key."""
     return W.dim_counterparty(read_limits(spark, data_dir))
 
 
 def dim_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instrument dimension: the four permitted instruments with class and flags."""
     return W.dim_instrument(spark)
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sparse date dimension of all trade, value and maturity dates with calendar attributes."""
     return W.dim_date(_clean(spark, data_dir))
 
 
 def dim_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Currency dimension of every code in the cleaned trades, with a region."""
     return W.dim_currency(_clean(spark, data_dir))
 
 
@@ -403,38 +465,46 @@ def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade fact with surrogate keys, EUR notional and load time."""
     return _star(spark, data_dir)["FACT_TRANSACTIONS"]
 
 
 def fact_notional_by_month_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades and EUR notional per trade month and instrument class."""
     star = _star(spark, data_dir)
     return W.notional_by_month_instrument(star["FACT_TRANSACTIONS"], star["DIM_DATE"], star["DIM_INSTRUMENT"])
 
 
 def fact_notional_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades and EUR notional per currency region and status."""
     star = _star(spark, data_dir)
     return W.notional_by_region(star["FACT_TRANSACTIONS"], star["DIM_CURRENCY"])
 
 
 def warehouse_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the five star tables; returns rows written per table."""
     return WH.warehouse_write(_star(spark, data_dir), work_dir(spark, "warehouse"))
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the five star tables as headed CSV; returns rows written per table."""
     return WH.csv_export(_star(spark, data_dir), work_dir(spark, "csv"))
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse load: clean, build, write tables and CSV, log the run; returns table counts."""
     require_declared_columns(spark, data_dir)
     return WH.warehouse_build(read_raw_trades(spark, data_dir), read_limits(spark, data_dir), RUN_TS, work_dir(spark, "warehouse")).counts
 
 
 def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run log row of a warehouse load."""
     location = work_dir(spark, "warehouse")
     return WH.warehouse_build(read_raw_trades(spark, data_dir), read_limits(spark, data_dir), RUN_TS, location).log
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies the three raw exports into stored tables; returns rows written per table."""
     return stage_raw_tables(
         {
             "transactions": read_raw_trades(spark, data_dir),
@@ -460,20 +530,24 @@ def _bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_validate_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running rule counts from the booking stream (checkpointed, restartable)."""
     location, checkpoint = _stream_dirs(spark, "stream-validation")
     return stream_validation.run(_bookings(spark, data_dir), read_limits(spark, data_dir), location, checkpoint)
 
 
 def stream_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest version of every trade, maintained from the booking stream."""
     location, checkpoint = _stream_dirs(spark, "stream-dedup")
     return stream_dedup.run(_bookings(spark, data_dir), location, checkpoint)
 
 
 def stream_exposure_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current limit breaches from the booking stream, with first-breach alerts written."""
     location, checkpoint = _stream_dirs(spark, "stream-exposure")
     return stream_exposure.run(_bookings(spark, data_dir), read_limits(spark, data_dir), location, checkpoint)
 
 
 def stream_emir_gaps_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ACTIVE bookings and missing references per booking day, from the booking stream."""
     location, checkpoint = _stream_dirs(spark, "stream-emir")
     return stream_emir.run(_bookings(spark, data_dir), location, checkpoint)
