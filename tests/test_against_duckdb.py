@@ -27,6 +27,7 @@ PAIRS = {
     "dedup_keep_latest": (jobs.dedup_keep_latest, cleaning.DEDUP_KEEP_LATEST),
     "filter_permitted": (jobs.filter_permitted, cleaning.FILTER_PERMITTED),
     "clean_transactions": (jobs.clean_transactions, cleaning.CLEAN_TRANSACTIONS),
+    "cleaning_audit": (jobs.cleaning_audit, cleaning.CLEANING_AUDIT),
     "rule_completeness": (jobs.rule_completeness, rules.RULE_COMPLETENESS),
     "rule_instrument_types": (jobs.rule_instrument_types, rules.RULE_INSTRUMENT_TYPES),
     "rule_known_counterparties": (jobs.rule_known_counterparties, rules.RULE_KNOWN_COUNTERPARTIES),

@@ -46,3 +46,31 @@ SELECT {COLS} FROM (
 FILTER_PERMITTED = f"SELECT {COLS} FROM raw_transactions WHERE {strip('instrument_type')} IN {PERMITTED}"
 
 CLEAN_TRANSACTIONS = f"WITH {CLEAN_CTES} SELECT * FROM clean"
+
+
+_CLEANED = ",\n    ".join(f"nullif({strip(c)}, 'nan') AS c_{c}" for c in TRADE_COLUMNS)
+_AUDIT_ORDER = ", ".join(
+    [f"{parse_ts('c_booking_timestamp')} DESC NULLS LAST", f"{parse_money('c_notional_amount')} DESC NULLS LAST"]
+    + [f"c_{c} DESC NULLS LAST" for c in TRADE_COLUMNS]
+    + [f"{c} DESC NULLS LAST" for c in TRADE_COLUMNS]
+)
+_REPAIRED = ", ".join(
+    f"CASE WHEN {c} IS NOT NULL AND {c} IS DISTINCT FROM c_{c} THEN '{c}' END" for c in TRADE_COLUMNS
+)
+
+CLEANING_AUDIT = f"""
+WITH cleaned AS (
+  SELECT *,
+    {_CLEANED}
+  FROM raw_transactions
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY c_trade_id ORDER BY {_AUDIT_ORDER}) AS rn FROM cleaned
+)
+SELECT {COLS},
+       list_filter([{_REPAIRED}], lambda x: x IS NOT NULL) AS repaired_columns,
+       CASE WHEN rn > 1 THEN 'SUPERSEDED'
+            WHEN c_instrument_type IN {PERMITTED} THEN 'KEPT'
+            ELSE 'INVALID_INSTRUMENT' END AS fate
+FROM ranked
+"""
