@@ -84,3 +84,17 @@ def test_late_older_booking_never_replaces_newer(spark, scratch):
     run_available(dedup.start(stream, out, ck))
     rows = dedup.read_table(spark, out).collect()
     assert [r.notional_amount for r in rows] == ["2"]
+
+
+def test_packed_order_matches_tuple_order(spark):
+    import itertools
+
+    from tradedq.streaming.exposure import packed_order
+
+    # Made-up values, including prefixes, empty strings, nulls and embedded control characters.
+    values = [None, "", "a", "ab", "a\u0000", "a\u0000b", "b", "\t", "é", "a￿"]
+    rows = list(itertools.product(values, values))
+    df = spark.createDataFrame(rows, "x string, y string").select("x", "y", packed_order(["x", "y"]).alias("k"))
+    got = [(r.x, r.y) for r in df.orderBy("k").collect()]
+    want = sorted(rows, key=lambda t: tuple((0, "") if v is None else (1, v) for v in t))
+    assert got == want

@@ -14,7 +14,7 @@ import decimal
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -25,65 +25,99 @@ from tradedq.schemas import PERMITTED_INSTRUMENTS, TRADE_COLUMNS
 from tradedq.streaming.source import changelog_writer, latest_versions, run_available
 
 DELTA_SCHEMA = "counterparty_id string, d_count bigint, d_amount decimal(24,6)"
-STATE_SCHEMA = "ts timestamp_ntz, amount string, " + ", ".join(f"{c} string" for c in TRADE_COLUMNS)
+STATE_SCHEMA = "ts timestamp_ntz, amount string, tie string, status string, instrument_type string, counterparty_id string"
+
+# Columns the stateful step needs; the 16 text columns travel packed into ``tie``.
+STEP_COLUMNS = ["trade_id", "ts", "amount", "tie", "status", "instrument_type", "counterparty_id"]
 
 _PERMITTED = set(PERMITTED_INSTRUMENTS)
 
+# Markers of the packed tie-break: a null field, the start of a value, the end of a value,
+# and the escape that follows an end marker found inside a value.
+NULL_FIELD = "\u0000"
+VALUE_START = "\u0002"
+VALUE_END = "\u0000"
+END_ESCAPE = "\uffff"
+
+
+def packed_order(columns: list[str]) -> Column:
+    """One string whose code-point order equals the order of the column tuple (null lowest).
+
+    Each null becomes NULL_FIELD; each value becomes VALUE_START, the value with every
+    VALUE_END inside it followed by END_ESCAPE, then VALUE_END. A shorter value that prefixes
+    a longer one ends first and so sorts first, as in the tuple order.
+    """
+    parts = [
+        F.when(F.col(c).isNull(), F.lit(NULL_FIELD)).otherwise(
+            F.concat(F.lit(VALUE_START), F.replace(F.col(c), F.lit(VALUE_END), F.lit(VALUE_END + END_ESCAPE)), F.lit(VALUE_END))
+        )
+        for c in columns
+    ]
+    return F.concat(*parts)
+
 
 def _missing(v) -> bool:
     return v is None or (isinstance(v, float) and v != v) or v is pd.NaT
 
 
-def _rank(row: dict) -> tuple:
-    """Sort key of a version: greater is newer (nulls lowest in every position)."""
-    amount = row["amount"]
-    parts = [row["ts"], None if _missing(amount) else decimal.Decimal(str(amount))]
-    parts += [row[c] for c in TRADE_COLUMNS]
-    return tuple((0, 0) if _missing(p) else (1, p) for p in parts)
+def _rank(ts, amount, tie) -> tuple:
+    """Sort key of a version: greater is newer (nulls lowest), the packed text last."""
+    return (
+        (0, 0) if _missing(ts) else (1, pd.Timestamp(ts)),
+        (0, 0) if _missing(amount) else (1, decimal.Decimal(str(amount))),
+        tie,
+    )
 
 
-def _contribution(row: dict) -> tuple[str, decimal.Decimal] | None:
+def _contribution(status, instrument, counterparty, amount) -> tuple[str, decimal.Decimal] | None:
     """(counterparty, amount) a version adds to exposure, or None when it adds nothing."""
-    if row["status"] != "ACTIVE" or row["instrument_type"] not in _PERMITTED or _missing(row["counterparty_id"]):
+    if status != "ACTIVE" or instrument not in _PERMITTED or _missing(counterparty):
         return None
-    amount = row["amount"]
-    return row["counterparty_id"], decimal.Decimal(0) if _missing(amount) else decimal.Decimal(str(amount))
+    return counterparty, decimal.Decimal(0) if _missing(amount) else decimal.Decimal(str(amount))
 
 
 def _track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
+    best, best_rank = None, None
     for pdf in batches:
-        for row in pdf.to_dict("records"):
-            if best is None or _rank(row) > _rank(best):
-                best = row
-    old = None
-    if state.exists:
-        values = state.get
-        old = {"ts": values[0], "amount": values[1], **dict(zip(TRADE_COLUMNS, values[2:]))}
-        if old["ts"] is not None:
-            old["ts"] = pd.Timestamp(old["ts"])
-    if best is None or (old is not None and _rank(best) <= _rank(old)):
+        for version in zip(pdf["ts"], pdf["amount"], pdf["tie"], pdf["status"], pdf["instrument_type"], pdf["counterparty_id"]):
+            rank = _rank(*version[:3])
+            if best_rank is None or rank > best_rank:
+                best, best_rank = version, rank
+    old = state.get if state.exists else None
+    if best is None or (old is not None and best_rank <= _rank(*old[:3])):
         return
-    deltas = []
-    before = _contribution(old) if old is not None else None
-    after = _contribution(best)
+    before = _contribution(old[3], old[4], old[5], old[1]) if old is not None else None
+    after = _contribution(best[3], best[4], best[5], best[1])
+    ts, amount, tie, status, instrument, counterparty = best
+    state.update(
+        (
+            None if _missing(ts) else pd.Timestamp(ts).to_pydatetime(),
+            None if _missing(amount) else str(amount),
+            tie,
+            None if _missing(status) else status,
+            None if _missing(instrument) else instrument,
+            None if _missing(counterparty) else counterparty,
+        )
+    )
+    cps, counts, amounts = [], [], []
     if before is not None:
-        deltas.append((before[0], -1, -before[1]))
+        cps.append(before[0]), counts.append(-1), amounts.append(-before[1])
     if after is not None:
-        deltas.append((after[0], 1, after[1]))
-    ts = None if _missing(best["ts"]) else pd.Timestamp(best["ts"]).to_pydatetime()
-    amount = None if _missing(best["amount"]) else str(best["amount"])
-    state.update((ts, amount, *[None if _missing(best[c]) else best[c] for c in TRADE_COLUMNS]))
-    if deltas:
-        yield pd.DataFrame(deltas, columns=["counterparty_id", "d_count", "d_amount"])
+        cps.append(after[0]), counts.append(1), amounts.append(after[1])
+    if cps:
+        yield pd.DataFrame({"counterparty_id": cps, "d_count": counts, "d_amount": amounts})
 
 
 def exposure_deltas(bookings: DataFrame) -> DataFrame:
     """Per booking that becomes a trade's current version: retraction and new contribution."""
     text = trimmed_text(bookings).withColumns(
-        {"ts": parse_timestamp("booking_timestamp", trim=False), "amount": parse_money("notional_amount", trim=False)}
+        {
+            "ts": parse_timestamp("booking_timestamp", trim=False),
+            "amount": parse_money("notional_amount", trim=False),
+            "tie": packed_order(TRADE_COLUMNS),
+        }
     )
-    return text.groupBy("trade_id").applyInPandasWithState(
+    return text.select(*STEP_COLUMNS).groupBy("trade_id").applyInPandasWithState(
         _track_latest, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
