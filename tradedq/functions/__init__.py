@@ -14,7 +14,7 @@ from tradedq.functions.parse import (
     parse_money,
     parse_timestamp,
 )
-from tradedq.functions.text import WHITESPACE, nan_to_null, strip, to_json_text
+from tradedq.functions.text import WHITESPACE, nan_to_null, ntz_literal, strip, to_json_text
 
 __all__ = [
     "WHITESPACE",
@@ -22,6 +22,7 @@ __all__ = [
     "as_money",
     "as_timestamp",
     "nan_to_null",
+    "ntz_literal",
     "parse_count",
     "parse_date",
     "parse_flag",

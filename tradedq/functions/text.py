@@ -44,3 +44,8 @@ def to_json_text(*columns: str | Column) -> Column:
     Dates render as ``yyyy-MM-dd``; decimals render as plain numbers.
     """
     return F.to_json(F.struct(*[_col(c) for c in columns]), {"ignoreNullFields": "false"})
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a naive ``datetime``, independent of the session time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
