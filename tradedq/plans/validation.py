@@ -29,7 +29,7 @@ from tradedq.plans.warehouse import clean_and_count
 from tradedq.schemas import TRADE_COLUMNS
 from tradedq.sources.sinks import write_json, write_table
 
-# The notebook-style run checks seven rules: the suite without the instrument rule,
+# The profiled run checks seven rules: the suite without the instrument rule,
 # which cleaning has already enforced.
 PROFILED_SUITE = [R.V1, R.V3, R.V4_V5, R.V6, R.V10, R.V13, R.V15]
 
