@@ -85,3 +85,16 @@ def test_full_report_has_fifteen_rule_ids(spark, sf_small, scratch):
     assert ids == ["V1", "V2", "V3", "V4_V5", "V6", "V7", "V8", "V9", "V10", "V11", "V12", "V13", "V14", "V15"]
     by_cat = RP.report_by_category(rep.summary).collect()
     assert [r.rule_ids for r in by_cat if r.category == "RECONCILIATION"] == [["V7", "V8", "V9"]]
+
+
+def test_capped_evidence_against_brute_force(spark, sf_small):
+    from tradedq.operators.suite import suite_violations
+
+    violations = suite_violations(read_raw_trades(spark, sf_small), read_limits(spark, sf_small))
+    rows = violations.collect()
+    by_rule = {}
+    for r in rows:
+        by_rule.setdefault(r.rule_id, []).append(r.evidence)
+    for n in (5, 2000):
+        got = {r.rule_id: (r.failing_records, r.truncated) for r in RP.capped_evidence(violations, n).collect()}
+        assert got == {k: (sorted(v)[:n], len(v) > n) for k, v in by_rule.items()}
