@@ -446,8 +446,8 @@ def dim_counterparty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Instrument dimension: the four permitted instruments with class and flags."""
-    return W.dim_instrument(spark)
+    """Instrument dimension: the permitted instruments traded, with class and flags."""
+    return W.dim_instrument(_clean(spark, data_dir))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:

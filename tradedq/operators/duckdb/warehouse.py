@@ -12,7 +12,7 @@ SELECT row_number() OVER (ORDER BY counterparty_id ASC NULLS FIRST, counterparty
 FROM counterparty_limits
 """
 
-DIM_INSTRUMENT = """
+_INSTRUMENTS = """
 SELECT * FROM (VALUES
   (1::BIGINT, 'FX_FORWARD', 'FX', true, true),
   (2::BIGINT, 'INTEREST_RATE_SWAP', 'RATES', true, true),
@@ -21,6 +21,10 @@ SELECT * FROM (VALUES
 ) v(instrument_key, instrument_type, instrument_class, is_derivative, clearing_eligible)
 """
 
+DIM_INSTRUMENT = f"""{_W}, di AS ({_INSTRUMENTS})
+SELECT * FROM di WHERE instrument_type IN (SELECT instrument_type FROM clean)
+"""
+
 _DIM_DATE = """dd AS (
   SELECT row_number() OVER (ORDER BY full_date) AS date_key, full_date FROM (
     SELECT trade_date AS full_date FROM clean UNION SELECT value_date FROM clean UNION SELECT maturity_date FROM clean
@@ -48,7 +52,7 @@ FROM dc
 """
 
 _FACT = f"""dcp AS ({DIM_COUNTERPARTY}),
-di AS ({DIM_INSTRUMENT}),
+di AS (SELECT * FROM ({_INSTRUMENTS}) WHERE instrument_type IN (SELECT instrument_type FROM clean)),
 {_DIM_DATE},
 {_DIM_CURRENCY},
 f AS (
