@@ -34,16 +34,18 @@ def test_no_python_in_batch_plans(spark, sf_small, name):
         assert node not in plan, f"{name} runs Python: {node}"
 
 
-def test_cleaning_pushes_down_and_limits_before_shuffle(spark, sf_small):
+def test_cleaning_limits_each_trade_to_one_row_before_the_shuffle(spark, sf_small):
     plan = _plan(jobs.clean_transactions(spark, sf_small))
-    assert "WindowGroupLimit" in plan
-    assert plan.index("WindowGroupLimit") < plan.rindex("Exchange") or "Partial" in plan
+    lines = plan.splitlines()
+    partial = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line]
+    exchange = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(trade_id" in line]
+    assert partial and exchange and partial[0] > exchange[0]  # printed below the exchange, so it runs before it
 
 
-def test_trade_grain_windows_are_partitioned(spark, sf_small):
-    for name in ("clean_transactions", "cleaning_audit", "rule_date_logic"):
+def test_trade_grain_jobs_never_gather_into_one_partition(spark, sf_small):
+    for name in ("clean_transactions", "cleaning_audit", "rule_date_logic", "dedup_keep_latest", "rule_no_duplicates", "violations_long"):
         plan = _plan(getattr(jobs, name)(spark, sf_small))
-        assert "SinglePartition" not in plan.split("Window")[0] or "Exchange SinglePartition" not in plan, name
+        assert "SinglePartition" not in plan, name
 
 
 def test_rule_projection_prunes_columns(spark, sf_small):
