@@ -21,6 +21,10 @@ TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}
 # Optional sign, digits with an optional point and fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# A number whose digits are all zero (any exponent): Spark's decimal cast rejects zero with a
+# large exponent, such as 0e99, so such text is read as zero directly.
+ZERO_PATTERN = r"^[+-]?(0+(\.0*)?|\.0+)([eE][+-]?[0-9]+)?$"
+
 # A whole number with an optional sign.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
@@ -49,7 +53,8 @@ def parse_timestamp(c: str | Column, trim: bool = True) -> Column:
 def parse_money(c: str | Column, trim: bool = True) -> Column:
     """The number written by the trimmed text as ``decimal(24,6)``, rounded half-up, else null."""
     t = _text(c, trim)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(MONEY_SQL))
+    zero = F.when(t.rlike(ZERO_PATTERN), F.lit(0).cast(MONEY_SQL))
+    return F.when(t.rlike(NUMBER_PATTERN), F.coalesce(t.try_cast(MONEY_SQL), zero))
 
 
 def parse_count(c: str | Column, trim: bool = True) -> Column:
