@@ -27,7 +27,7 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 LABELLED_ROWS = 20_000
 #: Largest share of labelled good texts that the calibrated threshold may reject.
 LOST_GOOD = 0.002
-TREES, TREE_ROWS, SEED = 200, 256, 7
+TREES, TREE_ROWS, WIDER, SEED = 200, 256, 2.0, 7
 WINDOW_WORDS = 3
 
 
@@ -62,11 +62,15 @@ def text_counts(text: str | None) -> tuple[int, ...]:
     )
 
 
+def base_failed(rows: pd.DataFrame) -> pd.Series:
+    """The base rules: a text is too short, or more than half of its words repeat."""
+    return (rows["n_words"] < 50) | (100 * rows["n_repeat_words"] > 50 * rows["n_words"])
+
+
 def statistics(counts: np.ndarray) -> np.ndarray:
-    """Per text (rows of COUNTS): shares that do not depend on its length."""
-    words, chars, symbols, repeated_lines, repeats, lines, marks, capitals = np.maximum(counts, 0).astype(float).T
-    words, lines, chars = np.maximum(words, 1), np.maximum(lines, 1), np.maximum(chars, 1)
-    return np.column_stack([symbols / words, repeated_lines / lines, repeats / words, marks / words, capitals / words, chars / words])
+    """Per text (rows of COUNTS): shares of its words or lines, held low for very short texts."""
+    words, _, symbols, repeated_lines, repeats, lines, marks, capitals = np.maximum(counts, 0).astype(float).T
+    return np.column_stack([symbols / (words + 50), repeated_lines / (lines + 20), repeats / (words + 50), marks / (words + 50), capitals / (words + 50)])
 
 
 @dataclass
@@ -96,15 +100,15 @@ def _expected_path(n: int) -> float:
 
 def grow(rows: np.ndarray, trees: int = TREES, tree_rows: int = TREE_ROWS, seed: int = SEED) -> Forest:
     """Grow a forest; a split lies anywhere in the column's whole range over all ``rows``,
-    widened by half on both sides, so that values never seen are cut off early."""
+    widened by WIDER times its width on both sides, so that values never seen are cut off early."""
     random = np.random.default_rng(seed)
     depth = int(np.ceil(np.log2(max(2, min(tree_rows, len(rows))))))
     shape = trees, 2 ** (depth + 1) - 1
     forest = Forest(np.full(shape, -1), np.zeros(shape), np.zeros(shape))
-    spread = np.ptp(rows, axis=0) + 1e-9
+    margin = WIDER * np.ptp(rows, axis=0) + 1e-9
     for tree in range(trees):
         sample = rows[random.choice(len(rows), min(tree_rows, len(rows)), replace=False)]
-        todo = [(0, 0, sample, rows.min(axis=0) - spread / 2, rows.max(axis=0) + spread / 2)]
+        todo = [(0, 0, sample, rows.min(axis=0) - margin, rows.max(axis=0) + margin)]
         while todo:
             node, level, held, low, high = todo.pop()
             if level == depth or len(held) <= 1:
@@ -164,13 +168,14 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
     count = F.pandas_udf(_counted, fields)
     seen = docs.select(id, F.col(text).alias("text")).join(F.broadcast(sample), id).select(F.col(id).alias("id"), "quality", count("text").alias("n"))
     seen = seen.select("id", "quality", "n.*").toPandas().sort_values(["id", *COUNTS])
+    seen = seen[~base_failed(seen)]  # the forest judges only what passes the base rules
     forest, threshold = fit(seen[COUNTS].to_numpy(), seen["quality"].to_numpy() > 0)
 
     @F.pandas_udf(f"{fields}, path_length double, base_failed boolean, kept boolean")
     def judge(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for rows in _counted(texts):
             rows["path_length"] = forest.path_lengths(statistics(rows[COUNTS].to_numpy()))
-            rows["base_failed"] = (rows["n_words"] < 50) | (100 * rows["n_repeat_words"] > 50 * rows["n_words"])
+            rows["base_failed"] = base_failed(rows)
             rows["kept"] = ~rows["base_failed"] & (rows["path_length"] >= threshold)
             yield rows
 
