@@ -44,7 +44,8 @@ def _digest(edges: DataFrame) -> tuple[int, int | None]:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every neighbour above a node to the smallest of the node and its neighbours."""
     both = edges.select("node", F.col("component").alias("other")).union(edges.select("component", "node"))
-    smallest = both.groupBy("node").agg(F.min("other").alias("first"))
+    # Stored, so that the join shuffles it anew and can split the links of a hub over tasks.
+    smallest = both.groupBy("node").agg(F.min("other").alias("first")).checkpoint()
     return (
         both.where(F.col("other") > F.col("node"))
         .join(smallest, "node")

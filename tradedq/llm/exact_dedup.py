@@ -41,6 +41,7 @@ def exact_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", ke
     hashed = stored(hashed, "full-hashes")
     shared = hashed.where("digest is not null")
     groups = shared.groupBy("size", "digest").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    groups = small_side(stored(groups, "copies"))
     single = hashed.where("digest is null").select("row", "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     judged = single.union(shared.join(groups, ["size", "digest"]).select("row", "id", "keep_id", "group_size"))
     return judged.select("row.*", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"))

@@ -1,11 +1,12 @@
 """Remove repeated lines from a corpus, slightly changed copies included.
 
-Every line gets a MinHash signature of its character shingles. The hash range is divided into
-bins and each bin keeps its smallest hash, so one hash per shingle yields the whole signature.
-Lines that agree on all bins of a band are candidates. In every group of candidates the lines are
-compared with two representatives by the exact Jaccard similarity of their shingles; lines like
-neither go on to a next round with more representatives, until none are left. Similar lines are
-joined by distributed union-find, and of each component the first line stays.
+Every line gets a MinHash signature of its character shingles. Those that begin a word stand for
+all of them there, and the signature takes the smallest hashes behind several points of the hash
+range, so one hash per shingle is enough. Lines that agree on a whole band are candidates. In
+every group of candidates the lines are compared with two representatives by the exact Jaccard
+similarity of their shingles; lines like neither go on to a next round with more representatives,
+until none are left. Similar lines are joined by distributed union-find, and of each component the
+first line stays.
 
 Lines are named by a 64-bit hash of their text. Everything runs as DataFrame functions.
 """
@@ -19,47 +20,52 @@ from tradedq.llm.components import connected_components
 from tradedq.llm.storage import small_side, stored
 
 SHINGLE_CHARS, SIMILARITY = 5, 0.8
-#: 2^BAND_BITS bands of BAND_BINS bins: lines of similarity 0.8 meet with probability 0.995.
-BAND_BITS, BAND_BINS = 3, 3
+#: Captures up to nine characters from the start of every word. They are longer than the shingles
+#: that are compared, so that lines with nothing but common words in common do not meet.
+LEADING = r"(?s)(?=(.{1,9}))\S++"
+#: Bands per line, and hashes per band: lines of similarity 0.8 meet with probability 0.99.
+BANDS, BAND_HASHES = 8, 3
 
 
-def shingle_hashes(line: Column) -> Column:
-    """Hashes of all runs of SHINGLE_CHARS characters, repeats included; of the whole line if shorter.
+def with_shingles(lines: DataFrame, line: str, into: str) -> DataFrame:
+    """Add ``into``: hashes of all runs of SHINGLE_CHARS characters, or of the whole line if shorter.
 
-    The text is cut in a two-byte encoding, where the position of a character is known.
+    The text is first cut to a two-byte encoding, in which the position of a character is known.
+    It is a column of its own, so that it is encoded once and not for every shingle.
     """
-    wide = F.encode(line, "UTF-16BE")
-    last = F.greatest((F.octet_length(wide) / 2).cast("int") - SHINGLE_CHARS, F.lit(0))
-    return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.substring(wide, 2 * i + 1, F.lit(2 * SHINGLE_CHARS))))
+    last = F.greatest((F.octet_length("_wide") / 2).cast("int") - SHINGLE_CHARS, F.lit(0))
+    shingle = lambda i: F.xxhash64(F.substring(F.col("_wide"), 2 * i + 1, F.lit(2 * SHINGLE_CHARS)))
+    return lines.withColumn("_wide", F.encode(line, "UTF-16BE")).withColumn(into, F.transform(F.sequence(F.lit(0), last), shingle)).drop("_wide")
 
 
-def _band(hash: Column) -> Column:
-    return F.shiftrightunsigned(hash, 64 - BAND_BITS)
+def band_keys(lines: DataFrame, line: str) -> DataFrame:
+    """``lines`` with bands: one key per band, from the smallest shingle hashes in its range.
 
+    Bands start at equal steps of the hash range. A band takes the first BAND_HASHES hashes from its
+    start on, continuing at the lowest hash behind the last, so short lines fill their bands too.
+    """
+    leading = F.regexp_extract_all(F.col(line), F.lit(LEADING), F.lit(1))
+    ordered = lines.withColumn("_hashes", F.sort_array(F.transform(leading, lambda s: F.xxhash64(s))))
+    ring = ordered.withColumn("_ring", F.concat("_hashes", F.slice("_hashes", 1, BAND_HASHES)))
 
-def _bin(hash: Column) -> Column:
-    """Number of the hash's bin: its band, then one of BAND_BINS equal parts of the band's range."""
-    within = F.shiftrightunsigned(hash, 48 - BAND_BITS).bitwiseAND(F.lit(0xFFFF))
-    return _band(hash) * BAND_BINS + F.shiftright(within * BAND_BINS, 16)
+    def key(band: int) -> Column:
+        start = -(1 << 63) + band * ((1 << 64) // BANDS)
+        before = F.size(F.filter("_hashes", lambda h: h < start)) if band else F.lit(0)
+        return F.xxhash64(F.lit(band), F.slice("_ring", before + 1, BAND_HASHES))
 
+    return ring.withColumn("bands", F.array(*[key(band) for band in range(BANDS)])).drop("_hashes", "_ring")
 
-def band_keys(lines: DataFrame, line: str) -> DataFrame:
-    """``lines`` with bands: one hash per band of the smallest shingle hashes in its bins."""
-    ordered = lines.withColumn("hashes", F.sort_array(shingle_hashes(F.col(line))))
-    first = lambda h, i: (i == 0) | (_bin(h) != _bin(F.get("hashes", F.greatest(i - 1, F.lit(0)))))
-    smallest = ordered.withColumn("smallest", F.filter("hashes", first)).drop("hashes")
-    keys = []
-    for band in range(1 << BAND_BITS):
-        held = F.filter("smallest", lambda h, band=band: _band(h) == band)
-        keys.append(F.xxhash64(F.lit(band), held))
-    empty = [F.xxhash64(F.lit(band), F.array().cast("array<bigint>")) for band in range(1 << BAND_BITS)]
-    return smallest.withColumn("bands", F.array_except(F.array(*keys), F.array(*empty))).drop("smallest")
 
+def with_similarity(pairs: DataFrame, left: str, right: str) -> DataFrame:
+    """``pairs`` with similarity: the share of all different shingles of two texts that both have.
 
-def _similar(left: str, right: str) -> Column:
-    a, b = F.array_distinct(shingle_hashes(F.col(left))), F.array_distinct(shingle_hashes(F.col(right)))
-    both = F.size(F.array_intersect(a, b))
-    return both / (F.size(a) + F.size(b) - both)
+    Store the result before filtering by it: a filter would be moved down to the texts, and then
+    encode them again for every shingle.
+    """
+    hashed = with_shingles(with_shingles(pairs, left, "_left"), right, "_right")
+    hashed = hashed.withColumns({"_left": F.array_distinct("_left"), "_right": F.array_distinct("_right")})
+    hashed = hashed.withColumn("_both", F.size(F.array_intersect("_left", "_right")))
+    return hashed.withColumn("similarity", F.col("_both") / (F.size("_left") + F.size("_right") - F.col("_both"))).drop("_left", "_right", "_both")
 
 
 def _lines(docs: DataFrame, text: str) -> DataFrame:
@@ -87,7 +93,8 @@ def line_links(docs: DataFrame, text: str, bands: DataFrame) -> DataFrame:
         compared = stored(open_lines.join(chosen, "band"), "compared-lines")
         pairs = compared.where("name <> other").select(F.least("name", "other").alias("a"), F.greatest("name", "other").alias("b")).distinct()
         left, right = texts.select(F.col("name").alias("a"), F.col("line").alias("left")), texts.select(F.col("name").alias("b"), F.col("line").alias("right"))
-        near = stored(pairs.join(left, "a").join(right, "b").where(_similar("left", "right") >= SIMILARITY).select("a", "b"), "similar-lines")
+        near = stored(with_similarity(pairs.join(left, "a").join(right, "b"), "left", "right").select("a", "b", "similarity"), "similar-lines")
+        near = near.where(F.col("similarity") >= SIMILARITY).select("a", "b")
         links = near if links is None else links.union(near)
         settled = compared.join(near.select(F.col("a").alias("name"), F.col("b").alias("other")).union(near.select("b", "a")), ["name", "other"], "left_semi")
         settled = settled.select("band", "name").union(compared.where("name = other").select("band", "name"))
