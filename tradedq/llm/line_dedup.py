@@ -4,8 +4,8 @@ Every line gets a MinHash signature of its character shingles. Those that begin
 all of them there, and the signature takes the smallest hashes behind several points of the hash
 range, so one hash per shingle is enough. Lines that agree on a whole band are candidates. In
 every group of candidates the lines are compared with two representatives by the exact Jaccard
-similarity of their shingles; lines like neither go on to a next round with more representatives,
-until none are left. Similar lines are joined by distributed union-find, and of each component the
+similarity of their shingles. Lines like neither go on to further rounds, with more representatives
+and groups that must agree on more bands, until none are left. Similar lines are joined by distributed union-find, and of each component the
 first line stays.
 
 Lines are named by a 64-bit hash of their text. Everything runs as DataFrame functions.
@@ -13,6 +13,8 @@ Lines are named by a 64-bit hash of their text. Everything runs as DataFrame fun
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,17 +27,15 @@ SHINGLE_CHARS, SIMILARITY = 5, 0.8
 LEADING = r"(?s)(?=(.{1,9}))\S++"
 #: Bands per line, and hashes per band: lines of similarity 0.8 meet with probability 0.99.
 BANDS, BAND_HASHES = 8, 3
+#: Rounds of comparisons before lines must agree on one more band to stay candidates, and the
+#: most bands asked for. Lines that merely quote the same passage part in this way.
+ROUNDS_PER_BAND, MOST_BANDS = 2, 4
 
 
-def with_shingles(lines: DataFrame, line: str, into: str) -> DataFrame:
-    """Add ``into``: hashes of all runs of SHINGLE_CHARS characters, or of the whole line if shorter.
-
-    The text is first cut to a two-byte encoding, in which the position of a character is known.
-    It is a column of its own, so that it is encoded once and not for every shingle.
-    """
-    last = F.greatest((F.octet_length("_wide") / 2).cast("int") - SHINGLE_CHARS, F.lit(0))
-    shingle = lambda i: F.xxhash64(F.substring(F.col("_wide"), 2 * i + 1, F.lit(2 * SHINGLE_CHARS)))
-    return lines.withColumn("_wide", F.encode(line, "UTF-16BE")).withColumn(into, F.transform(F.sequence(F.lit(0), last), shingle)).drop("_wide")
+def shingles(line: str) -> Column:
+    """Hashes of all different runs of SHINGLE_CHARS characters, or of the whole line if shorter."""
+    runs = F.regexp_extract_all(F.col(line), F.lit(f"(?s)(?=(.{{{SHINGLE_CHARS}}}))"), F.lit(1))
+    return F.array_distinct(F.transform(F.when(F.size(runs) > 0, runs).otherwise(F.array(line)), lambda s: F.xxhash64(s)))
 
 
 def band_keys(lines: DataFrame, line: str) -> DataFrame:
@@ -57,13 +57,8 @@ def band_keys(lines: DataFrame, line: str) -> DataFrame:
 
 
 def with_similarity(pairs: DataFrame, left: str, right: str) -> DataFrame:
-    """``pairs`` with similarity: the share of all different shingles of two texts that both have.
-
-    Store the result before filtering by it: a filter would be moved down to the texts, and then
-    encode them again for every shingle.
-    """
-    hashed = with_shingles(with_shingles(pairs, left, "_left"), right, "_right")
-    hashed = hashed.withColumns({"_left": F.array_distinct("_left"), "_right": F.array_distinct("_right")})
+    """``pairs`` with similarity: the share of all different shingles of two texts that both have."""
+    hashed = pairs.withColumns({"_left": shingles(left), "_right": shingles(right)})
     hashed = hashed.withColumn("_both", F.size(F.array_intersect("_left", "_right")))
     return hashed.withColumn("similarity", F.col("_both") / (F.size("_left") + F.size("_right") - F.col("_both"))).drop("_left", "_right", "_both")
 
@@ -74,12 +69,22 @@ def _lines(docs: DataFrame, text: str) -> DataFrame:
     return lines.where(F.length(F.trim("line")) > 0).withColumn("name", F.xxhash64("line"))
 
 
-def line_links(docs: DataFrame, text: str, bands: DataFrame) -> DataFrame:
-    """Links (a, b) between similar lines; ``bands`` has name and bands of every line of ``docs``."""
-    entries = bands.select("name", F.explode("bands").alias("band"))
+def _agreeing(bands: DataFrame, count: int) -> DataFrame:
+    """(name, band) for every choice of ``count`` bands of each line."""
+    choices = [F.xxhash64(*[F.col("bands")[i] for i in chosen]) for chosen in combinations(range(BANDS), count)]
+    return bands.select("name", F.explode(F.array(*choices)).alias("band"))
+
+
+def _not_alone(entries: DataFrame) -> DataFrame:
+    """Entries whose band has at least two different lines."""
     groups = entries.groupBy("band").agg(F.min("name").alias("low"), F.max("name").alias("high"))
     shared = small_side(stored(groups.where("low <> high").select("band"), "shared-bands"))
-    open_lines = stored(entries.join(shared, "band", "left_semi").distinct(), "candidate-lines")
+    return stored(entries.join(shared, "band", "left_semi").select("band", "name").distinct(), "candidate-lines")
+
+
+def line_links(docs: DataFrame, text: str, bands: DataFrame) -> DataFrame:
+    """Links (a, b) between similar lines; ``bands`` has name and bands of every line of ``docs``."""
+    open_lines = _not_alone(_agreeing(bands, 1))
     wanted = small_side(stored(open_lines.select("name").distinct(), "candidate-names"))
     found = _lines(docs.select(text), text).join(wanted, "name", "left_semi")
     texts = stored(found.groupBy("name").agg(F.max("line").alias("line")), "candidate-texts")
@@ -99,9 +104,12 @@ def line_links(docs: DataFrame, text: str, bands: DataFrame) -> DataFrame:
         settled = compared.join(near.select(F.col("a").alias("name"), F.col("b").alias("other")).union(near.select("b", "a")), ["name", "other"], "left_semi")
         settled = settled.select("band", "name").union(compared.where("name = other").select("band", "name"))
         rest = open_lines.join(settled, ["band", "name"], "left_anti")
-        alone = rest.groupBy("band").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low = high").select("band")
-        open_lines = stored(rest.join(alone, "band", "left_anti"), "candidate-lines")
         round_ += 1
+        if round_ % ROUNDS_PER_BAND == 0 and round_ // ROUNDS_PER_BAND < MOST_BANDS:
+            names = small_side(stored(rest.select("name").distinct(), "candidate-names"))
+            left_over = bands.join(names, "name", "left_semi").groupBy("name").agg(F.first("bands").alias("bands"))
+            rest = _agreeing(left_over, 1 + round_ // ROUNDS_PER_BAND)
+        open_lines = _not_alone(stored(rest, "candidate-lines"))
     return links if links is not None else open_lines.select(F.col("name").alias("a"), F.col("name").alias("b"))
 
 
