@@ -71,6 +71,11 @@ def encode_block(ids: np.ndarray, table: FrequencyTable) -> bytes:
     return b"".join([head, saved, states.astype("<u8").tobytes(), *(w.tobytes() for w in reversed(words))])
 
 
+def checkpoints(block: bytes) -> int:
+    """Points besides its start from which a block can be decoded."""
+    return HEADER.unpack_from(block)[5]
+
+
 def decode_block(block: bytes, table: FrequencyTable, part: int | None = None) -> np.ndarray:
     """The block's ids, or only those between its checkpoints ``part`` and ``part + 1``."""
     magic, version, count, lanes, every, marks, checksum, emitted = HEADER.unpack_from(block)
