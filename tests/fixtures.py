@@ -8,9 +8,9 @@ from tradedq.schemas import LIMITS_SCHEMA, POSITIONS_SCHEMA, RAW_TRADES_SCHEMA,
 
 BASE = {
     "trade_id": "TRD-0000000001",
-    "trade_date": "2025-01-15",
-    "value_date": "2025-01-17",
-    "maturity_date": "2025-07-17",
+    "trade_date": "2024-06-03",
+    "value_date": "2024-06-04",
+    "maturity_date": "2024-12-04",
     "instrument_type": "FX_FORWARD",
     "base_currency": "EUR",
     "quote_currency": "USD",
@@ -21,7 +21,7 @@ BASE = {
     "status": "ACTIVE",
     "trade_repository_ref": "EMIR-0000000001",
     "clearing_eligible": "TRUE",
-    "booking_timestamp": "2025-01-15T09:00:00",
+    "booking_timestamp": "2024-06-03T14:20:00",
     "source_system": "TRADEHUB",
 }
 
@@ -31,28 +31,22 @@ def trade(**changes) -> tuple:
     return tuple(row[c] for c in TRADE_COLUMNS)
 
 
-def three_clean_trades() -> list[tuple]:
-    return [
-        trade(),
-        trade(trade_id="TRD-0000000002", counterparty_id="CP00000002", instrument_type="INTEREST_RATE_SWAP",
-              trade_repository_ref="EMIR-0000000002", booking_timestamp="2025-01-15T10:00:00"),
-        trade(trade_id="TRD-0000000003", counterparty_id="CP00000003", instrument_type="CASH_DEPOSIT",
-              trade_repository_ref="EMIR-0000000003", booking_timestamp="2025-01-15T11:00:00"),
-    ]
-
-
 def trades_df(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, RAW_TRADES_SCHEMA)
 
 
 def limits_df(spark: SparkSession, rows: list[tuple] | None = None) -> DataFrame:
-    rows = rows if rows is not None else [
-        ("CP00000001", "Alpha Bank", "DE", "500000000", "AA", "2024-01-01"),
-        ("CP00000002", "Beta Bank", "FR", "400000000", "A+", "2024-01-01"),
-        ("CP00000003", "Gamma Bank", "NL", "450000000", "A", "2024-01-01"),
-    ]
+    """By default the n-th of five made-up counterparties has a limit of n hundred million."""
+    if rows is None:
+        rows = [(f"CP{n:08d}", f"Counterparty {n}", "DE", f"{n}00000000", "A", "2024-01-01") for n in range(1, 6)]
     return spark.createDataFrame(rows, LIMITS_SCHEMA)
 
 
 def positions_df(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, POSITIONS_SCHEMA)
+
+
+def write_exports(spark: SparkSession, folder: str, trades: list[tuple]) -> None:
+    """Write trades and the default limits as an export folder."""
+    trades_df(spark, trades).write.parquet(f"{folder}/raw_transactions.parquet")
+    limits_df(spark).write.parquet(f"{folder}/counterparty_limits.parquet")

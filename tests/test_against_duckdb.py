@@ -53,9 +53,7 @@ PAIRS = {
     "position_limit_check": (jobs.position_limit_check, reconcile.POSITION_LIMIT_CHECK),
     "position_snapshot_diff": (jobs.position_snapshot_diff, reconcile.POSITION_SNAPSHOT_DIFF),
     "sql_null_mandatory": (jobs.sql_null_mandatory, checks.SQL_NULL_MANDATORY),
-    "sql_date_sequence": (jobs.sql_date_sequence, checks.SQL_DATE_SEQUENCE),
     "sql_nonpositive_notional": (jobs.sql_nonpositive_notional, checks.SQL_NONPOSITIVE_NOTIONAL),
-    "sql_limit_breaches": (jobs.sql_limit_breaches, checks.SQL_LIMIT_BREACHES),
     "sql_missing_emir": (jobs.sql_missing_emir, checks.SQL_MISSING_EMIR),
     "sql_duplicate_ids": (jobs.sql_duplicate_ids, checks.SQL_DUPLICATE_IDS),
     "profile_shape": (jobs.profile_shape, checks.PROFILE_SHAPE),

@@ -89,3 +89,8 @@ def test_booking_lag_against_brute_force(spark, sf_mid):
             lo = sum(1 for v in vs if v < value) + 1
             hi = sum(1 for v in vs if v <= value)
             assert lo - 0.01 * len(vs) <= rank <= hi + 0.01 * len(vs)
+
+
+def test_an_empty_counterparty_counts_as_one(spark):
+    rows = spark.sql("SELECT DATE'2024-05-01' AS trade_date, id AS counterparty_id FROM VALUES (''), ('CP1'), (NULL) AS t(id)")
+    assert AN.approx_distinct_counterparties(rows).first()["distinct_counterparties"] == 2

@@ -95,3 +95,9 @@ def test_timestamp_parser(spark):
 def test_strip_matches_unicode_white_space(spark):
     pieces = [" ", "\t", " ", " ", "　", "a", "b c", "\n", "​"]
     _check(spark, _random_texts(4, pieces), strip, lambda v: None if v is None else _strip(v))
+
+
+def test_dates_have_a_four_digit_year_and_two_digit_month_and_day(spark):
+    texts = ["2024-01-31", "+12024-01-01", "-2024-01-01", "12024-01-01", "2024-1-01", "2024-02-30"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_date("t").cast("string")).collect()
+    assert [r[0] for r in rows] == ["2024-01-31", None, None, None, None, None]

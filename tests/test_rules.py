@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import decimal
 
-from tests.fixtures import limits_df, three_clean_trades, trade, trades_df
+from tests.fixtures import limits_df, trade, trades_df, write_exports
+from tradedq import jobs
 from tradedq.operators import rules as R
 from tradedq.operators.clean import clean_transactions
 from tradedq.operators.suite import SUITE, fused_summary, run_rules, violations_long
@@ -15,30 +16,11 @@ def summary(result):
     return row["status"], row["passed"], row["failed"]
 
 
-def test_completeness_passes_on_clean_trades(spark):
-    assert summary(R.rule_completeness(trades_df(spark, three_clean_trades()))) == ("PASS", 3, 0)
-
-
-def test_completeness_fails_on_null_counterparty(spark):
-    rows = three_clean_trades()
-    rows[0] = trade(counterparty_id=None)
-    result = R.rule_completeness(trades_df(spark, rows))
-    assert summary(result) == ("FAIL", 2, 1)
-    assert [r.trade_id for r in result.records.collect()] == ["TRD-0000000001"]
-
-
 def test_completeness_empty_string_passes(spark):
     rows = [trade(counterparty_id="")]
     assert summary(R.rule_completeness(trades_df(spark, rows)))[0] == "PASS"
 
 
-def test_instrument_rule(spark):
-    rows = three_clean_trades()
-    rows[0] = trade(instrument_type="FX_SPOT")
-    assert summary(R.rule_instrument_types(trades_df(spark, rows))) == ("FAIL", 2, 1)
-    assert summary(R.rule_instrument_types(trades_df(spark, three_clean_trades())))[0] == "PASS"
-
-
 def test_instrument_rule_trims_but_keeps_case_and_fails_null(spark):
     rows = [trade(instrument_type="\tFX_FORWARD "), trade(instrument_type="fx_forward"), trade(instrument_type=None),
             trade(instrument_type="nan")]
@@ -47,32 +29,19 @@ def test_instrument_rule_trims_but_keeps_case_and_fails_null(spark):
     assert sorted(r.instrument_type or "" for r in result.records.collect()) == ["", "fx_forward", "nan"]
 
 
-def test_date_logic_value_before_trade(spark):
-    rows = three_clean_trades()
-    rows[0] = trade(value_date="2025-01-10")
-    assert summary(R.rule_date_logic(trades_df(spark, rows)))[0] == "FAIL"
-    assert summary(R.rule_date_logic(trades_df(spark, three_clean_trades())))[0] == "PASS"
-
-
 def test_date_logic_boundaries(spark):
     rows = [
-        trade(trade_id="A", value_date="2025-01-15"),  # equal trade and value dates pass
-        trade(trade_id="B", maturity_date="2025-01-17"),  # forward maturing on value date fails
-        trade(trade_id="C", instrument_type="CASH_DEPOSIT", maturity_date="2025-01-01"),  # deposits are exempt from V5
+        trade(trade_id="A", value_date="2024-06-03"),  # equal trade and value dates pass
+        trade(trade_id="B", maturity_date="2024-06-04"),  # forward maturing on value date fails
+        trade(trade_id="C", instrument_type="CASH_DEPOSIT", maturity_date="2024-01-01"),  # deposits are exempt from V5
         trade(trade_id="D", value_date="not-a-date"),  # unparseable dates pass
-        trade(trade_id="E", value_date="2025-01-01", maturity_date="2024-12-01"),  # both conditions, one record
+        trade(trade_id="E", value_date="2024-05-01", maturity_date="2024-04-01"),  # both conditions, one record
     ]
     result = R.rule_date_logic(trades_df(spark, rows))
     assert sorted(r.trade_id for r in result.records.collect()) == ["B", "E"]
     assert summary(result) == ("FAIL", 3, 2)
 
 
-def test_positive_notional(spark):
-    rows = three_clean_trades()
-    rows[0] = trade(notional_amount="-1000000")
-    assert summary(R.rule_positive_notional(trades_df(spark, rows))) == ("FAIL", 2, 1)
-
-
 def test_positive_notional_zero_fails_text_passes(spark):
     rows = [trade(trade_id="A", notional_amount="0.00"), trade(trade_id="B", notional_amount="abc"),
             trade(trade_id="C", notional_amount=None), trade(trade_id="D", notional_amount="0.0000004"),
@@ -81,15 +50,6 @@ def test_positive_notional_zero_fails_text_passes(spark):
     assert sorted(r.trade_id for r in result.records.collect()) == ["A", "D"]
 
 
-def test_counterparty_limits_breach(spark):
-    rows = [trade(trade_id="A", notional_amount="300000000"), trade(trade_id="B", notional_amount="250000000")]
-    result = R.rule_counterparty_limits(trades_df(spark, rows), limits_df(spark))
-    records = result.records.collect()
-    assert summary(result) == ("FAIL", 0, 1)
-    assert records[0].counterparty_id == "CP00000001"
-    assert records[0].breach_amount_eur == decimal.Decimal("50000000")
-
-
 def test_counterparty_limits_edges(spark):
     rows = [
         trade(trade_id="A", counterparty_id="CP00000001", notional_amount="500000000"),  # equal to limit: pass
@@ -109,23 +69,12 @@ def test_counterparty_limits_edges(spark):
     assert summary(result) == ("FAIL", 2, 1)
 
 
-def test_emir_rule(spark):
-    rows = three_clean_trades()
-    rows[0] = trade(trade_repository_ref=None)
-    assert summary(R.rule_emir_reporting(trades_df(spark, rows))) == ("FAIL", 2, 1)
-
-
 def test_emir_blank_reference_is_not_missing(spark):
     rows = [trade(trade_id="A", trade_repository_ref="  "), trade(trade_id="B", trade_repository_ref=""),
             trade(trade_id="C", trade_repository_ref=None, status="PENDING")]
     assert summary(R.rule_emir_reporting(trades_df(spark, rows))) == ("PASS", 2, 0)
 
 
-def test_no_duplicates(spark):
-    rows = three_clean_trades() + [three_clean_trades()[0]]
-    assert summary(R.rule_no_duplicates(trades_df(spark, rows))) == ("FAIL", 2, 2)
-
-
 def test_no_duplicates_null_ids_are_equal(spark):
     rows = [trade(trade_id=None), trade(trade_id=None, booking_timestamp="2025-01-16T00:00:00"), trade(trade_id=" TRD-0000000001")]
     result = R.rule_no_duplicates(trades_df(spark, rows + [trade()]))
@@ -158,10 +107,11 @@ def test_extra_rules(spark):
 
 
 def test_suite_counts_equal_single_rules(spark):
-    rows = three_clean_trades() + [
+    rows = [
+        trade(trade_id="TRD-1"),
         trade(trade_id="TRD-4", counterparty_id=None, notional_amount="-5", trade_repository_ref=None),
-        trade(trade_id="TRD-5", value_date="2025-01-01", instrument_type="BOND"),
-        trade(trade_id="TRD-5", value_date="2025-01-01", booking_timestamp="2025-01-16T00:00:00"),
+        trade(trade_id="TRD-5", value_date="2024-05-01", instrument_type="BOND"),
+        trade(trade_id="TRD-5", value_date="2024-05-01", booking_timestamp="2025-01-16T00:00:00"),
     ]
     for trades in (trades_df(spark, rows), clean_transactions(trades_df(spark, rows))):
         limits = limits_df(spark)
@@ -176,3 +126,29 @@ def test_suite_counts_equal_single_rules(spark):
         for rule_id, (_, failed, _) in fused.items():
             if rule_id != "V10":
                 assert per_rule.get(rule_id, 0) == failed, rule_id
+
+
+def test_sql_date_sequence_names_each_broken_condition(spark, scratch):
+    rows = [
+        trade(trade_id="A"),
+        trade(trade_id="B", value_date="2024-05-31"),
+        trade(trade_id="C", maturity_date="2024-06-04"),
+        trade(trade_id="D", value_date="2024-05-31", maturity_date="2024-05-30"),
+        trade(trade_id="E", instrument_type="CASH_DEPOSIT", maturity_date="2024-06-04"),
+    ]
+    write_exports(spark, scratch, rows)
+    found = sorted((r.trade_id, r.failure_type) for r in jobs.sql_date_sequence(spark, scratch).collect())
+    late, early = "MATURITY_DATE_BEFORE_VALUE_DATE", "VALUE_DATE_BEFORE_TRADE_DATE"
+    assert found == [("B", early), ("C", late), ("D", late), ("D", early)]
+
+
+def test_sql_limit_breaches_sums_active_bookings_largest_first(spark, scratch):
+    rows = [
+        trade(trade_id="A", counterparty_id="CP00000002", notional_amount="200000001"),
+        trade(trade_id="B", counterparty_id="CP00000001", notional_amount="70000000"),
+        trade(trade_id="C", counterparty_id="CP00000001", notional_amount="40000000"),
+        trade(trade_id="D", counterparty_id="CP00000003", notional_amount="900000000", status="PENDING"),
+    ]
+    write_exports(spark, scratch, rows)
+    found = [(r.counterparty_id, int(r.breach_amount_eur)) for r in jobs.sql_limit_breaches(spark, scratch).collect()]
+    assert found == [("CP00000001", 10_000_000), ("CP00000002", 1)]

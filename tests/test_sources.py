@@ -12,6 +12,7 @@ from tradedq.operators.suite import fused_summary
 from tradedq.plans.staging import declare_tables, load_raw_tables
 from tradedq.schemas import TRADE_COLUMNS
 from tradedq.sources import read_limits, read_raw_table, read_raw_trades
+from tradedq.sources.sinks import read_csv, write_csv
 
 
 def test_csv_export_reads_as_text_with_padding_and_tokens(spark, scratch):
@@ -61,3 +62,12 @@ def test_exposure_sums_are_exact(spark):
     total = active_exposure(trades_df(spark, rows).repartition(4)).first().total_exposure_eur
     assert str(total) == "3.000000"
     assert limits_df(spark).count() == 3
+
+
+def test_csv_columns_are_matched_by_name_and_text_survives(spark, scratch):
+    text = 'a "quoted", name\nover two lines \\'
+    frame = spark.createDataFrame([(text, "CP1")], "counterparty_name string, counterparty_id string")
+    write_csv(frame, f"{scratch}/limits.csv")
+    row = read_raw_table(spark, f"{scratch}/limits.csv", "counterparty_limits").first()
+    assert (row.counterparty_id, row.counterparty_name, row.country) == ("CP1", text, None)
+    assert read_csv(spark, f"{scratch}/limits.csv", frame.schema).first().counterparty_name == text

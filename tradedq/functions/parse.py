@@ -28,6 +28,9 @@ ZERO_PATTERN = r"^[+-]?(0+(\.0*)?|\.0+)([eE][+-]?[0-9]+)?$"
 # A whole number with an optional sign.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
+# A day written with a four-digit year and two-digit month and day.
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
 # Text values read as a true flag, compared without case.
 TRUE_FLAGS = ["TRUE", "Y", "YES"]
 
@@ -41,7 +44,8 @@ def parse_date(c: str | Column, trim: bool = True) -> Column:
 
     ``trim=False`` is for text that is already trimmed (the cleaning stage trims once).
     """
-    return F.try_to_date(_text(c, trim), "yyyy-MM-dd")
+    t = _text(c, trim)
+    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def parse_timestamp(c: str | Column, trim: bool = True) -> Column:

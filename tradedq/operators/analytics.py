@@ -22,7 +22,8 @@ PERCENTILE_ACCURACY = 10000
 def approx_distinct_counterparties(trades: DataFrame) -> DataFrame:
     """Estimated distinct non-null counterparties per (year, month) of trade date."""
     dated = trades.where(F.col("trade_date").isNotNull())
-    est = F.hll_sketch_estimate(F.hll_sketch_agg(F.col("counterparty_id"), HLL_LG_K))
+    # The sketch skips empty strings, which are IDs like others here, so each gets a prefix.
+    est = F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "counterparty_id"), HLL_LG_K))
     return dated.groupBy(F.year("trade_date").cast("bigint").alias("year"), F.month("trade_date").cast("bigint").alias("month")).agg(
         F.coalesce(est, F.lit(0)).cast("bigint").alias("distinct_counterparties")
     )

@@ -1,82 +1,66 @@
 """Incremental load of the trade table: merge each batch of bookings so the latest wins.
 
-The stored table keeps, per trimmed trade ID, the current version as cleaned text,
-including trades whose current version has a non-permitted instrument; those are hidden
-from readers (the merge "deletes" them) but still remembered, so an older valid booking
-arriving later cannot bring them back.
-
-Every merge writes a complete new version ``v=<n>`` and then a commit marker; readers use
-the newest committed version. Merging batch ``n`` again recomputes ``v=<n>`` from ``v=<n-1>``
-and gives the same rows, so reruns change nothing and a stopped load resumes from the last
-commit without loss.
+A merge reduces its batch to one row per trimmed trade ID and appends those rows as a delta of
+their own; stored rows are never rewritten. Readers take the newest row per trade over all
+committed deltas. Trades whose current version has a non-permitted instrument are hidden from
+readers (the merge "deletes" them) but stay stored, so an older valid booking arriving later
+cannot bring them back.
+
+The sender names every batch. A named batch counts once its commit is written: sending it again
+changes nothing, and a load stopped before the commit writes that delta anew.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradedq.operators.clean import dedup_keep_latest, parse_dates, parse_timestamps, trimmed_text
-from tradedq.schemas import PERMITTED_INSTRUMENTS, TRADE_COLUMNS
+from tradedq.schemas import PERMITTED_INSTRUMENTS, RAW_TRADES_SCHEMA, TRADE_COLUMNS
 from tradedq.sources.sinks import write_json, write_table
 
+COMMIT = "batch string, trades bigint"
 
-def _versions_dir(location: str) -> str:
-    return f"{location.rstrip('/')}/versions"
 
+def _folder(location: str, kind: str, batch: str) -> str:
+    return f"{location.rstrip('/')}/{kind}/{hashlib.sha256(batch.encode()).hexdigest()[:32]}"
 
-def _commits_dir(location: str) -> str:
-    return f"{location.rstrip('/')}/commits"
 
-
-def last_committed(spark: SparkSession, location: str) -> int:
-    """Number of the newest committed version, 0 when nothing has been merged."""
+def committed(spark: SparkSession, location: str) -> list[str]:
+    """Names of the merged batches, one per delivery; empty when nothing has been merged."""
     try:
-        commits = spark.read.json(_commits_dir(location))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return 0
-        raise
-    row = commits.agg(F.max("version").alias("v")).first()
-    return int(row["v"] or 0)
-
-
-def stored_versions(spark: SparkSession, location: str, version: int | None = None) -> DataFrame | None:
-    """The stored latest versions (cleaned text) at ``version`` (default: newest committed)."""
-    v = last_committed(spark, location) if version is None else version
-    if v == 0:
-        return None
-    return spark.read.parquet(f"{_versions_dir(location)}/v={v}")
+        commits = spark.read.schema(COMMIT).json(f"{location.rstrip('/')}/commits/*")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return sorted(r["batch"] for r in commits.select("batch").distinct().collect())
 
 
-def merge_batch(batch: DataFrame, location: str, version: int) -> int:
-    """Merge raw bookings ``batch`` as version ``version`` (on top of ``version - 1``).
+def merge_batch(batch: DataFrame, location: str, name: str) -> int:
+    """Merge raw bookings as the batch ``name``; returns the number of trades in it.
 
-    Returns the number of trades stored in the new version.
+    Nothing happens (and 0 is returned) when a batch of that name is already committed.
     """
     spark = batch.sparkSession
+    if name in committed(spark, location):
+        return 0
     incoming = trimmed_text(batch.select([F.col(c).cast("string").alias(c) for c in TRADE_COLUMNS]))
-    previous = stored_versions(spark, location, version - 1) if version > 1 else None
-    combined = incoming if previous is None else previous.select(*TRADE_COLUMNS).unionByName(incoming)
-    rows = write_table(dedup_keep_latest(combined, trimmed=True), f"{_versions_dir(location)}/v={version}")
-    write_json(spark.createDataFrame([(version, rows)], "version bigint, trades bigint"), f"{_commits_dir(location)}/v={version}", single_file=True)
+    rows = write_table(dedup_keep_latest(incoming, trimmed=True), _folder(location, "deltas", name))
+    write_json(spark.createDataFrame([(name, rows)], COMMIT), _folder(location, "commits", name), single_file=True)
     return rows
 
 
-def upsert_batches(batches: Iterable[DataFrame], location: str) -> DataFrame:
-    """Merge ``batches`` in order, skipping those already committed; returns the current table.
-
-    Batch ``i`` (counting from 1) becomes version ``i``, so a rerun of the same sequence
-    resumes after the last commit.
-    """
+def upsert_batches(batches: Iterable[tuple[str, DataFrame]], location: str) -> DataFrame:
+    """Merge (name, bookings) batches in any order and return the current table."""
     spark = None
-    for i, batch in enumerate(batches, start=1):
+    for name, batch in batches:
         spark = batch.sparkSession
-        if i <= last_committed(spark, location):
-            continue
-        merge_batch(batch, location, i)
+        merge_batch(batch, location, name)
     if spark is None:
         raise ValueError("no batches to merge")
     return current_table(spark, location)
@@ -84,8 +68,10 @@ def upsert_batches(batches: Iterable[DataFrame], location: str) -> DataFrame:
 
 def current_table(spark: SparkSession, location: str) -> DataFrame:
     """The visible trade table: one cleaned row per trade, permitted instruments only."""
-    stored = stored_versions(spark, location)
-    if stored is None:
+    names = committed(spark, location)
+    if not names:
         raise ValueError(f"nothing has been merged into {location}")
+    deltas = spark.read.schema(RAW_TRADES_SCHEMA).parquet(*[_folder(location, "deltas", n) for n in names])
+    stored = dedup_keep_latest(deltas, trimmed=True)
     visible = stored.where(F.coalesce(F.col("instrument_type").isin(PERMITTED_INSTRUMENTS), F.lit(False)))
     return parse_timestamps(parse_dates(visible, trim=False), trim=False).select(*TRADE_COLUMNS)

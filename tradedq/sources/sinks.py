@@ -29,7 +29,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def write_csv(df: DataFrame, path: str) -> int:
     """Replace the headed CSV folder at ``path``: no index column, white space kept,
-    dates as ``yyyy-MM-dd``, nulls as empty fields and empty strings as ``\"\"``."""
+    inner quotes doubled, dates as ``yyyy-MM-dd``, nulls as empty fields and empty strings as ``\"\"``."""
     observed, obs = _observed(df)
     (
         observed.write.mode("overwrite")
@@ -37,6 +37,7 @@ def write_csv(df: DataFrame, path: str) -> int:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
+        .option("escape", '"')
         .option("emptyValue", '""')
         .csv(path)
     )
@@ -57,6 +58,8 @@ def read_csv(spark, path: str, schema) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
+        .option("escape", '"')
+        .option("multiLine", True)
         .option("mode", "FAILFAST")
         .csv(path)
     )

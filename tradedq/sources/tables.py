@@ -39,21 +39,23 @@ def read_raw_table(spark: SparkSession, path: str, name: str, fmt: str | None =
     """Read one raw export with its declared all-text schema.
 
     Parquet sources are read as stored and then projected, so extra or missing columns
-    are tolerated; CSV sources are read with the schema applied and no value trimming,
-    so padding and the text ``nan`` arrive unchanged.
+    are tolerated. CSV sources are matched by the names in their header, whatever the order of
+    columns; values are not trimmed, so padding and the text ``nan`` arrive unchanged.
     """
     schema = DECLARED_SCHEMAS[name]
     fmt = fmt or ("csv" if path.endswith(".csv") else "parquet")
     if fmt == "csv":
         df = (
-            spark.read.schema(schema)
-            .option("header", True)
+            spark.read.option("header", True)
+            .option("inferSchema", False)
+            .option("escape", '"')
+            .option("multiLine", True)
             .option("mode", "FAILFAST")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
-        return df
+        return conform(df, schema)
     return conform(spark.read.parquet(path), schema)
 
 
