@@ -60,7 +60,7 @@ class PrefixCounter:
         """Token counts of the first 0, 1, ... characters of ``word``."""
         counts, last = [0], [None]
         for end in range(1, len(word) + 1):
-            for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
+            for start in range(max(0, end - self.longest), end):  # one fits; it is mostly long
                 piece = word[start:end]
                 if piece in self.vocabulary and self._stay_apart(last[start], piece):
                     counts.append(counts[start] + 1)
