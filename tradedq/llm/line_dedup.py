@@ -2,19 +2,18 @@
 
 Every line gets a MinHash signature of its character shingles. Those that begin a word stand for
 all of them there, and the signature takes the smallest hashes behind several points of the hash
-range, so one hash per shingle is enough. Lines that agree on a whole band are candidates. In
-every group of candidates the lines are compared with two representatives by the exact Jaccard
-similarity of their shingles. Lines like neither go on to further rounds, with more representatives
-and groups that must agree on more bands, until none are left. Similar lines are joined by distributed union-find, and of each component the
-first line stays.
+range, so one hash per shingle is enough. Lines that agree on a whole band are candidates, and the
+exact Jaccard similarity of their shingles decides. First every line is compared with one
+representative of each of its groups, which joins nearly all copies. Where a group still holds
+lines of different components, its lines get longer bands, which part those that merely quote the
+same passage. There one line speaks for each component, and all that meet are compared, with ever
+more representatives at a time, until none are left. Similar lines are joined by distributed union-find, and of each component the first line stays.
 
 Lines are named by a 64-bit hash of their text. Everything runs as DataFrame functions.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,35 +24,32 @@ SHINGLE_CHARS, SIMILARITY = 5, 0.8
 #: Captures up to nine characters from the start of every word. They are longer than the shingles
 #: that are compared, so that lines with nothing but common words in common do not meet.
 LEADING = r"(?s)(?=(.{1,9}))\S++"
-#: Bands per line, and hashes per band: lines of similarity 0.8 meet with probability 0.99.
-BANDS, BAND_HASHES = 8, 3
-#: Rounds of comparisons before lines must agree on one more band to stay candidates, and the
-#: most bands asked for. Lines that merely quote the same passage part in this way.
-ROUNDS_PER_BAND, MOST_BANDS = 2, 4
+#: Bands per line and hashes per band, for all lines and for those that the first comparison leaves
+#: open. Lines of similarity 0.8 meet with probability 0.99 and 0.97.
+BANDS, LONGER_BANDS = (12, 5), (24, 9)
 
 
 def shingles(line: str) -> Column:
     """Hashes of all different runs of SHINGLE_CHARS characters, or of the whole line if shorter."""
-    runs = F.regexp_extract_all(F.col(line), F.lit(f"(?s)(?=(.{{{SHINGLE_CHARS}}}))"), F.lit(1))
-    return F.array_distinct(F.transform(F.when(F.size(runs) > 0, runs).otherwise(F.array(line)), lambda s: F.xxhash64(s)))
+    runs = f"(?s)(?=(.{{{SHINGLE_CHARS}}}|\\A.{{1,{SHINGLE_CHARS - 1}}}\\z))"
+    return F.array_distinct(F.transform(F.regexp_extract_all(F.col(line), F.lit(runs), F.lit(1)), lambda s: F.xxhash64(s)))
 
 
-def band_keys(lines: DataFrame, line: str) -> DataFrame:
+def band_keys(lines: DataFrame, line: str, bands: tuple[int, int] = BANDS) -> DataFrame:
     """``lines`` with bands: one key per band, from the smallest shingle hashes in its range.
 
-    Bands start at equal steps of the hash range. A band takes the first BAND_HASHES hashes from its
-    start on, continuing at the lowest hash behind the last, so short lines fill their bands too.
+    Bands start at equal steps of the hash range. A band takes the first hashes from its start on,
+    continuing at the lowest hash behind the last, so short lines fill their bands too.
     """
+    count, length = bands
+    starts = [-(1 << 63) + band * ((1 << 64) // count) for band in range(count)]
     leading = F.regexp_extract_all(F.col(line), F.lit(LEADING), F.lit(1))
     ordered = lines.withColumn("_hashes", F.sort_array(F.transform(leading, lambda s: F.xxhash64(s))))
-    ring = ordered.withColumn("_ring", F.concat("_hashes", F.slice("_hashes", 1, BAND_HASHES)))
-
-    def key(band: int) -> Column:
-        start = -(1 << 63) + band * ((1 << 64) // BANDS)
-        before = F.size(F.filter("_hashes", lambda h: h < start)) if band else F.lit(0)
-        return F.xxhash64(F.lit(band), F.slice("_ring", before + 1, BAND_HASHES))
-
-    return ring.withColumn("bands", F.array(*[key(band) for band in range(BANDS)])).drop("_hashes", "_ring")
+    # The starts are sorted in among the hashes; their places there tell where each band begins.
+    marked = F.sort_array(F.concat("_hashes", F.array(*map(F.lit, starts))))
+    ring = ordered.withColumns({"_ring": F.concat("_hashes", F.slice("_hashes", 1, length)), "_marked": marked})
+    keys = [F.xxhash64(F.lit(band), F.slice("_ring", (F.array_position("_marked", F.lit(start)) - band).cast("int"), length)) for band, start in enumerate(starts)]
+    return ring.withColumn("bands", F.array(*keys)).drop("_hashes", "_ring", "_marked")
 
 
 def with_similarity(pairs: DataFrame, left: str, right: str) -> DataFrame:
@@ -69,48 +65,61 @@ def _lines(docs: DataFrame, text: str) -> DataFrame:
     return lines.where(F.length(F.trim("line")) > 0).withColumn("name", F.xxhash64("line"))
 
 
-def _agreeing(bands: DataFrame, count: int) -> DataFrame:
-    """(name, band) for every choice of ``count`` bands of each line."""
-    choices = [F.xxhash64(*[F.col("bands")[i] for i in chosen]) for chosen in combinations(range(BANDS), count)]
-    return bands.select("name", F.explode(F.array(*choices)).alias("band"))
-
-
 def _not_alone(entries: DataFrame) -> DataFrame:
-    """Entries whose band has at least two different lines."""
+    """(band, name, low) of the lines whose band has others; low is the smallest name there."""
     groups = entries.groupBy("band").agg(F.min("name").alias("low"), F.max("name").alias("high"))
-    shared = small_side(stored(groups.where("low <> high").select("band"), "shared-bands"))
-    return stored(entries.join(shared, "band", "left_semi").select("band", "name").distinct(), "candidate-lines")
+    shared = small_side(stored(groups.where("low <> high").select("band", "low"), "shared-bands"))
+    return stored(entries.join(shared, "band").select("band", "name", "low").distinct(), "candidate-lines")
+
+
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the pairs (name, other) whose lines are similar, as links (a, b)."""
+    pairs = pairs.select(F.least("name", "other").alias("a"), F.greatest("name", "other").alias("b")).distinct()
+    sizes = texts.select("name", "size")
+    pairs = pairs.join(sizes.toDF("a", "left_size"), "a").join(sizes.toDF("b", "right_size"), "b")
+    # Sets of too different sizes cannot be similar, so their texts need not be fetched.
+    pairs = pairs.where(F.least("left_size", "right_size") >= SIMILARITY * F.greatest("left_size", "right_size")).select("a", "b")
+    left, right = texts.select(F.col("name").alias("a"), F.col("line").alias("left")), texts.select(F.col("name").alias("b"), F.col("line").alias("right"))
+    compared = with_similarity(pairs.join(left, "a").join(right, "b"), "left", "right").select("a", "b", "similarity")
+    # Stored before the filter, which would otherwise work out the similarity several times over.
+    return stored(compared, "compared-lines").where(F.col("similarity") >= SIMILARITY).select("a", "b")
+
+
+def _open_lines(candidates: DataFrame, links: DataFrame) -> DataFrame:
+    """(name, component) of the lines in groups that hold more than one component."""
+    joined = small_side(stored(connected_components(links, "a", "b").withColumnRenamed("node", "name"), "line-components"))
+    labelled = candidates.join(joined, "name", "left").select("band", "name", F.coalesce("component", "name").alias("component"))
+    labelled = stored(labelled, "labelled-lines")
+    mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return stored(labelled.join(small_side(stored(mixed.select("band"), "open-bands")), "band", "left_semi").select("name", "component").distinct(), "open-lines")
 
 
 def line_links(docs: DataFrame, text: str, bands: DataFrame) -> DataFrame:
     """Links (a, b) between similar lines; ``bands`` has name and bands of every line of ``docs``."""
-    open_lines = _not_alone(_agreeing(bands, 1))
-    wanted = small_side(stored(open_lines.select("name").distinct(), "candidate-names"))
+    candidates = _not_alone(bands.select("name", F.explode("bands").alias("band")))
+    wanted = small_side(stored(candidates.select("name").distinct(), "candidate-names"))
     found = _lines(docs.select(text), text).join(wanted, "name", "left_semi")
-    texts = stored(found.groupBy("name").agg(F.max("line").alias("line")), "candidate-texts")
-
-    links, round_ = None, 0
-    while not open_lines.isEmpty():
-        # Two representatives per group at first, then twice as many in each round.
-        part = F.pmod(F.xxhash64(F.lit(round_), "name"), F.lit(1 << round_))
-        chosen = open_lines.groupBy("band", part).agg(F.min("name").alias("low"), F.max("name").alias("high"))
-        chosen = chosen.select("band", F.explode(F.array_distinct(F.array("low", "high"))).alias("other"))
-        compared = stored(open_lines.join(chosen, "band"), "compared-lines")
-        pairs = compared.where("name <> other").select(F.least("name", "other").alias("a"), F.greatest("name", "other").alias("b")).distinct()
-        left, right = texts.select(F.col("name").alias("a"), F.col("line").alias("left")), texts.select(F.col("name").alias("b"), F.col("line").alias("right"))
-        near = stored(with_similarity(pairs.join(left, "a").join(right, "b"), "left", "right").select("a", "b", "similarity"), "similar-lines")
-        near = near.where(F.col("similarity") >= SIMILARITY).select("a", "b")
-        links = near if links is None else links.union(near)
-        settled = compared.join(near.select(F.col("a").alias("name"), F.col("b").alias("other")).union(near.select("b", "a")), ["name", "other"], "left_semi")
-        settled = settled.select("band", "name").union(compared.where("name = other").select("band", "name"))
-        rest = open_lines.join(settled, ["band", "name"], "left_anti")
+    texts = found.groupBy("name").agg(F.max("line").alias("line"))
+    texts = stored(texts.withColumn("size", F.size(shingles("line"))), "candidate-texts")
+    links = _similar(candidates.where("name <> low").select("name", F.col("low").alias("other")), texts)
+
+    left_open = texts.join(_open_lines(candidates, links), "name")
+    keyed = band_keys(left_open, "line", LONGER_BANDS).select("name", "component", F.explode("bands").alias("band"))
+    keyed = stored(keyed.groupBy("band", "component").agg(F.min("name").alias("name")), "longer-bands")
+    round_ = 0
+    while True:
+        groups = keyed.groupBy("band").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low <> high")
+        keyed = stored(keyed.join(small_side(stored(groups.select("band"), "open-bands")), "band", "left_semi"), "open-lines")
+        if keyed.isEmpty():
+            return links
+        # Two representatives per group at first, then four times as many in each round.
+        part = F.pmod(F.xxhash64(F.lit(round_), "name"), F.lit(1 << 2 * round_))
+        chosen = keyed.groupBy("band", part).agg(F.min("name").alias("low"), F.max("name").alias("high"))
+        chosen = stored(chosen.select("band", F.explode(F.array_distinct(F.array("low", "high"))).alias("other")), "representatives")
+        links = links.union(_similar(keyed.join(chosen, "band").where("name <> other").select("name", "other"), texts))
+        # A representative has met its whole group.
+        keyed = keyed.join(chosen.select("band", F.col("other").alias("name")), ["band", "name"], "left_anti")
         round_ += 1
-        if round_ % ROUNDS_PER_BAND == 0 and round_ // ROUNDS_PER_BAND < MOST_BANDS:
-            names = small_side(stored(rest.select("name").distinct(), "candidate-names"))
-            left_over = bands.join(names, "name", "left_semi").groupBy("name").agg(F.first("bands").alias("bands"))
-            rest = _agreeing(left_over, 1 + round_ // ROUNDS_PER_BAND)
-        open_lines = _not_alone(stored(rest, "candidate-lines"))
-    return links if links is not None else open_lines.select(F.col("name").alias("a"), F.col("name").alias("b"))
 
 
 def dedup_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
