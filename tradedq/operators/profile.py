@@ -41,7 +41,7 @@ def profile_duplicates(raw: DataFrame) -> DataFrame:
 
 def profile_blank_counterparty(raw: DataFrame) -> DataFrame:
     """Rows whose counterparty ID is null or exactly empty (blank spaces are not)."""
-    return raw.where(F.nullif(F.col("counterparty_id"), F.lit("")).isNull()).select("trade_id", "counterparty_id")
+    return raw.where(F.col("counterparty_id").isNull() | (F.col("counterparty_id") == "")).select("trade_id", "counterparty_id")
 
 
 def profile_invalid_instruments(raw: DataFrame) -> DataFrame:

@@ -2,4 +2,4 @@
 SELECT trade_id, trade_date, instrument_type, 'MISSING_EMIR_REFERENCE' AS failure_type
 FROM {transactions}
 WHERE status = 'ACTIVE'
-  AND nullif(trade_repository_ref, '') IS NULL
+  AND (trade_repository_ref IS NULL OR trade_repository_ref = '')
