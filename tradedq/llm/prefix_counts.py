@@ -4,7 +4,8 @@ Byte-pair tokens have the property that a prefix's last token leaves a shorter p
 tokens stay the same. So the tokens of a text's first ``j`` characters follow from a table: try
 each vocabulary piece that ends at ``j`` and take the one that the model would still keep apart
 from the last token before it. One pass fills the table for all prefixes. No piece continues
-over a space, so each word is solved once and remembered.
+over a space, so each word is solved once and remembered, and words that begin alike share the
+part of the table that covers their common beginning.
 
 The result is kept as one signed byte per character (how the count changes there). Its running
 sum answers what a truncated text costs and how much text fits a budget, without encoding again.
@@ -15,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -26,8 +28,10 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Words and token pairs remembered per Python worker before the memory is emptied.
+#: Words, word beginnings and token pairs remembered per Python worker before each memory is emptied.
 REMEMBERED = 400_000
+#: Longest word beginning that is remembered; later characters of longer words are solved each time.
+SHARED = 24
 
 
 class PrefixCounter:
@@ -44,6 +48,7 @@ class PrefixCounter:
         self.longest = max(map(len, self.vocabulary))
         self.apart: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}
+        self.beginnings: dict[str, str | None] = {}  # the last token of each; None for a character's bytes
 
     def _stay_apart(self, left: str | None, right: str) -> bool:
         """Whether the model keeps two neighbouring tokens as they are."""
@@ -58,21 +63,35 @@ class PrefixCounter:
 
     def prefixes(self, word: str) -> list[int]:
         """Token counts of the first 0, 1, ... characters of ``word``."""
-        counts, last = [0], [None]
+        vocabulary, apart, longest, known = self.vocabulary, self.apart, self.longest, self.beginnings
+        shared = min(len(word), SHARED)
+        while shared and word[:shared] not in known:
+            shared -= 1
+        last, counts = [None], [0]
         for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):  # one fits; it is mostly long
-                piece = word[start:end]
-                if piece in self.vocabulary and self._stay_apart(last[start], piece):
-                    counts.append(counts[start] + 1)
-                    last.append(piece)
-                    break
+            if end <= shared:
+                token = known[word[:end]]
+            else:
+                token = None
+                for start in range(max(0, end - longest), end):  # one fits; it is mostly long
+                    piece = word[start:end]
+                    if piece in vocabulary and (apart.get((last[start], piece)) or self._stay_apart(last[start], piece)):
+                        token = piece
+                        break
+                if end <= SHARED:
+                    known[word[:end]] = token
+            last.append(token)
+            if token:
+                counts.append(counts[end - len(token)] + 1)
             else:  # a character outside the vocabulary becomes its bytes
                 counts.append(counts[-1] + len(word[end - 1].encode("utf-8", "surrogatepass")))
-                last.append(None)
+        if len(known) > REMEMBERED:
+            known.clear()
         return counts
 
     def _changes(self, word: str) -> bytes:
-        return np.diff(self.prefixes(word)).astype(np.int8).tobytes()
+        counts = self.prefixes(word)
+        return bytes([after - before & 255 for before, after in pairwise(counts)])
 
     def changes(self, text: str | None) -> bytes:
         """One signed byte per character: the prefix that it ends has so many more tokens."""
