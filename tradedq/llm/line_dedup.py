@@ -7,7 +7,12 @@ exact Jaccard similarity of their shingles decides. First every line is compared
 representative of each of its groups, which joins nearly all copies. Where a group still holds
 lines of different components, its lines get longer bands, which part those that merely quote the
 same passage. There one line speaks for each component, and all that meet are compared, with ever
-more representatives at a time, until none are left. Similar lines are joined by distributed union-find, and of each component the first line stays.
+more representatives at a time, until none are left. Similar lines are joined by distributed
+union-find, and of each component the first line stays.
+
+Most lines that meet are not similar. An odd sketch of each line's shingles (one bit per hash value,
+flipped by every shingle that has it) tells how many shingles two lines do not share, so the texts
+of clearly different lines are never fetched.
 
 Lines are named by a 64-bit hash of their text. Everything runs as DataFrame functions.
 """
@@ -27,6 +32,9 @@ LEADING = r"(?s)(?=(.{1,9}))\S++"
 #: Bands per line and hashes per band, for all lines and for those that the first comparison leaves
 #: open. Lines of similarity 0.8 meet with probability 0.99 and 0.97.
 BANDS, LONGER_BANDS = (12, 5), (24, 9)
+#: 64-bit words per odd sketch, and how many standard deviations above the number of differing
+#: bits to be expected at SIMILARITY a pair may lie and still have its texts compared.
+SKETCH_WORDS, DEVIATIONS = 4, 4
 
 
 def shingles(line: str) -> Column:
@@ -72,15 +80,36 @@ def _not_alone(entries: DataFrame) -> DataFrame:
     return stored(entries.join(shared, "band").select("band", "name", "low").distinct(), "candidate-lines")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def odd_sketches(texts: DataFrame) -> DataFrame:
+    """(name, sketch) of each line: its number of shingles and the words w0, w1, ... of its odd sketch."""
+    hashes = texts.select("name", F.explode(shingles("line")).alias("hash"))
+    bit = F.expr("shiftleft(1L, cast(hash & 63 as int))")
+    word = F.shiftrightunsigned("hash", 6) % SKETCH_WORDS
+    words = [F.bit_xor(F.when(word == w, bit).otherwise(F.lit(0).cast("long"))).alias(f"w{w}") for w in range(SKETCH_WORDS)]
+    sketches = hashes.groupBy("name").agg(F.count("hash").alias("size"), *words)
+    return sketches.select("name", F.struct("size", *[f"w{w}" for w in range(SKETCH_WORDS)]).alias("sketch"))
+
+
+def may_be_similar(left: str, right: str) -> Column:
+    """False for two sketches whose lines are too different in size or shingles to be similar."""
+    sizes = F.col(f"{left}.size"), F.col(f"{right}.size")
+    bits = 64 * SKETCH_WORDS
+    unshared = (sizes[0] + sizes[1]) * ((1 - SIMILARITY) / (1 + SIMILARITY))
+    expected = (1 - F.exp(unshared * (-2 / bits))) * (bits / 2)
+    allowed = expected + DEVIATIONS * F.sqrt(expected * (1 - expected / bits))
+    differing = sum(F.bit_count(F.col(f"{left}.w{w}").bitwiseXOR(F.col(f"{right}.w{w}"))) for w in range(SKETCH_WORDS))
+    return (F.least(*sizes) >= SIMILARITY * F.greatest(*sizes)) & (differing <= allowed)
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """Those of the pairs (name, other) whose lines are similar, as links (a, b)."""
+    pairs = pairs.join(sketches, "name").join(sketches.toDF("other", "other_sketch"), "other").where(may_be_similar("sketch", "other_sketch"))
     pairs = pairs.select(F.least("name", "other").alias("a"), F.greatest("name", "other").alias("b")).distinct()
-    sizes = texts.select("name", "size")
-    pairs = pairs.join(sizes.toDF("a", "left_size"), "a").join(sizes.toDF("b", "right_size"), "b")
-    # Sets of too different sizes cannot be similar, so their texts need not be fetched.
-    pairs = pairs.where(F.least("left_size", "right_size") >= SIMILARITY * F.greatest("left_size", "right_size")).select("a", "b")
     left, right = texts.select(F.col("name").alias("a"), F.col("line").alias("left")), texts.select(F.col("name").alias("b"), F.col("line").alias("right"))
-    compared = with_similarity(pairs.join(left, "a").join(right, "b"), "left", "right").select("a", "b", "similarity")
+    # The joins may leave all pairs of a much copied line in one partition; comparing is spread evenly.
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texted = pairs.join(left, "a").join(right, "b").repartition(tasks, "a", "b")
+    compared = with_similarity(texted, "left", "right").select("a", "b", "similarity")
     # Stored before the filter, which would otherwise work out the similarity several times over.
     return stored(compared, "compared-lines").where(F.col("similarity") >= SIMILARITY).select("a", "b")
 
@@ -100,8 +129,9 @@ def line_links(docs: DataFrame, text: str, bands: DataFrame) -> DataFrame:
     wanted = small_side(stored(candidates.select("name").distinct(), "candidate-names"))
     found = _lines(docs.select(text), text).join(wanted, "name", "left_semi")
     texts = found.groupBy("name").agg(F.max("line").alias("line"))
-    texts = stored(texts.withColumn("size", F.size(shingles("line"))), "candidate-texts")
-    links = _similar(candidates.where("name <> low").select("name", F.col("low").alias("other")), texts)
+    texts = stored(texts, "candidate-texts")
+    sketches = small_side(stored(odd_sketches(texts), "line-sketches"))
+    links = _similar(candidates.where("name <> low").select("name", F.col("low").alias("other")), texts, sketches)
 
     left_open = texts.join(_open_lines(candidates, links), "name")
     keyed = band_keys(left_open, "line", LONGER_BANDS).select("name", "component", F.explode("bands").alias("band"))
@@ -112,11 +142,11 @@ def line_links(docs: DataFrame, text: str, bands: DataFrame) -> DataFrame:
         keyed = stored(keyed.join(small_side(stored(groups.select("band"), "open-bands")), "band", "left_semi"), "open-lines")
         if keyed.isEmpty():
             return links
-        # Two representatives per group at first, then four times as many in each round.
-        part = F.pmod(F.xxhash64(F.lit(round_), "name"), F.lit(1 << 2 * round_))
+        # Up to 32 representatives per group at first, then eight times as many in each round.
+        part = F.pmod(F.xxhash64(F.lit(round_), "name"), F.lit(16 << 3 * round_))
         chosen = keyed.groupBy("band", part).agg(F.min("name").alias("low"), F.max("name").alias("high"))
         chosen = stored(chosen.select("band", F.explode(F.array_distinct(F.array("low", "high"))).alias("other")), "representatives")
-        links = links.union(_similar(keyed.join(chosen, "band").where("name <> other").select("name", "other"), texts))
+        links = links.union(_similar(keyed.join(chosen, "band").where("name <> other").select("name", "other"), texts, sketches))
         # A representative has met its whole group.
         keyed = keyed.join(chosen.select("band", F.col("other").alias("name")), ["band", "name"], "left_anti")
         round_ += 1
