@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import normalise
 from tests.fixtures import trade, trades_df
 from tradedq.operators import clean as C
+from tradedq.plans.warehouse import clean_and_count
 from tradedq.schemas import TRADE_COLUMNS
 from tradedq.sources import read_raw_trades
 
@@ -73,3 +74,15 @@ def test_audit_accounts_for_every_row(spark, sf_small):
     assert normalise(kept.collect()) == normalise(clean.collect())
     repaired = audit.where(F.array_contains("repaired_columns", "instrument_type")).select("instrument_type").collect()
     assert all(r.instrument_type is not None and (r.instrument_type != r.instrument_type.strip() or r.instrument_type == "nan") for r in repaired)
+
+
+def test_audit_keeps_one_of_several_copies(spark):
+    """Made-up bookings: an exported row repeated three times, an older version, and two without an ID."""
+    rows = [trade()] * 3 + [trade(booking_timestamp="2024-06-01T00:00:00"), trade(trade_id=None), trade(trade_id=None, instrument_type="BOND")]
+    audit = C.cleaning_audit(trades_df(spark, rows))
+    fates = sorted((r.trade_id or "", r.fate) for r in audit.collect())
+    assert [f for i, f in fates if i] == ["KEPT", "SUPERSEDED", "SUPERSEDED", "SUPERSEDED"]
+    assert len(fates) == 6 and [f for i, f in fates if not i].count("SUPERSEDED") == 1
+    counted = clean_and_count(trades_df(spark, rows))
+    assert counted.fates == {f: [x for _, x in fates].count(f) for f in ("KEPT", "INVALID_INSTRUMENT", "SUPERSEDED")}
+    counted.release()

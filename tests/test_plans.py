@@ -5,6 +5,17 @@ from __future__ import annotations
 import pytest
 
 from tradedq import jobs
+from tradedq.operators.clean import clean_transactions, cleaning_audit
+from tradedq.operators.reconcile import recon_exposure
+from tradedq.operators.suite import suite_violations
+from tradedq.sources import read_limits, read_positions, read_raw_trades
+
+# These jobs return a stored table, so the plan that fills it is looked at.
+WRITTEN = {
+    "cleaning_audit": lambda spark, folder: cleaning_audit(read_raw_trades(spark, folder)),
+    "violations_long": lambda spark, folder: suite_violations(clean_transactions(read_raw_trades(spark, folder)), read_limits(spark, folder)),
+    "recon_exposure": lambda spark, folder: recon_exposure(clean_transactions(read_raw_trades(spark, folder)), read_positions(spark, folder), "2025-12-31"),
+}
 
 BATCH_JOBS = [
     "clean_transactions",
@@ -23,13 +34,17 @@ BATCH_JOBS = [
 ]
 
 
+def _job(name: str):
+    return WRITTEN.get(name) or getattr(jobs, name)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_no_python_in_batch_plans(spark, sf_small, name):
-    plan = _plan(getattr(jobs, name)(spark, sf_small))
+    plan = _plan(_job(name)(spark, sf_small))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan, f"{name} runs Python: {node}"
 
@@ -44,7 +59,7 @@ def test_cleaning_limits_each_trade_to_one_row_before_the_shuffle(spark, sf_smal
 
 def test_trade_grain_jobs_never_gather_into_one_partition(spark, sf_small):
     for name in ("clean_transactions", "cleaning_audit", "rule_date_logic", "dedup_keep_latest", "rule_no_duplicates", "violations_long"):
-        plan = _plan(getattr(jobs, name)(spark, sf_small))
+        plan = _plan(_job(name)(spark, sf_small))
         assert "SinglePartition" not in plan, name
 
 

@@ -98,3 +98,9 @@ def test_capped_evidence_against_brute_force(spark, sf_small):
     for n in (5, 2000):
         got = {r.rule_id: (r.failing_records, r.truncated) for r in RP.capped_evidence(violations, n).collect()}
         assert got == {k: (sorted(v)[:n], len(v) > n) for k, v in by_rule.items()}
+
+
+def test_very_large_exposure_is_a_breach(spark):
+    rows = [trade(trade_id=f"TRD-{n}", notional_amount="9e17") for n in range(2)]
+    summary = fused_summary(trades_df(spark, rows), limits_df(spark))
+    assert summary.where("rule_id = 'V10'").first().status == "FAIL"

@@ -76,6 +76,12 @@ def _materialised(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
 
+def _written(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """``df`` written as a table at ``path`` and read back with its columns in order."""
+    write_table(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def _on_clean_trades(spark: SparkSession, data_dir: str, build) -> DataFrame:
     """Run ``build(clean, limits)`` with the cleaned trades persisted; the result must be small."""
     with _persisted(_clean(spark, data_dir)) as clean:
@@ -136,8 +142,14 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw booking with the columns cleaning repaired and its fate (kept, superseded, invalid)."""
-    return C.cleaning_audit(read_raw_trades(spark, data_dir))
+    """Every raw booking with the columns cleaning repaired and its fate (kept, superseded, invalid).
+
+    Writes the audit and, for the run log, its number of rows per fate; returns the stored audit.
+    """
+    folder = work_dir(spark, "cleaning-audit")
+    audit = _written(C.cleaning_audit(read_raw_trades(spark, data_dir)), f"{folder}/audit")
+    write_table(audit.groupBy("fate").count(), f"{folder}/fates")
+    return audit
 
 
 # --- rules over cleaned trades (V2 and V15 over the raw export) -------------------------
@@ -204,31 +216,43 @@ def net_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary rows of the eight implemented rules over cleaned trades."""
-    return _on_clean_trades(spark, data_dir, lambda clean, limits: fused_summary(clean, limits, SUITE))
+    """Summary rows of the eight implemented rules over cleaned trades; writes their violations."""
+    limits = read_limits(spark, data_dir)
+    with _persisted(_clean(spark, data_dir)) as clean:
+        write_table(suite_violations(clean, limits, SUITE), work_dir(spark, "violations"), partition_by=["rule_id"])
+        return _materialised(fused_summary(clean, limits, SUITE))
 
 
 def violations_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every failing record of the eight suite rules as (rule, key, JSON evidence)."""
-    return suite_violations(_clean(spark, data_dir), read_limits(spark, data_dir), SUITE)
+    """Writes every failing record of the eight suite rules as (rule, key, JSON evidence); returns the stored table."""
+    found = suite_violations(_clean(spark, data_dir), read_limits(spark, data_dir), SUITE)
+    return _written(found, work_dir(spark, "violations"), partition_by=["rule_id"])
 
 
 # --- reconciliation and positions ---------------------------------------------------------
 
 
+def _reconciled(spec: R.RuleSpec, compared: DataFrame) -> DataFrame:
+    """Write the compared rows and the rule's summary row beside them; return the stored rows."""
+    folder = work_dir(compared.sparkSession, "reconciliation")
+    rows = _written(compared, f"{folder}/rows")
+    write_table(REC.status_summary(spec, rows), f"{folder}/summary")
+    return rows
+
+
 def recon_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """V7: per counterparty, ACTIVE exposure against the reported position."""
-    return REC.recon_exposure(_clean(spark, data_dir), read_positions(spark, data_dir), REPORT_DATE)
+    return _reconciled(R.V7, REC.recon_exposure(_clean(spark, data_dir), read_positions(spark, data_dir), REPORT_DATE))
 
 
 def recon_trade_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """V8: per counterparty, ACTIVE trade count against the reported count."""
-    return REC.recon_trade_count(_clean(spark, data_dir), read_positions(spark, data_dir), REPORT_DATE)
+    return _reconciled(R.V8, REC.recon_trade_count(_clean(spark, data_dir), read_positions(spark, data_dir), REPORT_DATE))
 
 
 def recon_total_notional(spark: SparkSession, data_dir: str) -> DataFrame:
     """V9: portfolio ACTIVE notional against the total of reported positions."""
-    return REC.recon_total_notional(_clean(spark, data_dir), read_positions(spark, data_dir), REPORT_DATE)
+    return _reconciled(R.V9, REC.recon_total_notional(_clean(spark, data_dir), read_positions(spark, data_dir), REPORT_DATE))
 
 
 def position_limit_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,7 +380,7 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rule_suite(spark, data_dir)
+    return _on_clean_trades(spark, data_dir, lambda clean, limits: fused_summary(clean, limits, SUITE))
 
 
 def report_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,12 +399,15 @@ def report_failures_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nested report row: metadata, rules with capped evidence, failures, recommendation."""
-    def build(clean: DataFrame, limits: DataFrame) -> DataFrame:
-        summary = _materialised(fused_summary(clean, limits, SUITE))
-        return RP.validation_report(summary, suite_violations(clean, limits, SUITE), RUN_TS)
+    """The nested report row: metadata, rules with capped evidence, failures, recommendation.
 
-    return _on_clean_trades(spark, data_dir, build)
+    Writes the report as JSON and all violations beside it.
+    """
+    limits = read_limits(spark, data_dir)
+    with _persisted(_clean(spark, data_dir)) as clean:
+        summary = fused_summary(clean, limits, SUITE)
+        written = V.write_report(summary, suite_violations(clean, limits, SUITE), RUN_TS, work_dir(spark, "report"))
+    return RP.validation_report(written.summary, spark.read.parquet(written.violations_path), RUN_TS)
 
 
 def report_drilldown(spark: SparkSession, data_dir: str, rule_id: str = "V13") -> DataFrame:

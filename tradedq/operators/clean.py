@@ -123,12 +123,18 @@ def cleaning_audit(raw: DataFrame, permitted: list[str] = PERMITTED_INSTRUMENTS)
     ``nan`` token changed. ``fate`` is KEPT for the booking cleaning keeps, INVALID_INSTRUMENT
     when that booking's instrument is not permitted, and SUPERSEDED otherwise. The ranking is
     the one ``clean_transactions`` uses, with the raw text as the last tie-break, so exactly one
-    row per trade is KEPT or INVALID_INSTRUMENT. Cleaned values are computed once, in a
-    projection before the ranking.
+    row per trade is KEPT or INVALID_INSTRUMENT.
+
+    Only the winning booking of each trade is ranked across the network. It is then found again by
+    its whole text among the different raw rows, so the rows of a hot trade ID never meet in one
+    task; a row exported several times is counted first, and one of its copies wins.
     """
     cleaned_name = {c: f"_clean_{c}" for c in TRADE_COLUMNS}
-    trimmed = raw.select(*TRADE_COLUMNS, *[strip(c).alias(cleaned_name[c]) for c in TRADE_COLUMNS])
-    with_clean = trimmed.select(*TRADE_COLUMNS, *[nan_to_null(cleaned_name[c]).alias(cleaned_name[c]) for c in TRADE_COLUMNS])
+
+    def with_clean(rows: DataFrame, *others: str) -> DataFrame:
+        trimmed = rows.select(*TRADE_COLUMNS, *others, *[strip(c).alias(cleaned_name[c]) for c in TRADE_COLUMNS])
+        return trimmed.select(*TRADE_COLUMNS, *others, *[nan_to_null(cleaned_name[c]).alias(cleaned_name[c]) for c in TRADE_COLUMNS])
+
     cleaned = {c: F.col(cleaned_name[c]) for c in TRADE_COLUMNS}
     repaired = F.array_compact(
         F.array(*[F.when(F.col(c).isNotNull() & ~F.col(c).eqNullSafe(cleaned[c]), F.lit(c)) for c in TRADE_COLUMNS])
@@ -139,20 +145,10 @@ def cleaning_audit(raw: DataFrame, permitted: list[str] = PERMITTED_INSTRUMENTS)
         *[cleaned[c].desc_nulls_last() for c in TRADE_COLUMNS],
         *[F.col(c).desc_nulls_last() for c in TRADE_COLUMNS],
     ]
-    ranked = rank_bookings(with_clean, cleaned["trade_id"], order)
-    fate = (
-        F.when(F.col("booking_rank") > 1, F.lit("SUPERSEDED"))
-        .when(F.coalesce(cleaned["instrument_type"].isin(permitted), F.lit(False)), F.lit("KEPT"))
-        .otherwise(F.lit("INVALID_INSTRUMENT"))
-    )
-    return ranked.select(*TRADE_COLUMNS, repaired.alias("repaired_columns"), fate.alias("fate"))
-
-
-def clean_from_audit(audit: DataFrame, permitted: list[str] = PERMITTED_INSTRUMENTS) -> DataFrame:
-    """The cleaned trades recovered from a cleaning audit: its KEPT rows, cleaned and typed.
-
-    Equal to ``clean_transactions`` of the same raw rows, so a job that audits its cleaning
-    does not need a second ranking pass.
-    """
-    kept = trimmed_text(audit.where(F.col("fate") == "KEPT"))
-    return parse_timestamps(parse_dates(kept, trim=False), trim=False)
+    booking = F.struct(*TRADE_COLUMNS).alias("booking")
+    won = F.when(F.coalesce(cleaned["instrument_type"].isin(permitted), F.lit(False)), "KEPT").otherwise("INVALID_INSTRUMENT")
+    winners = rank_bookings(with_clean(raw), cleaned["trade_id"], order).where("booking_rank = 1").select(booking, won.alias("won"))
+    copies = raw.groupBy(*TRADE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).select(booking, "copies")
+    marked = copies.join(winners, "booking", "left").select("booking.*", "won", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    fate = F.when(F.col("copy") == 1, F.coalesce("won", F.lit("SUPERSEDED"))).otherwise("SUPERSEDED")
+    return with_clean(marked, "won", "copy").select(*TRADE_COLUMNS, repaired.alias("repaired_columns"), fate.alias("fate"))

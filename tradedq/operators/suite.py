@@ -72,7 +72,7 @@ def fused_summary(trades: DataFrame, limits: DataFrame, specs: list[R.RuleSpec]
     per_cp = trades.groupBy("counterparty_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(R.is_active()).alias("act"),
-        F.coalesce(F.sum(F.when(R.is_active(), amount)), F.lit(0)).cast("decimal(24,6)").alias("total_exposure_eur"),
+        F.coalesce(F.sum(F.when(R.is_active(), amount)), F.lit(0)).alias("total_exposure_eur"),
     )
     known = limits.select("counterparty_id").where(F.col("counterparty_id").isNotNull()).distinct().withColumn("known", F.lit(True))
     exposure = per_cp.where((F.col("act") > 0) & F.col("counterparty_id").isNotNull()).select("counterparty_id", "total_exposure_eur")
