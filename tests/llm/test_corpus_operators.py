@@ -1,15 +1,17 @@
 """Operators that compare or arrange documents, against brute force and round trips."""
 
+import random
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.texts import SCHEMA, documents, sentence
 from tradedq.llm.components import connected_components
 from tradedq.llm.exact_dedup import exact_duplicates
-from tradedq.llm.line_dedup import dedup_lines
+from tradedq.llm.line_dedup import dedup_lines, may_be_similar, odd_sketches, with_similarity
 from tradedq.llm.mixing import fit_budget, mix_sources, target_sizes
 from tradedq.llm.packing import WINDOW, pack_sequences
 from tradedq.llm.simhash import fingerprint_links, near_duplicates
@@ -130,3 +132,20 @@ def test_token_files_round_trip(spark):
         assert (r.doc_id, r.start, np.frombuffer(r.ids, "<u4").tolist()) == (doc.doc_id, start, ids)
         start += len(ids)
     assert read_token_files(*write_token_files(docs.limit(0), path)).count() == 0
+
+
+def test_sketches_pass_all_similar_lines(spark):
+    """Random words with some exchanged: no pair that is similar enough may be ruled out by its sketches."""
+    draw = random.Random(5)
+    pairs = []
+    for n in range(300):
+        left = ["".join(draw.choices("abcdefgh", k=draw.randint(2, 9))) for _ in range(draw.randint(3, 150))]
+        changed = draw.choice([0.02, 0.05, 0.5])
+        pairs.append((2 * n, " ".join(left), 2 * n + 1, " ".join("new" if draw.random() < changed else w for w in left)))
+    df = spark.createDataFrame(pairs, "a long, left string, b long, right string")
+    lines = df.select(F.col("a").alias("name"), F.col("left").alias("line")).union(df.select("b", "right"))
+    sketches = odd_sketches(lines)
+    joined = with_similarity(df, "left", "right").join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b")
+    rows = joined.select("similarity", "x.size", may_be_similar("x", "y").alias("passes")).collect()
+    assert all(r.passes for r in rows if r.similarity >= 0.8)
+    assert not any(r.passes for r in rows if r.similarity < 0.3 and r.size < 300)  # longer lines fill their sketches
