@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import simhash_dedup
 from tests.llm.texts import SCHEMA, documents, sentence
 from tradedq.llm.components import connected_components
 from tradedq.llm.exact_dedup import exact_duplicates
@@ -66,6 +67,15 @@ def test_near_duplicate_documents(spark):
     assert near_duplicates(documents(spark).limit(0)).count() == 0
 
 
+def test_one_document_of_each_near_duplicate_group_stays(spark):
+    rows = [(None, sentence(1, 50)), (None, sentence(2, 50)), (3, sentence(3, 50)), (3, sentence(3, 50)), (4, sentence(4, 50)), (4, sentence(5, 50)), (None, sentence(4, 50))]
+    docs = spark.createDataFrame([(n, t, "a", "x", None) for n, t in rows], SCHEMA)
+    kept = simhash_dedup(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(set(rows) - {rows[6]}, key=str)
+    assert simhash_dedup(spark, docs.limit(0), "").count() == 0
+
+
 def test_line_dedup_keeps_the_first_of_similar_lines(spark):
     line, other = sentence(1, 60), sentence(2, 60)
     texts = [(1, f"{line}\n\n{other}"), (2, line.replace("a", "a", 1) + " end\nshort"), (3, f"{sentence(3, 20)}\n{other}\n{other}"), (4, None), (5, ""), (6, "short")]
