@@ -9,7 +9,7 @@ import pytest
 import sentencepiece
 
 from tests.llm.texts import SCHEMA, documents, sentence
-from tradedq.llm.licenses import scan_licenses
+from tradedq.llm.licenses import TEMPLATES, scan_licenses
 from tradedq.llm.prefix_counts import characters_within, count_prefixes, tokens_within
 from tradedq.llm.quality import judge_quality, repeated_words, text_counts
 from tradedq.llm.tokens import tokenizer_file
@@ -68,6 +68,15 @@ def test_license_notices_are_told_apart(spark):
     assert {(r.doc_id, r.license) for r in scan_licenses(docs).collect()} == {(1, "MIT"), (2, "Apache-2.0"), (7, "CC-BY-NC-4.0"), (8, "MIT")}
 
 
+def test_every_notice_of_a_block_is_found(spark):
+    full = {name: text for name, text in TEMPLATES}  # the last wording of each license
+    short = [text for _, text in TEMPLATES if len(text) < 100]
+    texts = {1: "\n".join([full["MIT"], full["BSD-3-Clause"], "Licensed under CC BY 4.0."]), 2: " ".join([sentence(8, 3000), *short])}
+    docs = spark.createDataFrame([(n, t, "", "", "") for n, t in texts.items()], SCHEMA)
+    found = {(r.doc_id, r.license) for r in scan_licenses(docs).collect()}
+    assert found == {(1, "MIT"), (1, "BSD-3-Clause"), (1, "CC-BY-4.0")} | {(2, name) for name in full if name != "BSD-3-Clause"}
+
+
 def test_url_rules_and_reputation(spark):
     urls = ["http://a.NET/x", "http://net", "https://m.example.net/en/1", "http://bad.test/1", "http://good.test/?q=/", "no scheme", None, "http://x.org/fr/2#a"]
     bad = [(f"http://bad.test/{n}", True) for n in range(60)] + [(f"http://good.test/{n}", False) for n in range(60)]

@@ -3,8 +3,9 @@
 A block of text that repeats a license compresses far better when the compressor already knows
 that license. Candidate blocks are the lines around words that notices use. Each is compressed
 alone and with every template as a raw zstandard dictionary; templates are ranked by how much of
-the block's compressed size they save. The best are then confirmed by the exact words in which
-block and template differ, because short notices of different licenses look much alike.
+the block's compressed size they save. Each is then confirmed by the exact words in which block and
+template differ, because short notices of different licenses look much alike, and because long
+texts and other notices in a block can save more than a short notice does.
 """
 
 from __future__ import annotations
@@ -40,8 +41,8 @@ CUES = ("licen", "redistribut", "permission is hereby", "free software")
 GAP_LINES = 3
 #: Words that tell one license from the next (as do version numbers), so they may never differ.
 TELLING = {"affero", "lesser", "library", "by", "nc", "nd", "sa", "noderivatives", "noncommercial", "sharealike"}
-#: Templates confirmed per block at most, best first; share of a template's words that may differ.
-RANKED, DIFFERENT = 4, 0.1
+#: Share of a template's words that may differ.
+DIFFERENT = 0.1
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 
 
@@ -108,13 +109,16 @@ class LicenseMatcher:
         data, text = block.encode("utf-8", "surrogatepass"), words(block)
         plain = len(self.alone.compress(data))
         saved = [1 - len(c.compress(data)) / plain for c in self.given]
-        order = sorted(range(len(saved)), key=lambda i: (-saved[i], i))
+        held = set(text)
         best: dict[str, tuple[float, list[str], list[str]]] = {}
-        for i in order[: max(RANKED, sum(s > 0.5 * saved[order[0]] for s in saved))]:
+        for i in sorted(range(len(saved)), key=lambda i: (-saved[i], i)):
             name, _, template = self.templates[i]
+            allowed = int(DIFFERENT * len(template))
+            if name in best or sum(w not in held for w in template) > allowed:
+                continue
             missing, added = self.differences(text, template)
             telling = any(w in TELLING or w[0].isdigit() for w in missing + added)
-            if name not in best and not telling and len(missing) + len(added) <= int(DIFFERENT * len(template)):
+            if not telling and len(missing) + len(added) <= allowed:
                 best[name] = saved[i], missing, added
         for name, found in best.items():
             yield name, *found
