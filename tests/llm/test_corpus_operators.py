@@ -12,7 +12,7 @@ from corpus_pipeline import simhash_dedup
 from tests.llm.texts import SCHEMA, documents, sentence
 from tradedq.llm.components import connected_components
 from tradedq.llm.exact_dedup import exact_duplicates
-from tradedq.llm.line_dedup import dedup_lines, may_be_similar, odd_sketches, with_similarity
+from tradedq.llm.line_dedup import band_keys, dedup_lines, may_be_similar, odd_sketches, with_similarity
 from tradedq.llm.mixing import fit_budget, mix_sources, target_sizes
 from tradedq.llm.packing import WINDOW, pack_sequences
 from tradedq.llm.simhash import fingerprint_links, near_duplicates
@@ -86,6 +86,27 @@ def test_line_dedup_keeps_the_first_of_similar_lines(spark):
     assert dedup_lines(documents(spark)).count() == 12 and dedup_lines(docs.limit(0)).count() == 0
 
 
+def similarity(a, b):
+    a, b = ({x[i : i + 5] for i in range(max(1, len(x) - 4))} for x in (a, b))
+    return len(a & b) / len(a | b)
+
+
+def test_similar_lines_share_a_band(spark):
+    """Short and long lines with a few characters changed anywhere, against their exact similarity."""
+    draw, pairs = random.Random(3), []
+    while len(pairs) < 1500:
+        left = sentence(draw.random(), draw.choice([2, 3, 5, 8, 12, 20, 60]))
+        at = [draw.randrange(len(left)) for _ in range(draw.randint(1, 6))]
+        right = "".join("z" if i in at else c for i, c in enumerate(left))
+        if 0.8 <= similarity(left, right) < 0.9:
+            pairs.append((left, right))
+    lines = spark.createDataFrame([(n, line) for n, pair in enumerate(pairs) for line in pair], "pair long, line string")
+    bands = defaultdict(list)
+    for r in band_keys(lines, "line").select("pair", "bands").collect():
+        bands[r.pair].append(set(r.bands))
+    assert sum(not a.isdisjoint(b) for a, b in bands.values()) >= 0.99 * len(pairs)
+
+
 def test_source_targets_and_budgets(spark):
     targets = target_sizes({"a": 100, "b": 1000, "c": 10, None: 300})
     assert targets["a"] == 300 and targets["c"] == 30 and sum(targets.values()) == pytest.approx(1410)

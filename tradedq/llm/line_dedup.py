@@ -1,7 +1,6 @@
 """Remove repeated lines from a corpus, slightly changed copies included.
 
-Every line gets a MinHash signature of its character shingles. Those that begin a word stand for
-all of them there, and the signature takes the smallest hashes behind several points of the hash
+Every line gets a MinHash signature of its character shingles. The signature takes the smallest hashes behind several points of the hash
 range, so one hash per shingle is enough. Lines that agree on a whole band are candidates, and the
 exact Jaccard similarity of their shingles decides. First every line is compared with one
 representative of each of its groups, which joins nearly all copies. Where a group still holds
@@ -19,6 +18,8 @@ Lines are named by a 64-bit hash of their text. Everything runs as DataFrame fun
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +27,10 @@ from tradedq.llm.components import connected_components
 from tradedq.llm.storage import small_side, stored
 
 SHINGLE_CHARS, SIMILARITY = 5, 0.8
-#: Captures up to nine characters from the start of every word. They are longer than the shingles
-#: that are compared, so that lines with nothing but common words in common do not meet.
-LEADING = r"(?s)(?=(.{1,9}))\S++"
 #: Bands per line and hashes per band, for all lines and for those that the first comparison leaves
-#: open. Lines of similarity 0.8 meet with probability 0.99 and 0.97.
-BANDS, LONGER_BANDS = (12, 5), (24, 9)
+#: open. Lines of similarity 0.8 meet with probability 0.99 or more (short ones too: where one hash in
+#: five differs, some four in a row always agree) and 0.97.
+BANDS, LONGER_BANDS = (16, 4), (24, 9)
 #: 64-bit words per odd sketch, and how many standard deviations above the number of differing
 #: bits to be expected at SIMILARITY a pair may lie and still have its texts compared.
 SKETCH_WORDS, DEVIATIONS = 4, 4
@@ -44,20 +43,21 @@ def shingles(line: str) -> Column:
 
 
 def band_keys(lines: DataFrame, line: str, bands: tuple[int, int] = BANDS) -> DataFrame:
-    """``lines`` with bands: one key per band, from the smallest shingle hashes in its range.
+    """``lines`` with bands: keys from the smallest shingle hashes in each part of the hash range.
 
     Bands start at equal steps of the hash range. A band takes the first hashes from its start on,
-    continuing at the lowest hash behind the last, so short lines fill their bands too.
+    continuing at the lowest hash behind the last, so short lines fill their bands too. Its key
+    does not depend on where it starts, so equal runs of hashes meet in any band.
     """
     count, length = bands
-    starts = [-(1 << 63) + band * ((1 << 64) // count) for band in range(count)]
-    leading = F.regexp_extract_all(F.col(line), F.lit(LEADING), F.lit(1))
-    ordered = lines.withColumn("_hashes", F.sort_array(F.transform(leading, lambda s: F.xxhash64(s))))
+    starts = F.array(*[F.lit(-(1 << 63) + band * ((1 << 64) // count)) for band in range(count)])
+    ordered = lines.withColumn("_hashes", F.sort_array(shingles(line)))
     # The starts are sorted in among the hashes; their places there tell where each band begins.
-    marked = F.sort_array(F.concat("_hashes", F.array(*map(F.lit, starts))))
-    ring = ordered.withColumns({"_ring": F.concat("_hashes", F.slice("_hashes", 1, length)), "_marked": marked})
-    keys = [F.xxhash64(F.lit(band), F.slice("_ring", (F.array_position("_marked", F.lit(start)) - band).cast("int"), length)) for band, start in enumerate(starts)]
-    return ring.withColumn("bands", F.array(*keys)).drop("_hashes", "_ring", "_marked")
+    ring = ordered.withColumns({"_ring": F.concat("_hashes", F.slice("_hashes", 1, length)), "_marked": F.sort_array(F.concat("_hashes", starts))})
+    begins = F.transform(starts, lambda start, band: (F.array_position("_marked", start) - band - 1).cast("int"))
+    keys = F.transform(begins, lambda at: reduce(Column.bitwiseXOR, [F.get("_ring", at + i) for i in range(length)]))
+    whole = F.array(F.xxhash64("_hashes"))
+    return ring.withColumn("bands", F.when(F.size("_hashes") < length, whole).otherwise(F.array_distinct(keys))).drop("_hashes", "_ring", "_marked")
 
 
 def with_similarity(pairs: DataFrame, left: str, right: str) -> DataFrame:
@@ -134,7 +134,7 @@ def line_links(docs: DataFrame, text: str, bands: DataFrame) -> DataFrame:
     links = _similar(candidates.where("name <> low").select("name", F.col("low").alias("other")), texts, sketches)
 
     left_open = texts.join(_open_lines(candidates, links), "name")
-    keyed = band_keys(left_open, "line", LONGER_BANDS).select("name", "component", F.explode("bands").alias("band"))
+    keyed = stored(band_keys(left_open, "line", LONGER_BANDS).drop("line"), "longer-keys").select("name", "component", F.explode("bands").alias("band"))
     keyed = stored(keyed.groupBy("band", "component").agg(F.min("name").alias("name")), "longer-bands")
     round_ = 0
     while True:
