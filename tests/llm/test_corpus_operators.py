@@ -12,10 +12,11 @@ from corpus_pipeline import simhash_dedup
 from tests.llm.texts import SCHEMA, documents, sentence
 from tradedq.llm.components import connected_components
 from tradedq.llm.exact_dedup import exact_duplicates
-from tradedq.llm.line_dedup import band_keys, dedup_lines, may_be_similar, odd_sketches, with_similarity
+from tradedq.llm.line_dedup import band_keys, dedup_lines, line_links, may_be_similar, odd_sketches, with_similarity
 from tradedq.llm.mixing import fit_budget, mix_sources, target_sizes
 from tradedq.llm.packing import WINDOW, pack_sequences
 from tradedq.llm.simhash import fingerprint_links, near_duplicates
+from tradedq.llm.storage import stored
 from tradedq.llm.token_files import FrequencyTable, checkpoints, decode_block, encode_block, read_token_files, write_token_files
 from tradedq.llm.tokens import tokenizer_file
 
@@ -107,6 +108,20 @@ def test_similar_lines_share_a_band(spark):
     assert sum(not a.isdisjoint(b) for a, b in bands.values()) >= 0.99 * len(pairs)
 
 
+def test_lines_close_to_the_threshold_are_joined_as_by_brute_force(spark):
+    """Many variants of one line, most of them not quite similar to each other."""
+    draw, base = random.Random(9), sentence(1, 60).split()
+    lines = {" ".join(sentence(draw.random(), 1) if draw.random() < 0.07 else w for w in base) for _ in range(250)}
+    docs = spark.createDataFrame([(line,) for line in sorted(lines)], "text string")
+    named = docs.select("text", F.xxhash64("text").alias("name"))
+    names = {r.name: r.text for r in named.collect()}
+    links = line_links(docs, "text", stored(band_keys(named, "text"), "bands").select("name", "bands"))
+    found = {r.node: r.component for r in connected_components(links, "a", "b").collect()}
+    expected = components(set(names), lambda a, b: similarity(names[a], names[b]) >= 0.8)
+    assert len(set(expected.values())) > 10
+    assert {n: found.get(n, n) for n in names} == expected
+
+
 def test_source_targets_and_budgets(spark):
     targets = target_sizes({"a": 100, "b": 1000, "c": 10, None: 300})
     assert targets["a"] == 300 and targets["c"] == 30 and sum(targets.values()) == pytest.approx(1410)

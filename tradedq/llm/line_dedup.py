@@ -1,13 +1,13 @@
 """Remove repeated lines from a corpus, slightly changed copies included.
 
-Every line gets a MinHash signature of its character shingles. The signature takes the smallest hashes behind several points of the hash
-range, so one hash per shingle is enough. Lines that agree on a whole band are candidates, and the
-exact Jaccard similarity of their shingles decides. First every line is compared with one
-representative of each of its groups, which joins nearly all copies. Where a group still holds
-lines of different components, its lines get longer bands, which part those that merely quote the
-same passage. There one line speaks for each component, and all that meet are compared, with ever
-more representatives at a time, until none are left. Similar lines are joined by distributed
-union-find, and of each component the first line stays.
+Every line gets a MinHash signature of its character shingles. The signature takes the smallest
+hashes behind several points of the hash range, so one hash per shingle is enough. Lines that agree
+on a whole band are candidates, and the exact Jaccard similarity of their shingles decides. First
+every line is compared with one representative of each of its groups, which joins nearly all
+copies. Lines that this leaves apart from others in a group are then joined exactly: two similar
+lines always share one of their rarest shingles, so all that share one are compared, with ever more
+representatives at a time, until none are left or all are joined. Similar lines are joined by
+distributed union-find, and of each component the first line stays.
 
 Most lines that meet are not similar. An odd sketch of each line's shingles (one bit per hash value,
 flipped by every shingle that has it) tells how many shingles two lines do not share, so the texts
@@ -27,10 +27,11 @@ from tradedq.llm.components import connected_components
 from tradedq.llm.storage import small_side, stored
 
 SHINGLE_CHARS, SIMILARITY = 5, 0.8
-#: Bands per line and hashes per band, for all lines and for those that the first comparison leaves
-#: open. Lines of similarity 0.8 meet with probability 0.99 or more (short ones too: where one hash in
-#: five differs, some four in a row always agree) and 0.97.
-BANDS, LONGER_BANDS = (16, 4), (24, 9)
+#: Bands per line and hashes per band. Lines of similarity 0.8 meet with probability 0.99 or more,
+#: short ones too: where one hash in five differs, some four in a row always agree.
+BANDS = 16, 4
+#: Counters that tell frequent shingles from rare ones; shingles share them by hash.
+FREQUENCY_SLOTS = 1 << 16
 #: 64-bit words per odd sketch, and how many standard deviations above the number of differing
 #: bits to be expected at SIMILARITY a pair may lie and still have its texts compared.
 SKETCH_WORDS, DEVIATIONS = 4, 4
@@ -115,14 +116,65 @@ def _similar(pairs: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFra
 
 
 def _open_lines(candidates: DataFrame, links: DataFrame) -> DataFrame:
-    """(name, component) of the lines in groups that hold more than one component."""
+    """(name, component) of the lines that share a group with a line of another component which
+    they have not been compared with. The smallest name of a group has met all others there."""
     joined = small_side(stored(connected_components(links, "a", "b").withColumnRenamed("node", "name"), "line-components"))
-    labelled = candidates.join(joined, "name", "left").select("band", "name", F.coalesce("component", "name").alias("component"))
+    labelled = candidates.where("name <> low").join(joined, "name", "left").select("band", "name", F.coalesce("component", "name").alias("component"))
     labelled = stored(labelled, "labelled-lines")
     mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     return stored(labelled.join(small_side(stored(mixed.select("band"), "open-bands")), "band", "left_semi").select("name", "component").distinct(), "open-lines")
 
 
+def rare_shingles(lines: DataFrame) -> DataFrame:
+    """(name, component, size, token, indexed): the rarest shingles of each line, as tokens.
+
+    All lines order their shingles alike, rare ones first. Then two similar lines always share a
+    token that is indexed for the one with fewer shingles. A passage that many lines quote is
+    frequent, so lines that have little else in common do not meet by it.
+    """
+    hashed = stored(lines.select("name", "component", shingles("line").alias("hashes")), "open-shingles")
+    slot = lambda h: h.bitwiseAND(F.lit(FREQUENCY_SLOTS - 1))
+    counted = hashed.select(F.explode("hashes").alias("hash")).groupBy(slot(F.col("hash")).alias("slot")).count()
+    # Eight steps per doubling; the order need not be exact, only the same for all lines.
+    steps = {r["slot"]: r["step"] for r in counted.select("slot", F.floor(F.log2("count") * 8).alias("step")).collect()}
+    rarity = F.split(F.lit(" ".join(str(steps.get(i, 0)) for i in range(FREQUENCY_SLOTS))), " ").cast("array<long>")
+    token = lambda h: F.shiftleft(F.get(rarity, slot(h).cast("int")), 48).bitwiseOR(F.shiftrightunsigned(h, 16))
+    ordered = stored(hashed.select("name", "component", F.size("hashes").alias("size"), F.sort_array(F.transform("hashes", token)).alias("tokens")), "ordered-shingles")
+    # Similar lines differ in at most this share of the larger and of the smaller one.
+    larger, smaller = [F.floor(F.col("size") * share + 1e-9).cast("int") for share in (1 - SIMILARITY, (1 - SIMILARITY) / (1 + SIMILARITY))]
+    rare = ordered.select("name", "component", "size", F.posexplode(F.slice("tokens", F.lit(1), larger + 1)).alias("at", "token"))
+    return rare.select("name", "component", "size", "token", (F.col("at") <= smaller).alias("indexed"))
+
+
+def _links_between(lines: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Links (a, b) that join all similar ones of ``lines`` (name, component) across components."""
+    keyed, links, round_ = stored(rare_shingles(texts.join(lines, "name")), "rare-shingles"), None, 0
+    while True:
+        groups = keyed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("indexed").alias("indexed"))
+        shared = small_side(stored(groups.where("low <> high and indexed").select("token"), "shared-tokens"))
+        keyed = stored(keyed.join(shared, "token", "left_semi"), "open-tokens")
+        if keyed.isEmpty():
+            return links
+        # Two indexed lines per token meet all others at first, then eight times as many in each round.
+        part = F.pmod(F.xxhash64(F.lit(round_), "name"), F.lit(1 << 3 * round_))
+        entry = F.struct("name", "component", "size")
+        chosen = keyed.where("indexed").groupBy("token", part).agg(F.min(entry).alias("low"), F.max(entry).alias("high"))
+        chosen = stored(chosen.select("token", F.explode(F.array_distinct(F.array("low", "high"))).alias("met")), "representatives")
+        fits = (F.col("component") != F.col("met.component")) & (F.col("met.size") <= F.col("size")) & (F.col("met.size") >= F.col("size") * SIMILARITY - 1e-9)
+        pairs = keyed.join(chosen, "token").where(fits).select("name", F.col("met.name").alias("other"))
+        found = _similar(pairs, texts, sketches)
+        links = found if links is None else links.union(found)
+        # What has met its whole group is no longer indexed there; linked components become one.
+        met = chosen.select("token", F.col("met.name").alias("name"), F.lit(True).alias("done"))
+        keyed = keyed.join(met, ["token", "name"], "left").withColumn("indexed", F.col("indexed") & F.col("done").isNull()).drop("done")
+        ends = found.join(lines.toDF("a", "left"), "a").join(lines.toDF("b", "right"), "b")
+        merged = small_side(stored(connected_components(ends, "left", "right").toDF("component", "root"), "merged-components"))
+        rooted = lambda table: table.join(merged, "component", "left").withColumn("component", F.coalesce("root", "component")).drop("root")
+        lines = stored(rooted(lines).select("name", "component"), "open-lines")
+        keyed = rooted(keyed)
+        round_ += 1
+
+
 def line_links(docs: DataFrame, text: str, bands: DataFrame) -> DataFrame:
     """Links (a, b) between similar lines; ``bands`` has name and bands of every line of ``docs``."""
     candidates = _not_alone(bands.select("name", F.explode("bands").alias("band")))
@@ -132,24 +184,8 @@ def line_links(docs: DataFrame, text: str, bands: DataFrame) -> DataFrame:
     texts = stored(texts, "candidate-texts")
     sketches = small_side(stored(odd_sketches(texts), "line-sketches"))
     links = _similar(candidates.where("name <> low").select("name", F.col("low").alias("other")), texts, sketches)
-
-    left_open = texts.join(_open_lines(candidates, links), "name")
-    keyed = stored(band_keys(left_open, "line", LONGER_BANDS).drop("line"), "longer-keys").select("name", "component", F.explode("bands").alias("band"))
-    keyed = stored(keyed.groupBy("band", "component").agg(F.min("name").alias("name")), "longer-bands")
-    round_ = 0
-    while True:
-        groups = keyed.groupBy("band").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low <> high")
-        keyed = stored(keyed.join(small_side(stored(groups.select("band"), "open-bands")), "band", "left_semi"), "open-lines")
-        if keyed.isEmpty():
-            return links
-        # Up to 32 representatives per group at first, then eight times as many in each round.
-        part = F.pmod(F.xxhash64(F.lit(round_), "name"), F.lit(16 << 3 * round_))
-        chosen = keyed.groupBy("band", part).agg(F.min("name").alias("low"), F.max("name").alias("high"))
-        chosen = stored(chosen.select("band", F.explode(F.array_distinct(F.array("low", "high"))).alias("other")), "representatives")
-        links = links.union(_similar(keyed.join(chosen, "band").where("name <> other").select("name", "other"), texts, sketches))
-        # A representative has met its whole group.
-        keyed = keyed.join(chosen.select("band", F.col("other").alias("name")), ["band", "name"], "left_anti")
-        round_ += 1
+    between = _links_between(_open_lines(candidates, links), texts, sketches)
+    return links if between is None else links.union(between)
 
 
 def dedup_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
