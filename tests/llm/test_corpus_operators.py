@@ -139,6 +139,13 @@ def test_source_targets_and_budgets(spark):
     assert mix_sources(documents(spark)).count() == 12 and mix_sources(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("short", [[], [20_000]])
+def test_budgets_are_filled_by_very_long_documents(short):
+    lengths = np.array(short + [100_000 + 1000 * n for n in range(10)])
+    taken = fit_budget(lengths, np.ones(len(lengths), np.int64), 110_000)
+    assert (taken * lengths).sum() == 109_000
+
+
 def test_packed_pieces_hold_every_token_once(spark):
     path = tokenizer_file("byte_bpe_50k.json")
     docs = documents(spark).dropDuplicates(["doc_id"])

@@ -70,12 +70,21 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     total = int((lengths * counts).sum())
     if budget >= total:
         return counts.copy()
+    words = lambda taken: int((lengths * taken).sum())
+    best = _fit(lengths, counts, budget, KNAPSACK_WORDS // 2)
+    # Held back words are lost where too few short documents are left to fill them.
+    return best if words(best) == budget else max(best, _fit(lengths, counts, budget, 0), key=words)
+
+
+def _fit(lengths: np.ndarray, counts: np.ndarray, budget: int, held: int) -> np.ndarray:
+    """``fit_budget`` with ``held`` words kept for the knapsack when larger lengths are taken."""
+    total = int((lengths * counts).sum())
     taken = (counts * (budget / total)).astype(np.int64)
     left = budget - int((lengths * taken).sum())
     for i in np.argsort(-lengths, kind="stable"):
         if left <= KNAPSACK_WORDS:
             break
-        more = min(int(counts[i] - taken[i]), (left - KNAPSACK_WORDS // 2) // int(lengths[i]))
+        more = min(int(counts[i] - taken[i]), (left - held) // int(lengths[i]))
         taken[i] += max(0, more)
         left -= max(0, more) * int(lengths[i])
     return taken + knapsack(lengths, counts - taken, min(left, KNAPSACK_WORDS))
