@@ -132,23 +132,24 @@ def rare_shingles(lines: DataFrame) -> DataFrame:
     token that is indexed for the one with fewer shingles. A passage that many lines quote is
     frequent, so lines that have little else in common do not meet by it.
     """
-    hashed = stored(lines.select("name", "component", shingles("line").alias("hashes")), "open-shingles")
+    hashed = lines.select("name", "component", shingles("line").alias("hashes"))
     slot = lambda h: h.bitwiseAND(F.lit(FREQUENCY_SLOTS - 1))
-    counted = hashed.select(F.explode("hashes").alias("hash")).groupBy(slot(F.col("hash")).alias("slot")).count()
+    counted = lines.select(F.explode(shingles("line")).alias("hash")).groupBy(slot(F.col("hash")).alias("slot")).count()
     # Eight steps per doubling; the order need not be exact, only the same for all lines.
     steps = {r["slot"]: r["step"] for r in counted.select("slot", F.floor(F.log2("count") * 8).alias("step")).collect()}
     rarity = F.split(F.lit(" ".join(str(steps.get(i, 0)) for i in range(FREQUENCY_SLOTS))), " ").cast("array<long>")
     token = lambda h: F.shiftleft(F.get(rarity, slot(h).cast("int")), 48).bitwiseOR(F.shiftrightunsigned(h, 16))
-    ordered = stored(hashed.select("name", "component", F.size("hashes").alias("size"), F.sort_array(F.transform("hashes", token)).alias("tokens")), "ordered-shingles")
+    ordered = hashed.select("name", "component", F.size("hashes").alias("size"), F.sort_array(F.transform("hashes", token)).alias("tokens"))
     # Similar lines differ in at most this share of the larger and of the smaller one.
     larger, smaller = [F.floor(F.col("size") * share + 1e-9).cast("int") for share in (1 - SIMILARITY, (1 - SIMILARITY) / (1 + SIMILARITY))]
-    rare = ordered.select("name", "component", "size", F.posexplode(F.slice("tokens", F.lit(1), larger + 1)).alias("at", "token"))
-    return rare.select("name", "component", "size", "token", (F.col("at") <= smaller).alias("indexed"))
+    # Only the rare ones are stored; all shingles would take several times the size of the texts.
+    rare = stored(ordered.select("name", "component", "size", F.slice("tokens", F.lit(1), larger + 1).alias("tokens")), "rare-shingles")
+    return rare.select("name", "component", "size", F.posexplode("tokens").alias("at", "token")).select("name", "component", "size", "token", (F.col("at") <= smaller).alias("indexed"))
 
 
 def _links_between(lines: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """Links (a, b) that join all similar ones of ``lines`` (name, component) across components."""
-    keyed, links, round_ = stored(rare_shingles(texts.join(lines, "name")), "rare-shingles"), None, 0
+    keyed, links, round_ = rare_shingles(texts.join(lines, "name")), None, 0
     while True:
         groups = keyed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("indexed").alias("indexed"))
         shared = small_side(stored(groups.where("low <> high and indexed").select("token"), "shared-tokens"))
