@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tradedq.llm.exact_dedup import content, exact_duplicates
+from tradedq.llm.language import identify_language
+from tradedq.llm.lexical_search import rank_documents
 from tradedq.llm.licenses import scan_licenses
 from tradedq.llm.line_dedup import dedup_lines
 from tradedq.llm.mixing import mix_sources
@@ -97,3 +99,16 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Size in bytes and tokens of every document, and whether it exceeds the limit."""
     counted = count_prefixes(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def predicted_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document; a quarter of them is held out from training."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    found = identify_language(docs, docs.where(~F.col("held_out")))
+    return found.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
