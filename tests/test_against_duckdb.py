@@ -14,7 +14,7 @@ import pytest
 from tests.compare import diff, duckdb_rows
 from tests.conftest import data_root
 from tradedq import jobs
-from tradedq.operators.duckdb import checks, cleaning, monitoring, reconcile, reports, rules, warehouse
+from tradedq.operators.duckdb import checks, cleaning, history, monitoring, reconcile, reports, rules, warehouse
 
 PAIRS = {
     "read_raw_trades": (jobs.raw_trades, cleaning.READ_RAW_TRADES),
@@ -65,6 +65,11 @@ PAIRS = {
     "emir_gap_table": (jobs.emir_gap_table, monitoring.EMIR_GAP_TABLE),
     "failures_by_source_system": (jobs.failures_by_source_system, monitoring.FAILURES_BY_SOURCE_SYSTEM),
     "quarantine_rejects": (jobs.quarantine_rejects, monitoring.QUARANTINE_REJECTS),
+    "trade_version_history": (jobs.trade_version_history, history.TRADE_VERSION_HISTORY),
+    "failure_resolution_history": (jobs.failure_resolution_history, history.FAILURE_RESOLUTION_HISTORY),
+    "limit_breach_episodes": (jobs.limit_breach_episodes, history.LIMIT_BREACH_EPISODES),
+    "limit_headroom_history": (jobs.limit_headroom_history, history.LIMIT_HEADROOM_HISTORY),
+    "stream_quarantine": (jobs.stream_quarantine, history.STREAM_QUARANTINE),
     "stream_emir_gaps_daily": (jobs.stream_emir_gaps_daily, monitoring.STREAM_EMIR_GAPS_DAILY),
     "dim_counterparty": (jobs.dim_counterparty, warehouse.DIM_COUNTERPARTY),
     "dim_instrument": (jobs.dim_instrument, warehouse.DIM_INSTRUMENT),

@@ -7,9 +7,9 @@ import os
 from pyspark.sql import functions as F
 
 from tests.compare import diff
-from tests.fixtures import trade, trades_df
+from tests.fixtures import limits_df, positions_df, trade, trades_df
 from tradedq.operators.suite import fused_summary
-from tradedq.plans.staging import declare_tables, load_raw_tables
+from tradedq.plans.staging import declare_tables, load_csv_exports, load_raw_tables
 from tradedq.schemas import TRADE_COLUMNS
 from tradedq.sources import read_limits, read_raw_table, read_raw_trades
 from tradedq.sources.sinks import read_csv, write_csv
@@ -70,3 +70,26 @@ def test_csv_columns_are_matched_by_name_and_text_survives(spark, scratch):
     row = read_raw_table(spark, f"{scratch}/limits.csv", "counterparty_limits").first()
     assert (row.counterparty_id, row.counterparty_name, row.country) == ("CP1", text, None)
     assert read_csv(spark, f"{scratch}/limits.csv", frame.schema).first().counterparty_name == text
+
+
+def test_csv_files_are_read_by_their_own_headers(spark, scratch):
+    # Made-up values with everything that CSV must quote, spread over files with different headers.
+    odd = ['a "quoted", name', "two\nlines", "\\", " padded ", "nan", "", None, "é\tü", '"', "carriage\r\nreturn"]
+    rows = [trade(trade_id=f"T{n}", status=value, buy_sell=odd[-n - 1], source_system=None if n % 3 == 0 else "S") for n, value in enumerate(odd)]
+    trades = trades_df(spark, rows).union(trades_df(spark, rows[:2]))
+    folder = f"{scratch}/a [b] %20 é"
+
+    def write(part, name):
+        options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        part.write.options(**options).csv(f"{folder}/raw_transactions.csv/{name}")
+
+    write(trades.where("source_system is null").drop("source_system"), "missing")
+    write(trades.where("source_system is not null and trade_id < 'T5'").select(*reversed(TRADE_COLUMNS)), "swapped")
+    write(trades.where("source_system is not null and trade_id >= 'T5'").select(F.lit("x, y").alias("an, extra"), *TRADE_COLUMNS), "extra")
+    write(limits_df(spark), "../counterparty_limits.csv")
+    write(positions_df(spark, []).withColumn("report_date", F.lit("x")), "../position_summary.csv")
+    counts = {r.table_name: r.row_count for r in load_csv_exports(spark, folder.replace("[", "\\[").replace("]", "\\]"), f"{scratch}/stored").collect()}
+    assert counts == {"transactions": 12, "counterparty_limits": 5, "position_summary": 0}
+    loaded = spark.read.parquet(f"{scratch}/stored/transactions")
+    want = trades.select([F.nullif(F.col(c), F.lit("")).alias(c) for c in TRADE_COLUMNS])
+    assert loaded.columns == TRADE_COLUMNS and diff(loaded.collect(), want.collect()) is None

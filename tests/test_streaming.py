@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ from tradedq.operators.clean import dedup_keep_latest, parse_dates, parse_timest
 from tradedq.operators.suite import fused_summary
 from tradedq.schemas import TRADE_COLUMNS
 from tradedq.sources import read_limits, read_raw_trades
-from tradedq.streaming import dedup, emir, exposure, validation
-from tradedq.streaming.source import booking_stream, run_available
+from tradedq.streaming import dedup, emir, exposure, quarantine, validation
+from tradedq.streaming.source import booking_stream, changelog_writer, run_available
 
 
 def _land(raw, folder: str, parts: int) -> None:
@@ -98,3 +100,31 @@ def test_packed_order_matches_tuple_order(spark):
     got = [(r.x, r.y) for r in df.orderBy("k").collect()]
     want = sorted(rows, key=lambda t: tuple((0, "") if v is None else (1, v) for v in t))
     assert got == want
+
+
+def test_quarantine_survives_a_stop_between_its_tables(spark, sf_small, scratch, monkeypatch):
+    raw, limits = read_raw_trades(spark, sf_small), read_limits(spark, sf_small)
+    landing = os.path.join(scratch, "landing")
+    _land(raw, landing, 3)
+    stream = spark.readStream.schema(raw.schema).option("recursiveFileLookup", True).option("maxFilesPerTrigger", 1).parquet(landing)
+    out, ck = os.path.join(scratch, "split"), os.path.join(scratch, "ck")
+
+    def stopping(path):
+        write = changelog_writer(path)
+
+        def stop(batch, batch_id):
+            if batch_id == 1 and path.endswith("quarantined"):
+                raise RuntimeError("stopped between the tables")
+            write(batch, batch_id)
+
+        return stop
+
+    with monkeypatch.context() as patched:
+        patched.setattr(quarantine, "changelog_writer", stopping)
+        with pytest.raises(StreamingQueryException):
+            run_available(quarantine.start(stream, limits, out, ck))
+    run_available(quarantine.start(stream, limits, out, ck))
+    got = quarantine.read_bookings(spark, out)
+    assert diff(got.select(*TRADE_COLUMNS).collect(), raw.collect()) is None
+    assert diff(got.select(*TRADE_COLUMNS, "reasons").collect(), quarantine.booking_reasons(raw, limits).collect()) is None
+    assert got.where("(outcome = 'ACCEPTED') <> (size(reasons) = 0)").count() == 0

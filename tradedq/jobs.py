@@ -18,10 +18,12 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradedq.operators import analytics as AN
 from tradedq.operators import clean as C
 from tradedq.operators import dictionary as D
+from tradedq.operators import history as H
 from tradedq.operators import monitoring as M
 from tradedq.operators import profile as P
 from tradedq.operators import reconcile as REC
@@ -33,13 +35,14 @@ from tradedq.operators.suite import SUITE, fused_summary, run_rules, suite_viola
 from tradedq.plans import validation as V
 from tradedq.plans import warehouse as WH
 from tradedq.plans.staging import load_raw_tables as stage_raw_tables
-from tradedq.schemas import DATE_COLUMNS, TRADE_COLUMNS
+from tradedq.schemas import DATE_COLUMNS, MONEY_SQL, TRADE_COLUMNS
 from tradedq.session import work_dir
 from tradedq.sources import read_limits, read_positions, read_raw_trades, stored_schemas, table_path
 from tradedq.sources.sinks import write_table
 from tradedq.streaming import dedup as stream_dedup
 from tradedq.streaming import emir as stream_emir
 from tradedq.streaming import exposure as stream_exposure
+from tradedq.streaming import quarantine as stream_split
 from tradedq.streaming import validation as stream_validation
 from tradedq.streaming.source import booking_stream
 
@@ -210,9 +213,15 @@ def rule_clearing_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rule_clearing_threshold(_clean(spark, data_dir)).records
 
 
+def _as_amounts(df: DataFrame, *sums: str) -> DataFrame:
+    """``df`` with sums in the type of single amounts."""
+    return df.withColumns({c: F.col(c).cast(MONEY_SQL) for c in sums})
+
+
 def net_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed V10: counterparties whose net (BUY minus SELL) exposure exceeds a limit row."""
-    return R.rule_counterparty_limits(_clean(spark, data_dir), read_limits(spark, data_dir), signed=True).records
+    found = R.rule_counterparty_limits(_clean(spark, data_dir), read_limits(spark, data_dir), signed=True).records
+    return _as_amounts(found, "net_exposure_eur", "breach_amount_eur")
 
 
 def rule_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,7 +352,7 @@ def failing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def limit_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """ACTIVE exposure against each credit limit row, with the utilisation ratio."""
-    return M.limit_utilisation(_clean(spark, data_dir), read_limits(spark, data_dir))
+    return _as_amounts(M.limit_utilisation(_clean(spark, data_dir), read_limits(spark, data_dir)), "total_exposure_eur")
 
 
 def emir_gap_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,6 +385,29 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return AN.audit_sample(_clean(spark, data_dir))
 
 
+# --- history of the trade book --------------------------------------------------------------
+
+
+def trade_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every booked version of each trade, its time of validity and the columns it changed."""
+    return H.trade_version_history(read_raw_trades(spark, data_dir))
+
+
+def failure_resolution_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each trade began to fail a row rule and when a re-booking resolved it."""
+    return H.failure_resolution_history(read_raw_trades(spark, data_dir), read_limits(spark, data_dir))
+
+
+def limit_breach_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each counterparty went over a credit limit, when it came back, and its peak exposure."""
+    return H.limit_breach_episodes(read_raw_trades(spark, data_dir), read_limits(spark, data_dir))
+
+
+def limit_headroom_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headroom and utilisation per counterparty and position snapshot, by the limit then in force."""
+    return H.limit_headroom_history(read_positions(spark, data_dir), read_limits(spark, data_dir))
+
+
 # --- reports -----------------------------------------------------------------------------
 
 
@@ -562,6 +594,12 @@ def stream_validate_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_validation.run(_bookings(spark, data_dir), read_limits(spark, data_dir), location, checkpoint)
 
 
+def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every booking of the stream with the row rules it fails; accepted and quarantined ones lie apart."""
+    location, checkpoint = _stream_dirs(spark, "stream-quarantine")
+    return stream_split.run(_bookings(spark, data_dir), read_limits(spark, data_dir), location, checkpoint)
+
+
 def stream_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of every trade, maintained from the booking stream."""
     location, checkpoint = _stream_dirs(spark, "stream-dedup")
@@ -571,7 +609,8 @@ def stream_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_exposure_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current limit breaches from the booking stream, with first-breach alerts written."""
     location, checkpoint = _stream_dirs(spark, "stream-exposure")
-    return stream_exposure.run(_bookings(spark, data_dir), read_limits(spark, data_dir), location, checkpoint)
+    breaches = stream_exposure.run(_bookings(spark, data_dir), read_limits(spark, data_dir), location, checkpoint)
+    return _as_amounts(breaches, "total_exposure_eur", "breach_amount_eur")
 
 
 def stream_emir_gaps_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,14 +94,14 @@ def filter_permitted(df: DataFrame, column: str = "instrument_type", permitted:
     return df.where(F.coalesce(strip(column).isin(permitted), F.lit(False)))
 
 
-def trimmed_text(df: DataFrame, columns: list[str] = TRADE_COLUMNS) -> DataFrame:
-    """Step one of cleaning: trim every column and null the ``nan`` token.
+def trimmed_text(df: DataFrame, columns: list[str] = TRADE_COLUMNS, others: tuple[Column, ...] = ()) -> DataFrame:
+    """Step one of cleaning: trim every column and null the ``nan`` token; ``others`` are added as they are.
 
     Trimming is its own projection so that each value is trimmed once; the token test then
     reads the trimmed column instead of repeating the trim.
     """
-    trimmed = df.select([strip(c).alias(c) for c in columns])
-    return trimmed.select([nan_to_null(c).alias(c) for c in columns])
+    trimmed = df.select(*[strip(c).alias(c) for c in columns], *others)
+    return trimmed.select(*[nan_to_null(c).alias(c) for c in columns], *trimmed.columns[len(columns) :])
 
 
 def clean_transactions(raw: DataFrame, permitted: list[str] = PERMITTED_INSTRUMENTS) -> DataFrame:

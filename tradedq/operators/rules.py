@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradedq.functions import as_date, as_money, parse_flag, parse_money, strip
-from tradedq.schemas import FORWARD_INSTRUMENTS, MANDATORY_FIELDS, PERMITTED_INSTRUMENTS
+from tradedq.schemas import FORWARD_INSTRUMENTS, MANDATORY_FIELDS, PERMITTED_INSTRUMENTS, SUM_SQL
 
 
 @dataclass(frozen=True)
@@ -206,7 +206,7 @@ def rule_positive_notional(trades: DataFrame) -> RuleResult:
 def active_exposure(trades: DataFrame, signed: bool = False) -> DataFrame:
     """Summed ACTIVE notional per non-null counterparty (0 when all amounts are null).
 
-    Gross by default: direction and currency are ignored and negative amounts reduce the
+    Sums are wider than single amounts, so they stay exact. Gross by default: direction and currency are ignored and negative amounts reduce the
     sum. With ``signed`` a SELL counts negative. The aggregate runs map-side first, so a
     counterparty holding a large share of all trades does not overload one task.
     """
@@ -216,7 +216,7 @@ def active_exposure(trades: DataFrame, signed: bool = False) -> DataFrame:
     return (
         trades.where(is_active() & F.col("counterparty_id").isNotNull())
         .groupBy("counterparty_id")
-        .agg(F.coalesce(F.sum(amount), F.lit(0).cast("decimal(24,6)")).cast("decimal(24,6)").alias("total_exposure_eur"))
+        .agg(F.coalesce(F.sum(amount), F.lit(0)).cast(SUM_SQL).alias("total_exposure_eur"))
     )
 
 
@@ -237,7 +237,7 @@ def limit_breaches(exposure: DataFrame, limits: DataFrame, value_col: str = "tot
         "counterparty_name",
         F.col(value_col),
         "credit_limit_eur",
-        (F.col(value_col) - F.col("credit_limit_eur")).cast("decimal(24,6)").alias("breach_amount_eur"),
+        (F.col(value_col) - F.col("credit_limit_eur")).cast(SUM_SQL).alias("breach_amount_eur"),
     )
 
 

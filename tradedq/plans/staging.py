@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradedq.schemas import DECLARED_SCHEMAS
+from tradedq.sources import read_raw_table, table_path
 from tradedq.sources.sinks import write_table
 
 # Stored name of each declared input table.
@@ -28,6 +29,15 @@ def declare_tables(spark: SparkSession, location: str) -> list[str]:
     return created
 
 
+def load_csv_exports(spark: SparkSession, folder: str, location: str) -> DataFrame:
+    """Replace the three stored tables with the headed CSV exports ``folder/<table>.csv``.
+
+    Columns are matched by the header of each file. Returns one row per table with the rows written.
+    """
+    tables = {STORED_NAMES[name]: read_raw_table(spark, table_path(folder, name, "csv"), name, "csv") for name in DECLARED_SCHEMAS}
+    return load_raw_tables(tables, location)
+
+
 def load_raw_tables(tables: dict[str, DataFrame], location: str) -> DataFrame:
     """Replace each stored table ``location/<name>`` with its input, values unchanged.
 

@@ -80,6 +80,8 @@ BUY_SELL = ["BUY", "SELL"]
 # Money is exact decimal so that sums do not depend on partition order.
 MONEY = T.DecimalType(24, 6)
 MONEY_SQL = "decimal(24,6)"
+# Sums of money over any number of trades.
+SUM_SQL = "decimal(38,6)"
 
 # The five star-schema tables, in load order.
 STAR_TABLES = ["DIM_COUNTERPARTY", "DIM_INSTRUMENT", "DIM_DATE", "DIM_CURRENCY", "FACT_TRANSACTIONS"]

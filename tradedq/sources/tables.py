@@ -8,6 +8,11 @@ being skipped.
 
 from __future__ import annotations
 
+import csv
+import re
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,28 +40,56 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
+def _csv(spark: SparkSession, paths: list[str], names: list[str]) -> DataFrame:
+    """Headed CSV files whose columns have these names, with every value as text."""
+    return (
+        spark.read.schema(T.StructType([T.StructField(f"{place}", T.StringType()) for place in range(len(names))]))
+        .option("header", True)
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(paths)
+    )
+
+
+def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The CSV files below ``path`` by their first line; files without any line are left out."""
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    first = lines.where("file_block_start = 0").groupBy("file_path").agg(F.first("value").alias("header"))
+    found: dict[str, list[str]] = {}
+    for row in first.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).collect():
+        # Spark reports paths in URL form, and reads brackets and the like in them as patterns.
+        found[row["header"]] = [re.sub(r"([\\*?{}\[\]])", r"\\\1", unquote(file)) for file in row["files"]]
+    return found
+
+
+def read_csv_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The headed CSV files below ``path`` as one table with the columns of ``schema``, all text.
+
+    Every file is read by its own header, so files may differ in the order and number of columns; a
+    declared column that a file lacks is null there, and others are ignored. Values keep white
+    space, quotes and line breaks. CSV can't tell empty text from null, so empty fields are null.
+    """
+    parts = []
+    for header, files in sorted(files_by_header(spark, path).items()):
+        names = next(csv.reader([header.removeprefix("\ufeff")]), [])
+        table = _csv(spark, files, names)
+        value = {name: F.nullif(F.col(f"`{place}`"), F.lit("")) for place, name in reversed(list(enumerate(names)))}
+        parts.append(table.select([value.get(f.name, F.lit(None).cast("string")).alias(f.name) for f in schema.fields]))
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], schema)
+
+
 def read_raw_table(spark: SparkSession, path: str, name: str, fmt: str | None = None) -> DataFrame:
     """Read one raw export with its declared all-text schema.
 
-    Parquet sources are read as stored and then projected, so extra or missing columns
-    are tolerated. CSV sources are matched by the names in their header, whatever the order of
-    columns; values are not trimmed, so padding and the text ``nan`` arrive unchanged.
+    Extra or missing columns are tolerated. Values are not trimmed, so padding and the text
+    ``nan`` arrive unchanged.
     """
-    schema = DECLARED_SCHEMAS[name]
     fmt = fmt or ("csv" if path.endswith(".csv") else "parquet")
     if fmt == "csv":
-        df = (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("escape", '"')
-            .option("multiLine", True)
-            .option("mode", "FAILFAST")
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path)
-        )
-        return conform(df, schema)
-    return conform(spark.read.parquet(path), schema)
+        return read_csv_files(spark, path, DECLARED_SCHEMAS[name])
+    return conform(spark.read.parquet(path), DECLARED_SCHEMAS[name])
 
 
 def read_raw_trades(spark: SparkSession, data_dir: str) -> DataFrame:
