@@ -37,7 +37,7 @@ def test_a_load_stopped_before_its_commit_resumes(spark, scratch, monkeypatch):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patched:
-        patched.setattr(upsert, "write_json", stop)
+        patched.setattr(upsert, "add_entry", stop)
         with pytest.raises(KeyboardInterrupt):
             merge_batch(second, scratch, "second")
     assert [r.trade_id for r in current_table(spark, scratch).collect()] == ["A"]

@@ -58,3 +58,11 @@ SELECT d AS booking_day, count(*) AS active_bookings,
        count(*) FILTER (WHERE trade_repository_ref IS NULL OR trade_repository_ref = '') AS missing_ref
 FROM t WHERE status = 'ACTIVE' AND d IS NOT NULL GROUP BY d
 """
+
+RELEASED_TRADES = f"""{_W}, {_FLAGS}
+SELECT trade_id, trade_date, value_date, counterparty_id, instrument_type, notional_currency,
+       CASE WHEN notional_currency IN ('EUR', 'GBP', 'CHF') THEN 'Europe' WHEN notional_currency = 'USD' THEN 'North America'
+            WHEN notional_currency IS NOT NULL THEN 'Asia' END AS currency_region,
+       {parse_money('notional_amount')} AS notional_amount_eur, status
+FROM flags WHERE NOT coalesce(f1 OR f3 OR f45 OR f6 OR f13, false)
+"""

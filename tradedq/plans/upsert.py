@@ -1,8 +1,10 @@
 """Incremental load of the trade table: merge each batch of bookings so the latest wins.
 
 A merge reduces its batch to one row per trimmed trade ID and appends those rows as a delta of
-their own; stored rows are never rewritten. Readers take the newest row per trade over all
-committed deltas. Trades whose current version has a non-permitted instrument are hidden from
+their own. Readers take the newest row per trade over all committed rows. When the deltas have
+grown to a share of the table, or are many, they are merged with it into a new base, so reading
+costs what the trades cost, however many deliveries brought them; readers of the old base go on
+undisturbed. Trades whose current version has a non-permitted instrument are hidden from
 readers (the merge "deletes" them) but stay stored, so an older valid booking arriving later
 cannot bring them back.
 
@@ -15,30 +17,50 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradedq.operators.clean import dedup_keep_latest, parse_dates, parse_timestamps, trimmed_text
 from tradedq.schemas import PERMITTED_INSTRUMENTS, RAW_TRADES_SCHEMA, TRADE_COLUMNS
-from tradedq.sources.sinks import write_json, write_table
+from tradedq.sources.log import add_entry, entries
+from tradedq.sources.sinks import write_table
 
-COMMIT = "batch string, trades bigint"
+#: A base has the number of the merge that made it and the batches that it holds; a delta has its batch.
+COMMIT = "base bigint, batches array<string>, trades bigint"
+#: Deltas are merged into a new base beyond this share of the base's rows, or beyond this number.
+WAITING_SHARE, WAITING_DELTAS = 0.5, 20
 
 
-def _folder(location: str, kind: str, batch: str) -> str:
-    return f"{location.rstrip('/')}/{kind}/{hashlib.sha256(batch.encode()).hexdigest()[:32]}"
+def _delta(location: str, batch: str) -> str:
+    return f"{location.rstrip('/')}/deltas/{hashlib.sha256(batch.encode()).hexdigest()[:32]}"
+
+
+def _base(location: str, number: int) -> str:
+    return f"{location.rstrip('/')}/bases/{number:06d}"
+
+
+def _state(spark: SparkSession, location: str) -> tuple[list, list]:
+    """The commit of the newest base, if any, and those of the deltas that it doesn't hold."""
+    commits = entries(spark, f"{location.rstrip('/')}/commits", COMMIT).collect()
+    base = sorted((c for c in commits if c["base"] is not None), key=lambda c: c["base"])[-1:]
+    held = {batch for c in base for batch in c["batches"]}
+    return base, sorted(c for c in commits if c["base"] is None and c["batches"][0] not in held)
 
 
 def committed(spark: SparkSession, location: str) -> list[str]:
     """Names of the merged batches, one per delivery; empty when nothing has been merged."""
-    try:
-        commits = spark.read.schema(COMMIT).json(f"{location.rstrip('/')}/commits/*")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return []
-    return sorted(r["batch"] for r in commits.select("batch").distinct().collect())
+    base, deltas = _state(spark, location)
+    return sorted(batch for commit in base + deltas for batch in commit["batches"])
+
+
+def _stored(spark: SparkSession, location: str) -> DataFrame:
+    """The latest stored row of every trade."""
+    base, deltas = _state(spark, location)
+    paths = [_base(location, c["base"]) for c in base] + [_delta(location, c["batches"][0]) for c in deltas]
+    if not paths:
+        raise ValueError(f"nothing has been merged into {location}")
+    rows = spark.read.schema(RAW_TRADES_SCHEMA).parquet(*paths)
+    return dedup_keep_latest(rows, trimmed=True) if deltas else rows
 
 
 def merge_batch(batch: DataFrame, location: str, name: str) -> int:
@@ -50,8 +72,25 @@ def merge_batch(batch: DataFrame, location: str, name: str) -> int:
     if name in committed(spark, location):
         return 0
     incoming = trimmed_text(batch.select([F.col(c).cast("string").alias(c) for c in TRADE_COLUMNS]))
-    rows = write_table(dedup_keep_latest(incoming, trimmed=True), _folder(location, "deltas", name))
-    write_json(spark.createDataFrame([(name, rows)], COMMIT), _folder(location, "commits", name), single_file=True)
+    path = _delta(location, name)
+    rows = write_table(dedup_keep_latest(incoming, trimmed=True), path)
+    add_entry(spark, f"{location.rstrip('/')}/commits", path.rsplit("/", 1)[1], (None, [name], rows), COMMIT)
+    base, deltas = _state(spark, location)
+    if len(deltas) > WAITING_DELTAS or sum(c["trades"] for c in deltas) > WAITING_SHARE * sum(c["trades"] for c in base):
+        compact(spark, location)
+    return rows
+
+
+def compact(spark: SparkSession, location: str) -> int:
+    """Merge the base and all deltas into a new base; returns its number of trades.
+
+    The old files stay, since readers may still use them.
+    """
+    base, deltas = _state(spark, location)
+    number = base[0]["base"] + 1 if base else 1
+    rows = write_table(_stored(spark, location), _base(location, number))
+    batches = sorted(batch for commit in base + deltas for batch in commit["batches"])
+    add_entry(spark, f"{location.rstrip('/')}/commits", f"base-{number:06d}", (number, batches, rows), COMMIT)
     return rows
 
 
@@ -68,10 +107,6 @@ def upsert_batches(batches: Iterable[tuple[str, DataFrame]], location: str) -> D
 
 def current_table(spark: SparkSession, location: str) -> DataFrame:
     """The visible trade table: one cleaned row per trade, permitted instruments only."""
-    names = committed(spark, location)
-    if not names:
-        raise ValueError(f"nothing has been merged into {location}")
-    deltas = spark.read.schema(RAW_TRADES_SCHEMA).parquet(*[_folder(location, "deltas", n) for n in names])
-    stored = dedup_keep_latest(deltas, trimmed=True)
+    stored = _stored(spark, location)
     visible = stored.where(F.coalesce(F.col("instrument_type").isin(PERMITTED_INSTRUMENTS), F.lit(False)))
     return parse_timestamps(parse_dates(visible, trim=False), trim=False).select(*TRADE_COLUMNS)

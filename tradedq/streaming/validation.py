@@ -92,7 +92,7 @@ def start(bookings: DataFrame, limits: DataFrame, location: str, checkpoint: str
     counts_q = (
         per_trade_counts(flagged)
         .writeStream.outputMode("update")
-        .foreachBatch(changelog_writer(f"{base}/counts"))
+        .foreachBatch(changelog_writer(f"{base}/counts", ["trade_id"]))
         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/counts")
     )
     viol_q = (
