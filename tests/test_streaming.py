@@ -14,12 +14,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import diff
+from tests.fixtures import limits_df, trade, trades_df
 from tradedq.operators import rules as R
-from tradedq.operators.clean import dedup_keep_latest, parse_dates, parse_timestamps, trimmed_text
-from tradedq.operators.suite import fused_summary
+from tradedq.operators.clean import clean_transactions, dedup_keep_latest, parse_dates, parse_timestamps, trimmed_text
+from tradedq.operators.suite import fused_summary, suite_violations
 from tradedq.schemas import TRADE_COLUMNS
 from tradedq.sources import read_limits, read_raw_trades
-from tradedq.streaming import dedup, emir, exposure, quarantine, validation
+from tradedq.streaming import dedup, emir, exposure, quarantine, source, validation
 from tradedq.streaming.source import booking_stream, changelog_writer, run_available
 
 
@@ -43,13 +44,13 @@ def test_streams_match_batch_with_restart(spark, sf_small, scratch):
     stream = spark.readStream.schema(raw.schema).option("recursiveFileLookup", True).option("maxFilesPerTrigger", 1).parquet(landing)
 
     out, ck = os.path.join(scratch, "validation"), os.path.join(scratch, "ck-validation")
-    for q in validation.start(stream, limits, out, ck):
-        run_available(q)
-    for q in validation.start(stream, limits, out, ck):  # restart: nothing new, nothing doubled
-        run_available(q)
+    run_available(validation.start(stream, limits, out, ck))
+    run_available(validation.start(stream, limits, out, ck))  # restart: nothing new, nothing doubled
     got = validation.read_summary(spark, out).collect()
     want = [r for r in fused_summary(raw, limits).collect() if r.rule_id != "V10"]
     assert diff(got, want) is None
+    repeated = validation.read_violations(spark, out).where("rule_id = 'V15'")
+    assert diff(repeated.collect(), suite_violations(raw, limits, [R.V15]).collect()) is None
 
     out, ck = os.path.join(scratch, "dedup"), os.path.join(scratch, "ck-dedup")
     run_available(dedup.start(stream, out, ck))
@@ -58,8 +59,6 @@ def test_streams_match_batch_with_restart(spark, sf_small, scratch):
 
     out, ck = os.path.join(scratch, "exposure"), os.path.join(scratch, "ck-exposure")
     run_available(exposure.start(stream, limits, out, ck))
-    from tradedq.operators.clean import clean_transactions
-
     want = R.rule_counterparty_limits(clean_transactions(raw), limits).records
     assert diff(exposure.read_breaches(spark, out, limits).collect(), want.collect()) is None
     alerts = exposure.read_alerts(spark, out)
@@ -73,8 +72,6 @@ def test_streams_match_batch_with_restart(spark, sf_small, scratch):
 
 
 def test_late_older_booking_never_replaces_newer(spark, scratch):
-    from tests.fixtures import trade, trades_df
-
     landing = os.path.join(scratch, "landing")
     newer = trades_df(spark, [trade(notional_amount="2", booking_timestamp="2025-01-20T00:00:00")])
     older = trades_df(spark, [trade(notional_amount="1", booking_timestamp="2025-01-10T00:00:00")])
@@ -88,18 +85,41 @@ def test_late_older_booking_never_replaces_newer(spark, scratch):
     assert [r.notional_amount for r in rows] == ["2"]
 
 
-def test_packed_order_matches_tuple_order(spark):
-    import itertools
+@pytest.mark.parametrize("stream_module, table", [(exposure, "exposure"), (exposure, "alerts"), (validation, "violations")])
+def test_a_batch_stopped_half_way_is_repeated(spark, scratch, monkeypatch, stream_module, table):
+    # Made-up bookings: every later file re-books trades of the earlier ones, null IDs included.
+    times = lambda n: {"booking_timestamp": f"2025-01-{n + 10}T00:00:00", "notional_amount": str((3 - n) * 10**8)}
+    raw = None
+    for n in range(3):
+        rows = trades_df(spark, [trade(trade_id=t, **times(n)) for t in (None, None, "T1", f"T{n + 2}")] + [trade(trade_id="T3", counterparty_id="CP00000002", **times(n))])
+        rows.coalesce(1).write.parquet(os.path.join(scratch, "landing", f"part{n}"))
+        raw = rows if raw is None else raw.union(rows)
+    stream = spark.readStream.schema(raw.schema).option("recursiveFileLookup", True).option("maxFilesPerTrigger", 1).parquet(os.path.join(scratch, "landing"))
+    limits, out, ck = limits_df(spark), os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+
+    def stopping(path, *keys):
+        write = changelog_writer(path, *keys)
 
-    from tradedq.streaming.exposure import packed_order
+        def stop(batch, batch_id):
+            write(batch, batch_id)
+            if batch_id == 1 and path.endswith(table):
+                raise RuntimeError("stopped behind a table")
 
-    # Made-up values, including prefixes, empty strings, nulls and embedded control characters.
-    values = [None, "", "a", "ab", "a\u0000", "a\u0000b", "b", "\t", "é", "a￿"]
-    rows = list(itertools.product(values, values))
-    df = spark.createDataFrame(rows, "x string, y string").select("x", "y", packed_order(["x", "y"]).alias("k"))
-    got = [(r.x, r.y) for r in df.orderBy("k").collect()]
-    want = sorted(rows, key=lambda t: tuple((0, "") if v is None else (1, v) for v in t))
-    assert got == want
+        return stop
+
+    monkeypatch.setattr(source, "MERGE_EVERY", 2)
+    with monkeypatch.context() as patched:
+        patched.setattr(stream_module, "changelog_writer", stopping)
+        with pytest.raises(StreamingQueryException):
+            run_available(stream_module.start(stream, limits, out, ck))
+    run_available(stream_module.start(stream, limits, out, ck))
+    if stream_module is exposure:
+        want = R.rule_counterparty_limits(clean_transactions(raw), limits).records
+        assert diff(exposure.read_breaches(spark, out, limits).collect(), want.collect()) is None and want.count() > 0
+    else:
+        found = validation.read_violations(spark, out).where("rule_id = 'V15'")
+        assert diff(found.collect(), suite_violations(raw, limits, [R.V15]).collect()) is None
+        assert diff(validation.read_summary(spark, out).collect(), [r for r in fused_summary(raw, limits).collect() if r.rule_id != "V10"]) is None
 
 
 def test_quarantine_survives_a_stop_between_its_tables(spark, sf_small, scratch, monkeypatch):

@@ -1,177 +1,81 @@
 """Counterparty exposure monitored from the booking stream, with breach alerts.
 
-Exposure must reflect only the latest version of each trade. A stateful step keyed by
-trimmed trade ID (``applyInPandasWithState``) remembers each trade's current version and,
-when a newer booking arrives, emits a retraction of the old contribution and the new one.
-A streaming aggregate sums these deltas per counterparty. Each micro-batch's updated
-counterparties are stored, and counterparties that cross a limit for the first time are
-appended to an alerts table.
+Exposure must reflect only the latest version of each trade. Each micro-batch is reduced to one
+booking per trade and joined with the versions stored so far; where the new one is later, the
+old one's amount is taken from its counterparty and the new one's is added. The stored tables hold
+what every batch changed, under the batch's number, and a batch reads only what earlier ones
+wrote. So a batch that is repeated after a stop gives the same changes again.
 """
 
 from __future__ import annotations
 
-import decimal
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tradedq.functions import parse_money, parse_timestamp
 from tradedq.operators import rules as R
-from tradedq.operators.clean import trimmed_text
-from tradedq.schemas import PERMITTED_INSTRUMENTS, TRADE_COLUMNS
-from tradedq.streaming.source import changelog_writer, latest_versions, run_available
-
-DELTA_SCHEMA = "counterparty_id string, d_count bigint, d_amount decimal(24,6)"
-STATE_SCHEMA = "ts timestamp_ntz, amount string, tie string, status string, instrument_type string, counterparty_id string"
-
-# Columns the stateful step needs; the 16 text columns travel packed into ``tie``.
-STEP_COLUMNS = ["trade_id", "ts", "amount", "tie", "status", "instrument_type", "counterparty_id"]
-
-_PERMITTED = set(PERMITTED_INSTRUMENTS)
-
-# Markers of the packed tie-break: a null field, the start of a value, the end of a value,
-# and the escape that follows an end marker found inside a value.
-NULL_FIELD = "\u0000"
-VALUE_START = "\u0002"
-VALUE_END = "\u0000"
-END_ESCAPE = "\uffff"
-
-
-def packed_order(columns: list[str]) -> Column:
-    """One string whose code-point order equals the order of the column tuple (null lowest).
-
-    Each null becomes NULL_FIELD; each value becomes VALUE_START, the value with every
-    VALUE_END inside it followed by END_ESCAPE, then VALUE_END. A shorter value that prefixes
-    a longer one ends first and so sorts first, as in the tuple order.
-    """
-    parts = [
-        F.when(F.col(c).isNull(), F.lit(NULL_FIELD)).otherwise(
-            F.concat(F.lit(VALUE_START), F.replace(F.col(c), F.lit(VALUE_END), F.lit(VALUE_END + END_ESCAPE)), F.lit(VALUE_END))
-        )
-        for c in columns
-    ]
-    return F.concat(*parts)
-
-
-def _missing(v) -> bool:
-    return v is None or (isinstance(v, float) and v != v) or v is pd.NaT
-
-
-def _rank(ts, amount, tie) -> tuple:
-    """Sort key of a version: greater is newer (nulls lowest), the packed text last."""
-    return (
-        (0, 0) if _missing(ts) else (1, pd.Timestamp(ts)),
-        (0, 0) if _missing(amount) else (1, decimal.Decimal(str(amount))),
-        tie,
-    )
-
-
-def _contribution(status, instrument, counterparty, amount) -> tuple[str, decimal.Decimal] | None:
-    """(counterparty, amount) a version adds to exposure, or None when it adds nothing."""
-    if status != "ACTIVE" or instrument not in _PERMITTED or _missing(counterparty):
-        return None
-    return counterparty, decimal.Decimal(0) if _missing(amount) else decimal.Decimal(str(amount))
-
-
-def _track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best, best_rank = None, None
-    for pdf in batches:
-        for version in zip(pdf["ts"], pdf["amount"], pdf["tie"], pdf["status"], pdf["instrument_type"], pdf["counterparty_id"]):
-            rank = _rank(*version[:3])
-            if best_rank is None or rank > best_rank:
-                best, best_rank = version, rank
-    old = state.get if state.exists else None
-    if best is None or (old is not None and best_rank <= _rank(*old[:3])):
-        return
-    before = _contribution(old[3], old[4], old[5], old[1]) if old is not None else None
-    after = _contribution(best[3], best[4], best[5], best[1])
-    ts, amount, tie, status, instrument, counterparty = best
-    state.update(
-        (
-            None if _missing(ts) else pd.Timestamp(ts).to_pydatetime(),
-            None if _missing(amount) else str(amount),
-            tie,
-            None if _missing(status) else status,
-            None if _missing(instrument) else instrument,
-            None if _missing(counterparty) else counterparty,
-        )
-    )
-    cps, counts, amounts = [], [], []
-    if before is not None:
-        cps.append(before[0]), counts.append(-1), amounts.append(-before[1])
-    if after is not None:
-        cps.append(after[0]), counts.append(1), amounts.append(after[1])
-    if cps:
-        yield pd.DataFrame({"counterparty_id": cps, "d_count": counts, "d_amount": amounts})
-
-
-def exposure_deltas(bookings: DataFrame) -> DataFrame:
-    """Per booking that becomes a trade's current version: retraction and new contribution."""
-    text = trimmed_text(bookings).withColumns(
-        {
-            "ts": parse_timestamp("booking_timestamp", trim=False),
-            "amount": parse_money("notional_amount", trim=False),
-            "tie": packed_order(TRADE_COLUMNS),
-        }
-    )
-    return text.select(*STEP_COLUMNS).groupBy("trade_id").applyInPandasWithState(
-        _track_latest, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def exposure_per_counterparty(deltas: DataFrame) -> DataFrame:
-    return deltas.groupBy("counterparty_id").agg(
-        F.sum("d_count").alias("active_trades"),
-        F.sum("d_amount").cast("decimal(24,6)").alias("total_exposure_eur"),
-    )
-
-
-def _batch_writer(location: str, limits: DataFrame):
+from tradedq.schemas import PERMITTED_INSTRUMENTS, SUM_SQL
+from tradedq.streaming.dedup import latest_per_trade
+from tradedq.streaming.source import changelog_writer, latest_versions, merge_due, run_available
+
+EXPOSURE = f"counterparty_id string, active_trades bigint, total_exposure_eur {SUM_SQL}"
+ALERTS = f"counterparty_id string, counterparty_name string, total_exposure_eur {SUM_SQL}, credit_limit_eur decimal(24,6), breach_amount_eur {SUM_SQL}"
+
+
+def _share(version: str, sign: int) -> Column:
+    """What a version adds to its counterparty's exposure (sign 1), or takes back (sign -1)."""
+    v = F.col(version)
+    counts = (v["status"] == "ACTIVE") & v["instrument_type"].isin(PERMITTED_INSTRUMENTS) & v["counterparty_id"].isNotNull()
+    amount = F.coalesce(v["_amount"], F.lit(0)) * sign
+    return F.when(counts, F.struct(v["counterparty_id"].alias("counterparty_id"), F.lit(sign).alias("trades"), amount.alias("amount")))
+
+
+def exposure_changes(versions: DataFrame) -> DataFrame:
+    """Change in ACTIVE trades and exposure per counterparty from versions ``v`` and the ``old`` ones they replace."""
+    shares = versions.select(F.inline(F.array_compact(F.array(_share("v", 1), _share("old", -1)))))
+    return shares.groupBy("counterparty_id").agg(F.sum("trades").alias("trades"), F.sum("amount").alias("amount"))
+
+
+def monitor(limits: DataFrame, location: str):
+    """A ``foreachBatch`` function that keeps versions, exposure and alerts below ``location``."""
     base = location.rstrip("/")
-    store = changelog_writer(f"{base}/exposure")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store(batch, batch_id)
+    def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        breaches = R.limit_breaches(batch.where(F.col("active_trades") > 0).select("counterparty_id", "total_exposure_eur"), limits)
-        alerts_path = f"{base}/alerts"
+        latest = latest_per_trade(batch)
+        merge_due(spark, f"{base}/versions", ["trade_id"], batch_id)
+        known = latest_versions(spark, f"{base}/versions", ["trade_id"], latest.schema, batch_id)
+        known = known.select(F.col("trade_id").alias("_id"), F.col("v").alias("old"))
+        newer = latest.join(known, latest["trade_id"].eqNullSafe(known["_id"]), "left").where(F.col("old").isNull() | (F.col("v") > F.col("old")))
+        newer = newer.select("trade_id", "v", "old").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            earlier = spark.read.parquet(alerts_path).where(F.col("batch") < batch_id).select("counterparty_id").distinct()
-            breaches = breaches.join(earlier, "counterparty_id", "left_anti")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-        breaches.write.mode("overwrite").parquet(f"{alerts_path}/batch={batch_id}")
+            changelog_writer(f"{base}/versions")(newer.select("trade_id", "v"), batch_id)
+            merge_due(spark, f"{base}/exposure", ["counterparty_id"], batch_id)
+            before = latest_versions(spark, f"{base}/exposure", ["counterparty_id"], EXPOSURE, batch_id)
+            sums = [(F.coalesce(a, F.lit(0)) + F.col(b)).cast(kind).alias(a) for a, b, kind in [("active_trades", "trades", "bigint"), ("total_exposure_eur", "amount", SUM_SQL)]]
+            changelog_writer(f"{base}/exposure")(exposure_changes(newer).join(before, "counterparty_id", "left").select("counterparty_id", *sums), batch_id)
+        finally:
+            newer.unpersist()
+        now = spark.read.parquet(f"{base}/exposure/batch={batch_id}").where("active_trades > 0").select("counterparty_id", "total_exposure_eur")
+        earlier = latest_versions(spark, f"{base}/alerts", ["counterparty_id"], ALERTS, batch_id).select("counterparty_id")
+        changelog_writer(f"{base}/alerts")(R.limit_breaches(now, limits).join(earlier, "counterparty_id", "left_anti"), batch_id)
 
-    return write
+    return step
 
 
 def start(bookings: DataFrame, limits: DataFrame, location: str, checkpoint: str, available_now: bool = True):
-    q = (
-        exposure_per_counterparty(exposure_deltas(bookings))
-        .writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(location, limits))
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        q = q.trigger(availableNow=True)
-    return q.start()
+    q = bookings.writeStream.foreachBatch(monitor(limits, location)).option("checkpointLocation", checkpoint)
+    return (q.trigger(availableNow=True) if available_now else q).start()
 
 
 def read_breaches(spark: SparkSession, location: str, limits: DataFrame) -> DataFrame:
     """Current breaches: counterparties with ACTIVE trades whose exposure exceeds a limit row."""
-    current = latest_versions(spark, f"{location.rstrip('/')}/exposure", ["counterparty_id"])
-    exposure = current.where((F.col("active_trades") > 0) & F.col("counterparty_id").isNotNull()).select(
-        "counterparty_id", "total_exposure_eur"
-    )
-    return R.limit_breaches(exposure, limits)
+    current = latest_versions(spark, f"{location.rstrip('/')}/exposure", ["counterparty_id"], EXPOSURE)
+    return R.limit_breaches(current.where("active_trades > 0").select("counterparty_id", "total_exposure_eur"), limits)
 
 
 def read_alerts(spark: SparkSession, location: str) -> DataFrame:
-    """Alerts raised so far: the first breach of each counterparty and limit row."""
+    """Alerts raised so far: the limit rows that each counterparty exceeded when it first was in breach."""
     return spark.read.parquet(f"{location.rstrip('/')}/alerts")
 
 
