@@ -27,6 +27,8 @@ from tradedq.llm.components import connected_components
 from tradedq.llm.storage import small_side, stored
 
 SHINGLE_CHARS, SIMILARITY = 5, 0.8
+#: A line of only these characters is blank.
+BLANKS = "\t\u000b\u000c\r \u0085\u00a0\u2028\u2029\u3000"
 #: Bands per line and hashes per band. Lines of similarity 0.8 meet with probability 0.99 or more,
 #: short ones too: where one hash in five differs, some four in a row always agree.
 BANDS = 16, 4
@@ -71,7 +73,7 @@ def with_similarity(pairs: DataFrame, left: str, right: str) -> DataFrame:
 def _lines(docs: DataFrame, text: str) -> DataFrame:
     """Every line with a visible character: name (hash of its text) and its position."""
     lines = docs.select("*", F.posexplode(F.split(text, "\n")).alias("position", "line")).drop(text)
-    return lines.where(F.length(F.trim("line")) > 0).withColumn("name", F.xxhash64("line"))
+    return lines.where(F.length(F.btrim("line", F.lit(BLANKS))) > 0).withColumn("name", F.xxhash64("line"))
 
 
 def _not_alone(entries: DataFrame) -> DataFrame:
@@ -209,7 +211,7 @@ def dedup_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Data
 
     rows = docs.select(F.struct("*").alias("row"), document.alias("document"), F.split(text, "\n").alias("lines"))
     rows = rows.join(kept, "document", "left")
-    blank = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.length(F.trim(F.get("lines", i))) == 0)
+    blank = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.length(F.btrim(F.get("lines", i), F.lit(BLANKS))) == 0)
     positions = F.array_sort(F.concat(blank, F.coalesce("kept", F.array().cast("array<int>"))))
     left = F.array_join(F.transform(positions, lambda i: F.get("lines", i)), "\n")
     return rows.select(*[F.when(F.col("lines").isNotNull(), left).alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])

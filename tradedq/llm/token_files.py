@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from tradedq.llm.storage import stored
 from tradedq.llm.tokens import definition, word_memo
@@ -109,22 +110,34 @@ def decode_block(block: bytes, table: FrequencyTable, part: int | None = None) -
     return ids
 
 
-def token_frequencies(docs: DataFrame, text: str, tokenizer: str, end_id: int = END_ID) -> FrequencyTable:
-    """Count every token of all documents; the result has at most one entry per vocabulary piece."""
+def token_ids(docs: DataFrame, tokenizer: str, id: str, text: str, end_id: int = END_ID) -> DataFrame:
+    """(id, ids) of every document: its tokens and ``end_id`` as little-endian unsigned 32-bit numbers, stored."""
     vocabulary = docs.sparkSession.sparkContext.broadcast(definition(tokenizer))
+    end = np.array([end_id], "<u4").tobytes()
+
+    @F.pandas_udf(BinaryType())
+    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        memo = word_memo(vocabulary.value, False)
+        for batch in texts:
+            yield pd.Series([memo.encode(t) + end for t in batch], dtype=object)
+
+    return stored(docs.select(F.col(id).alias("id"), encode(text).alias("ids")), "token-ids")
+
+
+def token_frequencies(encoded: DataFrame) -> FrequencyTable:
+    """Count every token of all documents; the result has at most one entry per vocabulary piece."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        memo, total = word_memo(vocabulary.value, False), np.zeros(end_id + 1, np.int64)
+        total = np.zeros(1, np.int64)
         for batch in batches:
-            total[end_id] += len(batch)
-            for t in batch.iloc[:, 0]:
-                found = np.bincount(np.frombuffer(memo.encode(t), "<u4").astype(np.int64), minlength=len(total))
+            for ids in batch["ids"]:
+                found = np.bincount(np.frombuffer(ids, "<u4").astype(np.int64), minlength=len(total))
                 found[: len(total)] += total
                 total = found
         token = np.flatnonzero(total)
         yield pd.DataFrame({"token": token, "n": total[token]})
 
-    counts = docs.select(text).mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
+    counts = encoded.select("ids").mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
     return FrequencyTable(counts["token"].to_numpy(np.int64), counts["n"].to_numpy(np.int64))
 
 
@@ -135,23 +148,23 @@ def write_token_files(docs: DataFrame, tokenizer: str, id: str = "doc_id", text:
     ``end_id``; null texts have that token only. Returns the written table (part, block, first: ids
     before the block in its part, ids_held, doc_ids, lengths, payload) and the frequency table.
     """
-    table = token_frequencies(docs, text, tokenizer, end_id)
-    shared = docs.sparkSession.sparkContext.broadcast((definition(tokenizer), table))
-    end = np.array([end_id], "<u4").tobytes()
+    encoded = token_ids(docs, tokenizer, id, text, end_id)
+    table = token_frequencies(encoded)
+    shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        memo, part, block, first = word_memo(shared.value[0], False), TaskContext.get().partitionId(), 0, 0
+        part, block, first = TaskContext.get().partitionId(), 0, 0
         names, texts, size = [], [], 0
 
         def row() -> pd.DataFrame:
             ids = np.frombuffer(b"".join(texts), "<u4")
             held = [len(t) // 4 for t in texts]
-            return pd.DataFrame({"part": [part], "block": [block], "first": [first], "ids_held": [len(ids)], "doc_ids": [names], "lengths": [held], "payload": [encode_block(ids, shared.value[1])]})
+            return pd.DataFrame({"part": [part], "block": [block], "first": [first], "ids_held": [len(ids)], "doc_ids": [names], "lengths": [held], "payload": [encode_block(ids, shared.value)]})
 
         for batch in batches:
-            for name, text_ in zip(batch["id"].astype(object), batch["text"]):
+            for name, ids_ in zip(batch["id"].astype(object), batch["ids"]):
                 names.append(None if pd.isna(name) else name)
-                texts.append(memo.encode(text_) + end)
+                texts.append(ids_)
                 size += len(texts[-1]) // 4
                 if size >= BLOCK_IDS:
                     yield row()
@@ -159,7 +172,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, id: str = "doc_id", text:
         if texts:
             yield row()
 
-    ordered = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).repartitionByRange("id").sortWithinPartitions("id")
+    # Documents that share an id, or have none, lie in the order of their tokens.
+    ordered = encoded.repartitionByRange("id", F.xxhash64("ids")).sortWithinPartitions("id", F.xxhash64("ids"))
     kind = docs.schema[id].dataType.simpleString()
     schema = f"part int, block long, first long, ids_held long, doc_ids array<{kind}>, lengths array<long>, payload binary"
     return stored(ordered.mapInPandas(encode, schema), "token-files"), table

@@ -1,26 +1,40 @@
 """Token IDs of whole texts, with the tokens of each word remembered.
 
 The vocabularies used here never merge across white space, so a text's tokens are those of its
-white-space separated pieces in a row. Words repeat, so remembering a piece's tokens saves
-most of the tokenizer's work. Texts where that could differ (they hold one of the tokenizer's
-special strings or a control character that only some libraries count as white space) are
-encoded whole.
+white-space separated pieces in a row. Pieces repeat, so remembering a piece's tokens saves
+most of the tokenizer's work. A new piece is cut where the tokenizer itself would cut it, since its
+word is often known without the punctuation. Texts where any of this could differ (they hold one of
+the tokenizer's special strings or a control character that only some libraries count as white
+space) are encoded whole.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from functools import lru_cache
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
-#: Pieces remembered per Python worker before the memory is emptied; some 100 MB.
-REMEMBERED = 400_000
+#: Pieces remembered per Python worker before those not used lately are forgotten; some 100 MB.
+REMEMBERED = 250_000
 #: What leads a piece: a byte-level vocabulary keeps white space, a word vocabulary drops it.
 SPACED = re.compile(r"\s+(?!\S)| ?\S+|\s+")
 ODD_SPACE = re.compile("[\x1c-\x1f]")
+#: Where byte-level tokenizers cut, unless their file says otherwise.
+BYTE_LEVEL_CUTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def cuts(definition: str) -> str | None:
+    """The pattern of the parts into which the tokenizer cuts a text before it looks for tokens."""
+    first = json.loads(definition).get("pre_tokenizer") or {}
+    first = (first.get("pretokenizers") or [first])[0]
+    if first.get("type") == "ByteLevel" and first.get("use_regex", True):
+        return BYTE_LEVEL_CUTS
+    return first["pattern"].get("Regex") if first.get("type") == "Split" and first.get("invert") else None
 
 
 class WordMemo:
@@ -33,23 +47,40 @@ class WordMemo:
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = re.compile("|".join([*special, ODD_SPACE.pattern]), re.IGNORECASE)
         self.pieces = SPACED.findall if keeps_space else str.split
+        pattern = cuts(definition)
+        self.parts = regex.compile(pattern).findall if pattern else lambda piece: [piece]
+        self.normalizer = self.tokenizer.normalizer
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _remember(self, piece: str, encode) -> bytes:
+        ids = self.known.get(piece)
+        if ids is None:
+            ids = self.older.get(piece)
+            self.known[piece] = ids = encode(piece) if ids is None else ids
+        return ids
+
+    def _piece(self, piece: str) -> bytes:
+        normal = self.normalizer.normalize_str(piece) if self.normalizer else piece
+        parts = self.parts(normal)
+        return b"".join([self._remember(part, self._ids) for part in parts]) if len(parts) > 1 else self._ids(piece)
+
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
         if self.whole.search(text):
             return self._ids(text)
-        pieces, known = self.pieces(text), self.known
-        for piece in set(pieces).difference(known):
-            known[piece] = self._ids(piece)
-        ids = b"".join(map(known.__getitem__, pieces))
-        if len(known) > REMEMBERED:
-            known.clear()
-        return ids
+        pieces = self.pieces(text)
+        ids = list(map(self.known.get, pieces))
+        for place, found in enumerate(ids):
+            if found is None:
+                ids[place] = self._remember(pieces[place], self._piece)
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+        return b"".join(ids)
 
 
 @lru_cache(maxsize=2)
