@@ -202,3 +202,18 @@ def test_sketches_pass_all_similar_lines(spark):
     rows = joined.select("similarity", "x.size", may_be_similar("x", "y").alias("passes")).collect()
     assert all(r.passes for r in rows if r.similarity >= 0.8)
     assert not any(r.passes for r in rows if r.similarity < 0.3 and r.size < 300)  # longer lines fill their sketches
+
+
+@pytest.mark.parametrize(
+    "lengths, counts, budget, least",
+    [([40_000, 70_000, 75_000], [1, 1, 1], 110_000, 110_000), ([40_000, 70_000, 75_000], [1000] * 3, 20_000_123, 20_000_000), ([100_000, 109_000], [5, 5], 110_000, 109_000), ([1, 90_000], [3, 9], 180_002, 180_002)],
+)
+def test_budgets_are_fitted_with_very_long_documents(lengths, counts, budget, least):
+    taken = fit_budget(np.array(lengths), np.array(counts), budget)
+    assert (taken >= 0).all() and (taken <= counts).all() and least <= (taken * lengths).sum() <= budget
+
+
+def test_blank_lines_of_any_white_space_stay(spark):
+    text = "First paragraph of the text.\r\n\r\nSecond paragraph, which differs.\r\n\t\r\nThird."
+    docs = spark.createDataFrame([(1, text), (2, "Other words.\r\n\r\nAnd some more of them.")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in dedup_lines(docs).collect()} == {r.doc_id: r.text for r in docs.collect()}

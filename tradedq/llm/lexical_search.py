@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import batched
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -148,9 +148,10 @@ def rank_documents(docs: DataFrame, searches: DataFrame, k: int = 10, id: str =
     spark = docs.sparkSession
     named = StructType().add("search", IntegerType()).add(search_id, searches.schema[search_id].dataType)
     result = None
-    for block in batched(searches.select(search_id, text).toLocalIterator(), SEARCHES_AT_ONCE):
+    rows = iter(searches.select(search_id, text).toLocalIterator())
+    for block in iter(lambda: list(islice(rows, SEARCHES_AT_ONCE)), []):
         names = spark.createDataFrame([(n, row[0]) for n, row in enumerate(block)], named)
-        found = _ranked(docs, list(block), k, id, text).join(F.broadcast(names), "search")
+        found = _ranked(docs, block, k, id, text).join(F.broadcast(names), "search")
         found = found.select(search_id, "rank", F.col("id").alias(id), "score")
         result = found if result is None else result.union(found)
     if result is None:

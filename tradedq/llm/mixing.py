@@ -18,8 +18,9 @@ from tradedq.llm.storage import small_side, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS, MOST_REPEATS, SEED = (5, 2, 1), 3, 11
-#: Words of budget that the knapsack solves exactly; larger gaps are narrowed greedily first.
-KNAPSACK_WORDS = 1 << 15
+#: The knapsack solves a budget of so many times the longest document exactly, which leaves it
+#: enough combinations of even the longest ones; what lies above is filled by share first.
+KNAPSACK_DOCUMENTS = 8
 #: Bits of the hash that order the documents of one length coarsely before ranking the last ones.
 COARSE_BITS = 12
 
@@ -46,7 +47,7 @@ def target_sizes(sizes: dict[str | None, int], weights: tuple[float, ...] = WEIG
 def knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many of each length to take so that their sum comes as near below ``budget`` as possible."""
     taken = np.zeros(len(lengths), np.int64)
-    items, reached = [], np.full(budget + 1, -1)
+    items, reached = [], np.full(budget + 1, -1, np.int32)
     reached[0] = 0
     for i in np.argsort(-lengths, kind="stable"):
         left, copies = min(int(counts[i]), budget // int(lengths[i])), 1
@@ -71,23 +72,24 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     if budget >= total:
         return counts.copy()
     words = lambda taken: int((lengths * taken).sum())
-    best = _fit(lengths, counts, budget, KNAPSACK_WORDS // 2)
-    # Held back words are lost where too few short documents are left to fill them.
-    return best if words(best) == budget else max(best, _fit(lengths, counts, budget, 0), key=words)
+    window = KNAPSACK_DOCUMENTS * int(lengths.max())
+    best = _fit(lengths, counts, budget, window, window // 2)
+    # Held back words are lost where too few documents are left to fill them.
+    return best if words(best) == budget else max(best, _fit(lengths, counts, budget, window, 0), key=words)
 
 
-def _fit(lengths: np.ndarray, counts: np.ndarray, budget: int, held: int) -> np.ndarray:
-    """``fit_budget`` with ``held`` words kept for the knapsack when larger lengths are taken."""
+def _fit(lengths: np.ndarray, counts: np.ndarray, budget: int, window: int, held: int) -> np.ndarray:
+    """``fit_budget`` with a knapsack over ``window`` words, ``held`` of them kept free for it."""
     total = int((lengths * counts).sum())
-    taken = (counts * (budget / total)).astype(np.int64)
+    taken = (counts * (max(0, budget - held) / total)).astype(np.int64)
     left = budget - int((lengths * taken).sum())
     for i in np.argsort(-lengths, kind="stable"):
-        if left <= KNAPSACK_WORDS:
+        if left <= window:
             break
-        more = min(int(counts[i] - taken[i]), (left - held) // int(lengths[i]))
-        taken[i] += max(0, more)
-        left -= max(0, more) * int(lengths[i])
-    return taken + knapsack(lengths, counts - taken, min(left, KNAPSACK_WORDS))
+        more = max(0, min(int(counts[i] - taken[i]), (left - held) // int(lengths[i])))
+        taken[i] += more
+        left -= more * int(lengths[i])
+    return taken + knapsack(lengths, counts - taken, min(left, window))
 
 
 def _fit_source(rows: pd.DataFrame) -> pd.DataFrame:
