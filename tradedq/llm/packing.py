@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradedq.llm.storage import stored
-from tradedq.llm.tokens import definition, word_memo
+from tradedq.llm.tokens import tokenised
 
 WINDOW, END_ID = 2048, 1
 #: Tokens per step of the length grid.
@@ -30,21 +30,6 @@ BLOCK_TOKENS = 1 << 22
 PIECE = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-def tokenised(docs: DataFrame, id: str, text: str, tokenizer: str, end_id: int) -> DataFrame:
-    """``id``, ids (little-endian unsigned 32-bit) and n_tokens of each document, end token included."""
-    vocabulary = docs.sparkSession.sparkContext.broadcast(definition(tokenizer))
-    end = np.array([end_id], "<u4").tobytes()
-
-    @F.pandas_udf("binary")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        memo = word_memo(vocabulary.value, True)
-        for batch in texts:
-            yield pd.Series([memo.encode(t) + end for t in batch], dtype=object)
-
-    ids = docs.select(F.col(id), encode(text).alias("ids"))
-    return ids.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
-
-
 def combinations(units: int) -> np.ndarray:
     """Every way to fill ``units`` with one, two or three lengths; rows of three, zeros first."""
     found = [(a, b, units - a - b) for a in range(units // 3 + 1) for b in range(a, (units - a) // 2 + 1) if a or not b or units - b >= b]
@@ -155,7 +140,8 @@ def pack_sequences(
     ``window`` is padding. Rows that repeat an id, or have none, are packed as documents of
     their own. Other columns are left out. An empty table gives an empty result.
     """
-    tokens = stored(tokenised(docs, id, text, tokenizer, end_id), "token-ids")
+    tokens = tokenised(docs, id, text, tokenizer, end_id, keeps_space=True)
+    tokens = stored(tokens.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long")), "token-ids")
     units = window // STEP
     unit = F.ceil(F.col("n_tokens") % window / STEP).cast("int")
     histogram = {r[0]: r[1] for r in tokens.groupBy(unit.alias("unit")).count().where("unit > 0").collect()}

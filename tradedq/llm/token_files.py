@@ -22,10 +22,9 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from tradedq.llm.storage import stored
-from tradedq.llm.tokens import definition, word_memo
+from tradedq.llm.tokens import tokenised
 
 END_ID = 2
 SCALE_BITS = 20
@@ -110,20 +109,6 @@ def decode_block(block: bytes, table: FrequencyTable, part: int | None = None) -
     return ids
 
 
-def token_ids(docs: DataFrame, tokenizer: str, id: str, text: str, end_id: int = END_ID) -> DataFrame:
-    """(id, ids) of every document: its tokens and ``end_id`` as little-endian unsigned 32-bit numbers, stored."""
-    vocabulary = docs.sparkSession.sparkContext.broadcast(definition(tokenizer))
-    end = np.array([end_id], "<u4").tobytes()
-
-    @F.pandas_udf(BinaryType())
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        memo = word_memo(vocabulary.value, False)
-        for batch in texts:
-            yield pd.Series([memo.encode(t) + end for t in batch], dtype=object)
-
-    return stored(docs.select(F.col(id).alias("id"), encode(text).alias("ids")), "token-ids")
-
-
 def token_frequencies(encoded: DataFrame) -> FrequencyTable:
     """Count every token of all documents; the result has at most one entry per vocabulary piece."""
 
@@ -148,7 +133,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, id: str = "doc_id", text:
     ``end_id``; null texts have that token only. Returns the written table (part, block, first: ids
     before the block in its part, ids_held, doc_ids, lengths, payload) and the frequency table.
     """
-    encoded = token_ids(docs, tokenizer, id, text, end_id)
+    encoded = stored(tokenised(docs, id, text, tokenizer, end_id, keeps_space=False).withColumnRenamed(id, "id"), "token-ids")
     table = token_frequencies(encoded)
     shared = docs.sparkSession.sparkContext.broadcast(table)
 

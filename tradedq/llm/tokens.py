@@ -13,14 +13,20 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import regex
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructType
 from tokenizers import Tokenizer
 
 #: Pieces remembered per Python worker before those not used lately are forgotten; some 100 MB.
 REMEMBERED = 250_000
+#: Rows whose texts and tokens are held as Python objects at a time.
+ROWS_AT_ONCE = 256
 #: What leads a piece: a byte-level vocabulary keeps white space, a word vocabulary drops it.
 SPACED = re.compile(r"\s+(?!\S)| ?\S+|\s+")
 ODD_SPACE = re.compile("[\x1c-\x1f]")
@@ -46,6 +52,9 @@ class WordMemo:
         self.tokenizer.no_padding()
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = re.compile("|".join([*special, ODD_SPACE.pattern]), re.IGNORECASE)
+        # Most texts lack even the first characters of these, which is found out faster.
+        starts = {c for t in self.tokenizer.get_added_tokens_decoder().values() for c in t.content[:1].lower() + t.content[:1].upper()}
+        self.suspect = re.compile(f"[{''.join(map(re.escape, sorted(starts)))}\x1c-\x1f]")
         self.pieces = SPACED.findall if keeps_space else str.split
         pattern = cuts(definition)
         self.parts = regex.compile(pattern).findall if pattern else lambda piece: [piece]
@@ -71,7 +80,7 @@ class WordMemo:
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if self.whole.search(text):
+        if self.suspect.search(text) and self.whole.search(text):
             return self._ids(text)
         pieces = self.pieces(text)
         ids = list(map(self.known.get, pieces))
@@ -98,3 +107,20 @@ def definition(path: str) -> str:
     """The tokenizer's JSON, read where the job starts, so executors need no copy of the file."""
     with open(path, encoding="utf-8") as file:
         return file.read()
+
+
+def tokenised(docs: DataFrame, id: str, text: str, tokenizer: str, end_id: int, keeps_space: bool) -> DataFrame:
+    """``id`` and ids (little-endian unsigned 32-bit) of each document, with ``end_id`` behind its tokens."""
+    vocabulary = docs.sparkSession.sparkContext.broadcast(definition(tokenizer))
+    end = np.array([end_id], "<u4").tobytes()
+    fields = StructType().add(id, docs.schema[id].dataType).add("ids", BinaryType())
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo = word_memo(vocabulary.value, keeps_space)
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                rows = batch.slice(start, ROWS_AT_ONCE)
+                ids = pa.array([memo.encode(t.as_py()) + end for t in rows.column(1)], pa.binary())
+                yield pa.RecordBatch.from_arrays([rows.column(0), ids], names=fields.names)
+
+    return docs.select(id, text).mapInArrow(encode, fields)
