@@ -12,9 +12,11 @@ from corpus_pipeline import simhash_dedup
 from tests.llm.texts import SCHEMA, documents, sentence
 from tradedq.llm.components import connected_components
 from tradedq.llm.exact_dedup import exact_duplicates
-from tradedq.llm.line_dedup import band_keys, dedup_lines, line_links, may_be_similar, odd_sketches, with_similarity
+from tradedq.llm.line_dedup import dedup_lines, line_links, may_be_similar
 from tradedq.llm.mixing import fit_budget, mix_sources, target_sizes
 from tradedq.llm.packing import WINDOW, pack_sequences
+from tradedq.llm.shingles import signature
+from tradedq.llm.shingles import similarity as shingle_similarity
 from tradedq.llm.simhash import fingerprint_links, near_duplicates
 from tradedq.llm.storage import stored
 from tradedq.llm.token_files import FrequencyTable, checkpoints, decode_block, encode_block, read_token_files, write_token_files
@@ -103,7 +105,7 @@ def test_similar_lines_share_a_band(spark):
             pairs.append((left, right))
     lines = spark.createDataFrame([(n, line) for n, pair in enumerate(pairs) for line in pair], "pair long, line string")
     bands = defaultdict(list)
-    for r in band_keys(lines, "line").select("pair", "bands").collect():
+    for r in lines.select("pair", signature("line").bands.alias("bands")).collect():
         bands[r.pair].append(set(r.bands))
     assert sum(not a.isdisjoint(b) for a, b in bands.values()) >= 0.99 * len(pairs)
 
@@ -115,7 +117,7 @@ def test_lines_close_to_the_threshold_are_joined_as_by_brute_force(spark):
     docs = spark.createDataFrame([(line,) for line in sorted(lines)], "text string")
     named = docs.select("text", F.xxhash64("text").alias("name"))
     names = {r.name: r.text for r in named.collect()}
-    links = line_links(docs, "text", stored(band_keys(named, "text"), "bands").select("name", "bands"))
+    links = line_links(docs, "text", stored(named.select("name", signature("text").alias("signature")), "signatures"))
     found = {r.node: r.component for r in connected_components(links, "a", "b").collect()}
     expected = components(set(names), lambda a, b: similarity(names[a], names[b]) >= 0.8)
     assert len(set(expected.values())) > 10
@@ -196,10 +198,8 @@ def test_sketches_pass_all_similar_lines(spark):
         changed = draw.choice([0.02, 0.05, 0.5])
         pairs.append((2 * n, " ".join(left), 2 * n + 1, " ".join("new" if draw.random() < changed else w for w in left)))
     df = spark.createDataFrame(pairs, "a long, left string, b long, right string")
-    lines = df.select(F.col("a").alias("name"), F.col("left").alias("line")).union(df.select("b", "right"))
-    sketches = odd_sketches(lines)
-    joined = with_similarity(df, "left", "right").join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b")
-    rows = joined.select("similarity", "x.size", may_be_similar("x", "y").alias("passes")).collect()
+    compared = df.select(shingle_similarity("left", "right").alias("similarity"), signature("left").alias("x"), signature("right").alias("y"))
+    rows = compared.select("similarity", "x.size", may_be_similar("x", "y").alias("passes")).collect()
     assert all(r.passes for r in rows if r.similarity >= 0.8)
     assert not any(r.passes for r in rows if r.similarity < 0.3 and r.size < 300)  # longer lines fill their sketches
 

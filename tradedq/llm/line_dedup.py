@@ -18,56 +18,22 @@ Lines are named by a 64-bit hash of their text. Everything runs as DataFrame fun
 
 from __future__ import annotations
 
-from functools import reduce
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradedq.llm.components import connected_components
+from tradedq.llm.shingles import SKETCH, SKETCH_WORDS, rarest, signature, similarity, slot_counts
 from tradedq.llm.storage import small_side, stored
 
-SHINGLE_CHARS, SIMILARITY = 5, 0.8
+SIMILARITY = 0.8
 #: A line of only these characters is blank.
 BLANKS = "\t\u000b\u000c\r \u0085\u00a0\u2028\u2029\u3000"
-#: Bands per line and hashes per band. Lines of similarity 0.8 meet with probability 0.99 or more,
-#: short ones too: where one hash in five differs, some four in a row always agree.
-BANDS = 16, 4
 #: Counters that tell frequent shingles from rare ones; shingles share them by hash.
 FREQUENCY_SLOTS = 1 << 16
-#: 64-bit words per odd sketch, and how many standard deviations above the number of differing
-#: bits to be expected at SIMILARITY a pair may lie and still have its texts compared.
-SKETCH_WORDS, DEVIATIONS = 4, 4
-
-
-def shingles(line: str) -> Column:
-    """Hashes of all different runs of SHINGLE_CHARS characters, or of the whole line if shorter."""
-    runs = f"(?s)(?=(.{{{SHINGLE_CHARS}}}|\\A.{{1,{SHINGLE_CHARS - 1}}}\\z))"
-    return F.array_distinct(F.transform(F.regexp_extract_all(F.col(line), F.lit(runs), F.lit(1)), lambda s: F.xxhash64(s)))
-
-
-def band_keys(lines: DataFrame, line: str, bands: tuple[int, int] = BANDS) -> DataFrame:
-    """``lines`` with bands: keys from the smallest shingle hashes in each part of the hash range.
-
-    Bands start at equal steps of the hash range. A band takes the first hashes from its start on,
-    continuing at the lowest hash behind the last, so short lines fill their bands too. Its key
-    does not depend on where it starts, so equal runs of hashes meet in any band.
-    """
-    count, length = bands
-    starts = F.array(*[F.lit(-(1 << 63) + band * ((1 << 64) // count)) for band in range(count)])
-    ordered = lines.withColumn("_hashes", F.sort_array(shingles(line)))
-    # The starts are sorted in among the hashes; their places there tell where each band begins.
-    ring = ordered.withColumns({"_ring": F.concat("_hashes", F.slice("_hashes", 1, length)), "_marked": F.sort_array(F.concat("_hashes", starts))})
-    begins = F.transform(starts, lambda start, band: (F.array_position("_marked", start) - band - 1).cast("int"))
-    keys = F.transform(begins, lambda at: reduce(Column.bitwiseXOR, [F.get("_ring", at + i) for i in range(length)]))
-    whole = F.array(F.xxhash64("_hashes"))
-    return ring.withColumn("bands", F.when(F.size("_hashes") < length, whole).otherwise(F.array_distinct(keys))).drop("_hashes", "_ring", "_marked")
-
-
-def with_similarity(pairs: DataFrame, left: str, right: str) -> DataFrame:
-    """``pairs`` with similarity: the share of all different shingles of two texts that both have."""
-    hashed = pairs.withColumns({"_left": shingles(left), "_right": shingles(right)})
-    hashed = hashed.withColumn("_both", F.size(F.array_intersect("_left", "_right")))
-    return hashed.withColumn("similarity", F.col("_both") / (F.size("_left") + F.size("_right") - F.col("_both"))).drop("_left", "_right", "_both")
+#: How many standard deviations above the number of differing sketch bits to be expected at
+#: SIMILARITY a pair may lie and still have its texts compared.
+DEVIATIONS = 4
 
 
 def _lines(docs: DataFrame, text: str) -> DataFrame:
@@ -83,16 +49,6 @@ def _not_alone(entries: DataFrame) -> DataFrame:
     return stored(entries.join(shared, "band").select("band", "name", "low").distinct(), "candidate-lines")
 
 
-def odd_sketches(texts: DataFrame) -> DataFrame:
-    """(name, sketch) of each line: its number of shingles and the words w0, w1, ... of its odd sketch."""
-    hashes = texts.select("name", F.explode(shingles("line")).alias("hash"))
-    bit = F.expr("shiftleft(1L, cast(hash & 63 as int))")
-    word = F.shiftrightunsigned("hash", 6) % SKETCH_WORDS
-    words = [F.bit_xor(F.when(word == w, bit).otherwise(F.lit(0).cast("long"))).alias(f"w{w}") for w in range(SKETCH_WORDS)]
-    sketches = hashes.groupBy("name").agg(F.count("hash").alias("size"), *words)
-    return sketches.select("name", F.struct("size", *[f"w{w}" for w in range(SKETCH_WORDS)]).alias("sketch"))
-
-
 def may_be_similar(left: str, right: str) -> Column:
     """False for two sketches whose lines are too different in size or shingles to be similar."""
     sizes = F.col(f"{left}.size"), F.col(f"{right}.size")
@@ -112,9 +68,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFra
     # The joins may leave all pairs of a much copied line in one partition; comparing is spread evenly.
     tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texted = pairs.join(left, "a").join(right, "b").repartition(tasks, "a", "b")
-    compared = with_similarity(texted, "left", "right").select("a", "b", "similarity")
-    # Stored before the filter, which would otherwise work out the similarity several times over.
-    return stored(compared, "compared-lines").where(F.col("similarity") >= SIMILARITY).select("a", "b")
+    return stored(texted.where(similarity("left", "right") >= SIMILARITY).select("a", "b"), "similar-lines")
 
 
 def _open_lines(candidates: DataFrame, links: DataFrame) -> DataFrame:
@@ -134,24 +88,22 @@ def rare_shingles(lines: DataFrame) -> DataFrame:
     token that is indexed for the one with fewer shingles. A passage that many lines quote is
     frequent, so lines that have little else in common do not meet by it.
     """
-    hashed = lines.select("name", "component", shingles("line").alias("hashes"))
-    slot = lambda h: h.bitwiseAND(F.lit(FREQUENCY_SLOTS - 1))
-    counted = lines.select(F.explode(shingles("line")).alias("hash")).groupBy(slot(F.col("hash")).alias("slot")).count()
+    counted = lines.select("line").mapInPandas(slot_counts(FREQUENCY_SLOTS), "slot long, count long").groupBy("slot").agg(F.sum("count").alias("count"))
     # Eight steps per doubling; the order need not be exact, only the same for all lines.
-    steps = {r["slot"]: r["step"] for r in counted.select("slot", F.floor(F.log2("count") * 8).alias("step")).collect()}
-    rarity = F.split(F.lit(" ".join(str(steps.get(i, 0)) for i in range(FREQUENCY_SLOTS))), " ").cast("array<long>")
-    token = lambda h: F.shiftleft(F.get(rarity, slot(h).cast("int")), 48).bitwiseOR(F.shiftrightunsigned(h, 16))
-    ordered = hashed.select("name", "component", F.size("hashes").alias("size"), F.sort_array(F.transform("hashes", token)).alias("tokens"))
-    # Similar lines differ in at most this share of the larger and of the smaller one.
-    larger, smaller = [F.floor(F.col("size") * share + 1e-9).cast("int") for share in (1 - SIMILARITY, (1 - SIMILARITY) / (1 + SIMILARITY))]
-    # Only the rare ones are stored; all shingles would take several times the size of the texts.
-    rare = stored(ordered.select("name", "component", "size", F.slice("tokens", F.lit(1), larger + 1).alias("tokens")), "rare-shingles")
+    steps = np.zeros(FREQUENCY_SLOTS, np.int16)
+    for slot, count in counted.collect():
+        steps[slot] = 8 * np.log2(count)
+    # Similar lines differ in at most this share of the larger and of the smaller one. Only the rare
+    # shingles are stored; all would take several times the size of the texts.
+    rare = stored(lines.select("name", "component", "size", rarest("line", steps, 1 - SIMILARITY).alias("tokens")), "rare-shingles")
+    smaller = F.floor(F.col("size") * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-9)
     return rare.select("name", "component", "size", F.posexplode("tokens").alias("at", "token")).select("name", "component", "size", "token", (F.col("at") <= smaller).alias("indexed"))
 
 
 def _links_between(lines: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """Links (a, b) that join all similar ones of ``lines`` (name, component) across components."""
-    keyed, links, round_ = rare_shingles(texts.join(lines, "name")), None, 0
+    sized = texts.join(lines, "name").join(sketches.select("name", "sketch.size"), "name")
+    keyed, links, round_ = rare_shingles(stored(sized, "open-texts")), None, 0
     while True:
         groups = keyed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("indexed").alias("indexed"))
         shared = small_side(stored(groups.where("low <> high and indexed").select("token"), "shared-tokens"))
@@ -178,14 +130,16 @@ def _links_between(lines: DataFrame, texts: DataFrame, sketches: DataFrame) -> D
         round_ += 1
 
 
-def line_links(docs: DataFrame, text: str, bands: DataFrame) -> DataFrame:
-    """Links (a, b) between similar lines; ``bands`` has name and bands of every line of ``docs``."""
-    candidates = _not_alone(bands.select("name", F.explode("bands").alias("band")))
+def line_links(docs: DataFrame, text: str, lines: DataFrame) -> DataFrame:
+    """Links (a, b) between similar lines; ``lines`` has name and signature of every line of ``docs``."""
+    candidates = _not_alone(lines.select("name", F.explode(F.array_distinct("signature.bands")).alias("band")))
     wanted = small_side(stored(candidates.select("name").distinct(), "candidate-names"))
     found = _lines(docs.select(text), text).join(wanted, "name", "left_semi")
     texts = found.groupBy("name").agg(F.max("line").alias("line"))
     texts = stored(texts, "candidate-texts")
-    sketches = small_side(stored(odd_sketches(texts), "line-sketches"))
+    sketch = F.struct(*[f"signature.{c}" for c in SKETCH])
+    sketches = lines.join(wanted, "name", "left_semi").groupBy("name").agg(F.first(sketch).alias("sketch"))
+    sketches = small_side(stored(sketches, "line-sketches"))
     links = _similar(candidates.where("name <> low").select("name", F.col("low").alias("other")), texts, sketches)
     between = _links_between(_open_lines(candidates, links), texts, sketches)
     return links if between is None else links.union(between)
@@ -201,8 +155,8 @@ def dedup_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Data
     """
     document = F.xxhash64(F.col(id), F.col(text))
     named = docs.select(document.alias("document"), F.col(id).alias("id"), F.col(text).alias("text"))
-    lines = stored(band_keys(_lines(named, "text"), "line").drop("line"), "line-bands")
-    joined = connected_components(line_links(named, "text", lines.select("name", "bands")), "a", "b")
+    lines = stored(_lines(named, "text").withColumn("signature", signature("line")).drop("line"), "signed-lines")
+    joined = connected_components(line_links(named, "text", lines), "a", "b")
     places = lines.select("name", F.struct("id", "document", "position").alias("place"))
     first = places.groupBy("name").agg(F.min("place").alias("place"))
     first = first.join(joined, first["name"] == joined["node"], "left")
