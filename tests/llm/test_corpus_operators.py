@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import simhash_dedup
 from tests.llm.texts import SCHEMA, documents, sentence
+from tradedq.llm import line_dedup
 from tradedq.llm.components import connected_components
 from tradedq.llm.exact_dedup import exact_duplicates
 from tradedq.llm.line_dedup import dedup_lines, line_links, may_be_similar
@@ -110,10 +111,12 @@ def test_similar_lines_share_a_band(spark):
     assert sum(not a.isdisjoint(b) for a, b in bands.values()) >= 0.99 * len(pairs)
 
 
-def test_lines_close_to_the_threshold_are_joined_as_by_brute_force(spark):
-    """Many variants of one line, most of them not quite similar to each other."""
+@pytest.mark.parametrize("count, small_group", [(250, line_dedup.SMALL_GROUP), (120, 8)])
+def test_lines_close_to_the_threshold_are_joined_as_by_brute_force(spark, monkeypatch, count, small_group):
+    """Many variants of one line, most of them not quite similar to each other, in small and in large groups."""
+    monkeypatch.setattr(line_dedup, "SMALL_GROUP", small_group)
     draw, base = random.Random(9), sentence(1, 60).split()
-    lines = {" ".join(sentence(draw.random(), 1) if draw.random() < 0.07 else w for w in base) for _ in range(250)}
+    lines = {" ".join(sentence(draw.random(), 1) if draw.random() < 0.07 else w for w in base) for _ in range(count)}
     docs = spark.createDataFrame([(line,) for line in sorted(lines)], "text string")
     named = docs.select("text", F.xxhash64("text").alias("name"))
     names = {r.name: r.text for r in named.collect()}

@@ -4,16 +4,18 @@ Every line gets a MinHash signature of its character shingles. The signature tak
 hashes behind several points of the hash range, so one hash per shingle is enough. Lines that agree
 on a whole band are candidates, and the exact Jaccard similarity of their shingles decides. First
 every line is compared with one representative of each of its groups, which joins nearly all
-copies. Lines that this leaves apart from others in a group are then joined exactly: two similar
-lines always share one of their rarest shingles, so all that share one are compared, with ever more
-representatives at a time, until none are left or all are joined. Similar lines are joined by
-distributed union-find, and of each component the first line stays.
+copies. Lines that this leaves apart from others in a group are then compared with each other where
+the group is small. Those of large groups are joined by a rarer trait: two similar lines always share
+one of their rarest shingles, so all that share one are compared, with ever more representatives at
+a time, until none are left or all are joined. Similar lines are joined by distributed union-find,
+and of each component the first line stays.
 
 Most lines that meet are not similar. An odd sketch of each line's shingles (one bit per hash value,
 flipped by every shingle that has it) tells how many shingles two lines do not share, so the texts
 of clearly different lines are never fetched.
 
-Lines are named by a 64-bit hash of their text. Everything runs as DataFrame functions.
+Lines are named by a 64-bit hash of their text. Shingles are made in Arrow batches, since that takes
+a fraction of the time of built-in functions; everything else runs as DataFrame functions.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from tradedq.llm.storage import small_side, stored
 SIMILARITY = 0.8
 #: A line of only these characters is blank.
 BLANKS = "\t\u000b\u000c\r \u0085\u00a0\u2028\u2029\u3000"
+#: In a group of at most this many open lines, the sketches of all are compared.
+SMALL_GROUP = 256
 #: Counters that tell frequent shingles from rare ones; shingles share them by hash.
 FREQUENCY_SLOTS = 1 << 16
 #: How many standard deviations above the number of differing sketch bits to be expected at
@@ -72,13 +76,22 @@ def _similar(pairs: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFra
 
 
 def _open_lines(candidates: DataFrame, links: DataFrame) -> DataFrame:
-    """(name, component) of the lines that share a group with a line of another component which
-    they have not been compared with. The smallest name of a group has met all others there."""
+    """(band, members, name, component) of the lines that share a group with a line of another component
+    which they have not been compared with. The smallest name of a group has met all others there."""
     joined = small_side(stored(connected_components(links, "a", "b").withColumnRenamed("node", "name"), "line-components"))
     labelled = candidates.where("name <> low").join(joined, "name", "left").select("band", "name", F.coalesce("component", "name").alias("component"))
     labelled = stored(labelled, "labelled-lines")
-    mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    return stored(labelled.join(small_side(stored(mixed.select("band"), "open-bands")), "band", "left_semi").select("name", "component").distinct(), "open-lines")
+    mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("name").alias("members")).where("low <> high")
+    return stored(labelled.join(small_side(stored(mixed.select("band", "members"), "open-bands")), "band"), "open-lines")
+
+
+def _links_within(groups: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Links (a, b) between lines of different components that share a small group."""
+    left = groups.select("band", "name", "component").join(sketches, "name")
+    right = left.toDF(*[c if c == "band" else f"other_{c}" for c in left.columns])
+    differ = (F.col("name") < F.col("other_name")) & (F.col("component") != F.col("other_component"))
+    pairs = left.join(right, "band").where(differ & may_be_similar("sketch", "other_sketch"))
+    return _similar(pairs.select("name", F.col("other_name").alias("other")), texts, sketches)
 
 
 def rare_shingles(lines: DataFrame) -> DataFrame:
@@ -141,7 +154,10 @@ def line_links(docs: DataFrame, text: str, lines: DataFrame) -> DataFrame:
     sketches = lines.join(wanted, "name", "left_semi").groupBy("name").agg(F.first(sketch).alias("sketch"))
     sketches = small_side(stored(sketches, "line-sketches"))
     links = _similar(candidates.where("name <> low").select("name", F.col("low").alias("other")), texts, sketches)
-    between = _links_between(_open_lines(candidates, links), texts, sketches)
+    groups = _open_lines(candidates, links)
+    links = links.union(_links_within(groups.where(F.col("members") <= SMALL_GROUP), texts, sketches))
+    large = stored(groups.where(F.col("members") > SMALL_GROUP).select("name", "component").distinct(), "lines-of-large-groups")
+    between = _links_between(large, texts, sketches)
     return links if between is None else links.union(between)
 
 
