@@ -6,7 +6,9 @@ per micro-batch, in order, and some runs stop and restart from their checkpoint.
 
 from __future__ import annotations
 
+import glob
 import os
+import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import diff
 from tests.fixtures import limits_df, trade, trades_df
+from tradedq import jobs
 from tradedq.operators import rules as R
 from tradedq.operators.clean import clean_transactions, dedup_keep_latest, parse_dates, parse_timestamps, trimmed_text
 from tradedq.operators.suite import fused_summary, suite_violations
@@ -148,3 +151,18 @@ def test_quarantine_survives_a_stop_between_its_tables(spark, sf_small, scratch,
     assert diff(got.select(*TRADE_COLUMNS).collect(), raw.collect()) is None
     assert diff(got.select(*TRADE_COLUMNS, "reasons").collect(), quarantine.booking_reasons(raw, limits).collect()) is None
     assert got.where("(outcome = 'ACCEPTED') <> (size(reasons) = 0)").count() == 0
+
+
+@pytest.mark.parametrize("files", [0, 3])
+def test_streaming_jobs_read_an_export_of_one_or_many_files(spark, scratch, files):
+    trades = trades_df(spark, [trade(trade_id=f"TRD-{n:010d}", trade_repository_ref=None) for n in range(6)])
+    folder = os.path.join(scratch, "folder")
+    trades.repartition(files or 1).write.parquet(os.path.join(folder, "raw_transactions.parquet"))
+    if not files:  # the only file itself has the table's name
+        (file,) = glob.glob(os.path.join(folder, "raw_transactions.parquet", "*.parquet"))
+        folder = os.path.join(scratch, "file")
+        os.mkdir(folder)
+        shutil.copy(file, os.path.join(folder, "raw_transactions.parquet"))
+    limits_df(spark).write.parquet(os.path.join(folder, "counterparty_limits.parquet"))
+    assert [tuple(row)[1:] for row in jobs.stream_emir_gaps_daily(spark, folder).collect()] == [(6, 6)]
+    assert [row["outcome"] for row in jobs.stream_quarantine(spark, folder).collect()] == ["QUARANTINED"] * 6
