@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.fixtures import limits_df, positions_df, trade, trades_df
 from tradedq.operators import history as H
-from tradedq.operators.ranges import RANGE, in_ranges, running_sums
+from tradedq.operators.ranges import PLACE, RANGE, in_ranges, running_sums
 from tradedq.schemas import PERMITTED_INSTRUMENTS, TRADE_COLUMNS
 
 
@@ -137,3 +137,10 @@ def test_empty_exports(spark):
     none, limits = trades_df(spark, []), limits_df(spark)
     assert H.trade_version_history(none).count() == H.failure_resolution_history(none, limits).count() == 0
     assert H.limit_breach_episodes(none, limits).count() == H.limit_headroom_history(positions_df(spark, []), limits).count() == 0
+
+
+def test_places_follow_the_order_across_ranges(spark, split):
+    rows = spark.range(2000).select((F.col("id") % 3).alias("k"), "id")
+    placed = in_ranges(rows, "k", ["id"]).collect()
+    assert [(r["k"], r["id"]) for r in sorted(placed, key=lambda r: r[PLACE])] == sorted((r["k"], r["id"]) for r in placed)
+    assert len({r[RANGE] for r in placed}) > 2

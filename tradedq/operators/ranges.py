@@ -17,16 +17,19 @@ from pyspark.sql import functions as F
 from tradedq.session import checkpoint_dir
 
 RANGE = "_range"
+PLACE = "_place"
 
 
 def in_ranges(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
     """``rows`` with RANGE: the number of the range of (key, order) that a row lies in, null first.
 
+    PLACE numbers the rows in that order, so later steps need not carry the columns of a long order.
     The result is written to the shared checkpoint folder, so that ranges stay as they are.
     """
     checkpoint_dir(rows.sparkSession)
-    placed = rows.repartitionByRange(*[F.asc_nulls_first(c) for c in [key, *order]])
-    return placed.withColumn(RANGE, F.spark_partition_id()).checkpoint()
+    by = [F.asc_nulls_first(c) for c in [key, *order]]
+    placed = rows.repartitionByRange(*by).sortWithinPartitions(*by)
+    return placed.withColumns({RANGE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}).checkpoint()
 
 
 def within_range(keys: list[str], order: list[str]) -> WindowSpec:
