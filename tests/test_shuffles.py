@@ -6,6 +6,7 @@ import pytest
 
 from tests.fixtures import trade, trades_df
 from tradedq.operators.clean import cleaning_audit
+from tradedq.plans import upsert
 
 
 @pytest.fixture()
@@ -27,3 +28,10 @@ def shuffles(df, capsys) -> int:
 def test_audit_shuffles_all_bookings_once_beside_the_winners(spark, scratch, no_broadcast, capsys):
     trades_df(spark, [trade()]).write.parquet(f"{scratch}/raw")
     assert shuffles(cleaning_audit(spark.read.parquet(f"{scratch}/raw")), capsys) == 3
+
+
+def test_a_single_delivery_is_read_without_a_shuffle(spark, scratch, capsys, monkeypatch):
+    monkeypatch.setattr(upsert, "compact", lambda *_: None)  # leaves the delivery as it came
+    upsert.merge_batch(trades_df(spark, [trade(), trade(status="PENDING")]), scratch, "first")
+    assert shuffles(upsert.current_table(spark, scratch), capsys) == 0
+    assert upsert.current_table(spark, scratch).count() == 1

@@ -54,13 +54,13 @@ def committed(spark: SparkSession, location: str) -> list[str]:
 
 
 def _stored(spark: SparkSession, location: str) -> DataFrame:
-    """The latest stored row of every trade."""
+    """The latest stored row of every trade; a base or delta alone has one row per trade already."""
     base, deltas = _state(spark, location)
     paths = [_base(location, c["base"]) for c in base] + [_delta(location, c["batches"][0]) for c in deltas]
     if not paths:
         raise ValueError(f"nothing has been merged into {location}")
     rows = spark.read.schema(RAW_TRADES_SCHEMA).parquet(*paths)
-    return dedup_keep_latest(rows, trimmed=True) if deltas else rows
+    return dedup_keep_latest(rows, trimmed=True) if len(paths) > 1 else rows
 
 
 def merge_batch(batch: DataFrame, location: str, name: str) -> int:
