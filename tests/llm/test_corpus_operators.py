@@ -1,6 +1,7 @@
 """Operators that compare or arrange documents, against brute force and round trips."""
 
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -19,7 +20,7 @@ from tradedq.llm.packing import WINDOW, pack_sequences
 from tradedq.llm.shingles import signature
 from tradedq.llm.shingles import similarity as shingle_similarity
 from tradedq.llm.simhash import fingerprint_links, near_duplicates
-from tradedq.llm.storage import stored
+from tradedq.llm.storage import SHUFFLE_CLEANUP, stored
 from tradedq.llm.token_files import FrequencyTable, checkpoints, decode_block, encode_block, read_token_files, write_token_files
 from tradedq.llm.tokens import tokenizer_file
 
@@ -111,6 +112,18 @@ def test_similar_lines_share_a_band(spark):
     assert sum(not a.isdisjoint(b) for a, b in bands.values()) >= 0.99 * len(pairs)
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: {block for block in disk.getAllBlocks().mkString(" ").split() if block.startswith("shuffle_")}
+    before, setting = shuffles(), spark.conf.get(SHUFFLE_CLEANUP)
+    assert len(stored(spark.range(1000).groupBy(F.col("id") % 7).count(), "sevenths").collect()) == 7
+    for _ in range(50):  # Spark deletes them in the background
+        if shuffles() <= before:
+            break
+        time.sleep(0.2)
+    assert shuffles() <= before and spark.conf.get(SHUFFLE_CLEANUP) == setting
+
+
 @pytest.mark.parametrize("count, small_group", [(250, line_dedup.SMALL_GROUP), (120, 8)])
 def test_lines_close_to_the_threshold_are_joined_as_by_brute_force(spark, monkeypatch, count, small_group):
     """Many variants of one line, most of them not quite similar to each other, in small and in large groups."""
