@@ -3,6 +3,7 @@
 import random
 import time
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -124,6 +125,26 @@ def test_stored_tables_leave_no_shuffle_files(spark):
     assert shuffles() <= before and spark.conf.get(SHUFFLE_CLEANUP) == setting
 
 
+def test_line_dedup_stores_less_than_the_texts(spark, scratch):
+    draw = random.Random(6)
+    texts = ["\n".join(f"{draw.getrandbits(400):0100x}" for _ in range(200)) for _ in range(100)]
+    spark.conf.set("spark.tradedq.outputDir", scratch)
+    try:
+        left = dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    finally:
+        spark.conf.unset("spark.tradedq.outputDir")
+    assert {r.doc_id: r.text for r in left} == dict(enumerate(texts))
+    assert sum(file.stat().st_size for file in Path(scratch).rglob("*.parquet")) < sum(map(len, texts)) / 2
+
+
+def test_lines_compared_in_passes_keep_all_links(spark, monkeypatch):
+    draw = random.Random(7)
+    lines = [f"{draw.getrandbits(400):0100x}" for _ in range(40)]
+    docs = spark.createDataFrame([(n, line + end) for n, end in enumerate(["", " a", " b"]) for line in lines], "doc_id long, text string")
+    monkeypatch.setattr(line_dedup, "PAIRS_AT_ONCE", 10)
+    assert sorted(r.text for r in dedup_lines(docs).collect() if r.text) == sorted(lines)
+
+
 @pytest.mark.parametrize("count, small_group", [(250, line_dedup.SMALL_GROUP), (120, 8)])
 def test_lines_close_to_the_threshold_are_joined_as_by_brute_force(spark, monkeypatch, count, small_group):
     """Many variants of one line, most of them not quite similar to each other, in small and in large groups."""
