@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from tests.fixtures import trade, trades_df
+from tests.fixtures import limits_df, trade, trades_df
 from tradedq.plans import upsert
+from tradedq.plans.release import release_batch
+from tradedq.sources import log
 
 
 def shuffles(df, capsys) -> int:
@@ -17,3 +19,26 @@ def test_a_single_delivery_is_read_without_a_shuffle(spark, scratch, capsys, mon
     upsert.merge_batch(trades_df(spark, [trade(), trade(status="PENDING")]), scratch, "first")
     assert shuffles(upsert.current_table(spark, scratch), capsys) == 0
     assert upsert.current_table(spark, scratch).count() == 1
+
+
+def test_a_large_delivery_is_stored_once(spark, scratch, monkeypatch):
+    written, write = [], upsert.write_table
+    monkeypatch.setattr(upsert, "write_table", lambda table, path: written.append(path) or write(table, path))
+    assert upsert.merge_batch(trades_df(spark, [trade(), trade(status="PENDING"), trade(trade_id=None)]), scratch, "first") == 2
+    assert upsert.merge_batch(trades_df(spark, [trade(trade_id="T2"), trade(trade_id=None)]), scratch, "second") == 2
+    assert len(written) == 2 and upsert.current_table(spark, scratch).count() == 3
+    assert upsert.compact(spark, scratch) == 3 and upsert.committed(spark, scratch) == ["first", "second"]
+
+
+def test_released_trades_are_not_shuffled_to_find_keys_in_small_dimensions(spark, scratch, capsys, monkeypatch):
+    plans, write = {}, log.write_table
+
+    def explained(table, path):
+        capsys.readouterr()
+        table.explain()
+        plans[path.rsplit("/", 1)[1]] = capsys.readouterr().out.split("InMemoryRelation")[0]
+        return write(table, path)
+
+    monkeypatch.setattr(log, "write_table", explained)
+    release_batch(trades_df(spark, [trade(), trade(trade_id="T2")]), limits_df(spark), scratch, "first")
+    assert "BroadcastHashJoin" in plans["FACT_TRANSACTIONS"] and "SortMergeJoin" not in plans["FACT_TRANSACTIONS"]

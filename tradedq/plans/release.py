@@ -8,6 +8,8 @@ it is, and is repeated by sending its batch again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,17 +37,8 @@ def lasting_keys(values: DataFrame, known: DataFrame | None, key: str) -> DataFr
     return known.union(added.select(F.col(key) + last, name))
 
 
-def release_star(trades: DataFrame, known: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The five tables for accepted ``trades``, with the keys of the ``known`` ones kept."""
-    keyed = lambda table, key, values: lasting_keys(values, known.get(table), key)
-    dates = trades.select(F.explode(F.array("trade_date", "value_date", "maturity_date")).alias("full_date"))
-    codes = trades.select(F.explode(F.array("base_currency", "quote_currency", "notional_currency")).alias("currency_code"))
-    dims = {
-        "DIM_COUNTERPARTY": keyed("DIM_COUNTERPARTY", "counterparty_key", trades.select("counterparty_id")),
-        "DIM_INSTRUMENT": instrument_attributes(trades.sparkSession),
-        "DIM_DATE": calendar(keyed("DIM_DATE", "date_key", dates)),
-        "DIM_CURRENCY": keyed("DIM_CURRENCY", "currency_key", codes).withColumn("region", currency_region("currency_code")),
-    }
+def keyed_fact(trades: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The fact of ``trades``, with the keys of the stored dimensions."""
     roles = {
         "counterparty_id": ("DIM_COUNTERPARTY", "counterparty_id", "counterparty_key"),
         "instrument_type": ("DIM_INSTRUMENT", "instrument_type", "instrument_key"),
@@ -58,7 +51,24 @@ def release_star(trades: DataFrame, known: dict[str, DataFrame]) -> dict[str, Da
         fact = fact.join(dims[table].select(F.col(value).alias(column), F.col(key).alias(f"{column}_key")), column, "left")
     amount = parse_money("notional_amount", trim=False).alias("notional_amount_eur")
     measures = [amount, "notional_amount", "buy_sell", "status", "trade_repository_ref", "clearing_eligible", "booking_timestamp"]
-    return {**dims, "FACT_TRANSACTIONS": fact.select("trade_id", *[F.coalesce(f"{c}_key", F.lit(0)).cast("bigint").alias(f"{c}_key") for c in roles], *measures)}
+    return fact.select("trade_id", *[F.coalesce(f"{c}_key", F.lit(0)).cast("bigint").alias(f"{c}_key") for c in roles], *measures)
+
+
+def release_star(trades: DataFrame, known: dict[str, DataFrame]) -> dict[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]]:
+    """The five tables for accepted ``trades``, with the keys of the ``known`` ones kept.
+
+    The fact is a function of the stored dimensions.
+    """
+    keyed = lambda table, key, values: lasting_keys(values, known.get(table), key)
+    dates = trades.select(F.explode(F.array("trade_date", "value_date", "maturity_date")).alias("full_date"))
+    codes = trades.select(F.explode(F.array("base_currency", "quote_currency", "notional_currency")).alias("currency_code"))
+    return {
+        "DIM_COUNTERPARTY": keyed("DIM_COUNTERPARTY", "counterparty_key", trades.select("counterparty_id")),
+        "DIM_INSTRUMENT": instrument_attributes(trades.sparkSession),
+        "DIM_DATE": calendar(keyed("DIM_DATE", "date_key", dates)),
+        "DIM_CURRENCY": keyed("DIM_CURRENCY", "currency_key", codes).withColumn("region", currency_region("currency_code")),
+        "FACT_TRANSACTIONS": lambda dims: keyed_fact(trades, dims),
+    }
 
 
 def release_batch(batch: DataFrame, limits: DataFrame, location: str, name: str) -> None:

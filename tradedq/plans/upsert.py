@@ -1,15 +1,15 @@
 """Incremental load of the trade table: merge each batch of bookings so the latest wins.
 
 A merge reduces its batch to one row per trimmed trade ID and appends those rows as a delta of
-their own. Readers take the newest row per trade over all committed rows. When the deltas have
-grown to a share of the table, or are many, they are merged with it into a new base, so reading
-costs what the trades cost, however many deliveries brought them; readers of the old base go on
-undisturbed. Trades whose current version has a non-permitted instrument are hidden from
+their own. Readers take the newest row per trade over all committed rows. A batch that makes the
+deltas a large share of the table, or too many, is merged with them and the table into a new base
+at once, so reading costs what the trades cost, however many deliveries brought them; readers of
+the old base go on undisturbed. Trades whose current version has a non-permitted instrument are hidden from
 readers (the merge "deletes" them) but stay stored, so an older valid booking arriving later
 cannot bring them back.
 
 The sender names every batch. A named batch counts once its commit is written: sending it again
-changes nothing, and a load stopped before the commit writes that delta anew.
+changes nothing, and a load stopped before the commit writes its delta or base anew.
 """
 
 from __future__ import annotations
@@ -53,14 +53,19 @@ def committed(spark: SparkSession, location: str) -> list[str]:
     return sorted(batch for commit in base + deltas for batch in commit["batches"])
 
 
-def _stored(spark: SparkSession, location: str) -> DataFrame:
-    """The latest stored row of every trade; a base or delta alone has one row per trade already."""
+def _rows(spark: SparkSession, location: str) -> tuple[DataFrame | None, int]:
+    """All committed rows, and the number of tables that they come from; each has one row per trade."""
     base, deltas = _state(spark, location)
     paths = [_base(location, c["base"]) for c in base] + [_delta(location, c["batches"][0]) for c in deltas]
-    if not paths:
+    return spark.read.schema(RAW_TRADES_SCHEMA).parquet(*paths) if paths else None, len(paths)
+
+
+def _stored(spark: SparkSession, location: str) -> DataFrame:
+    """The latest stored row of every trade."""
+    rows, tables = _rows(spark, location)
+    if rows is None:
         raise ValueError(f"nothing has been merged into {location}")
-    rows = spark.read.schema(RAW_TRADES_SCHEMA).parquet(*paths)
-    return dedup_keep_latest(rows, trimmed=True) if len(paths) > 1 else rows
+    return dedup_keep_latest(rows, trimmed=True) if tables > 1 else rows
 
 
 def merge_batch(batch: DataFrame, location: str, name: str) -> int:
@@ -72,13 +77,28 @@ def merge_batch(batch: DataFrame, location: str, name: str) -> int:
     if name in committed(spark, location):
         return 0
     incoming = trimmed_text(batch.select([F.col(c).cast("string").alias(c) for c in TRADE_COLUMNS]))
-    path = _delta(location, name)
-    rows = write_table(dedup_keep_latest(incoming, trimmed=True), path)
-    add_entry(spark, f"{location.rstrip('/')}/commits", path.rsplit("/", 1)[1], (None, [name], rows), COMMIT)
     base, deltas = _state(spark, location)
-    if len(deltas) > WAITING_DELTAS or sum(c["trades"] for c in deltas) > WAITING_SHARE * sum(c["trades"] for c in base):
-        compact(spark, location)
-    return rows
+    trades = incoming.select("trade_id").distinct().count()
+    waiting = trades + sum(c["trades"] for c in deltas)
+    if len(deltas) >= WAITING_DELTAS or waiting > WAITING_SHARE * sum(c["trades"] for c in base):
+        stored, _ = _rows(spark, location)
+        _write_base(dedup_keep_latest(stored.union(incoming) if stored else incoming, trimmed=True), location, [name])
+    else:
+        path = _delta(location, name)
+        write_table(dedup_keep_latest(incoming, trimmed=True), path)
+        add_entry(spark, f"{location.rstrip('/')}/commits", path.rsplit("/", 1)[1], (None, [name], trades), COMMIT)
+    return trades
+
+
+def _write_base(rows: DataFrame, location: str, added: list[str]) -> int:
+    """Commit ``rows`` as the base that holds all committed batches and the ``added`` ones; returns its number of trades."""
+    spark = rows.sparkSession
+    base, deltas = _state(spark, location)
+    number = base[0]["base"] + 1 if base else 1
+    batches = sorted([*added, *(batch for commit in base + deltas for batch in commit["batches"])])
+    trades = write_table(rows, _base(location, number))
+    add_entry(spark, f"{location.rstrip('/')}/commits", f"base-{number:06d}", (number, batches, trades), COMMIT)
+    return trades
 
 
 def compact(spark: SparkSession, location: str) -> int:
@@ -86,12 +106,7 @@ def compact(spark: SparkSession, location: str) -> int:
 
     The old files stay, since readers may still use them.
     """
-    base, deltas = _state(spark, location)
-    number = base[0]["base"] + 1 if base else 1
-    rows = write_table(_stored(spark, location), _base(location, number))
-    batches = sorted(batch for commit in base + deltas for batch in commit["batches"])
-    add_entry(spark, f"{location.rstrip('/')}/commits", f"base-{number:06d}", (number, batches, rows), COMMIT)
-    return rows
+    return _write_base(_stored(spark, location), location, [])
 
 
 def upsert_batches(batches: Iterable[tuple[str, DataFrame]], location: str) -> DataFrame:
