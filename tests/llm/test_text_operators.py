@@ -10,7 +10,7 @@ import sentencepiece
 
 from tests.llm.texts import SCHEMA, documents, sentence
 from tradedq.llm.licenses import TEMPLATES, scan_licenses
-from tradedq.llm.prefix_counts import characters_within, count_prefixes, tokens_within
+from tradedq.llm.prefix_counts import PrefixCounter, characters_within, count_prefixes, tokens_within, word_pattern
 from tradedq.llm.quality import judge_quality, repeated_words, text_counts
 from tradedq.llm.tokens import tokenizer_file
 from tradedq.llm.url_reputation import filter_urls
@@ -57,6 +57,19 @@ def test_prefix_counts_equal_the_library(spark):
     assert row.fits == max(n for n in range(1, 400) if len(library.encode(text[:n])) <= 50)
 
 
+def test_prefix_counts_solve_a_word_once_whatever_sign_follows():
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        counter = PrefixCounter(file.read())
+    changes = np.frombuffer(counter.changes("word word, word.\nword"), np.int8)
+    assert set(counter.words) == {"▁word", ",", ".\n", "word"}
+    assert changes.sum() == len(counter.model.encode(" word word, word.\nword"))
+
+
+def test_words_are_not_cut_where_a_piece_continues():
+    assert word_pattern({"ab", "bc", "▁a", "."}).findall("▁abc.▁ca") == ["▁abc", ".", "▁ca"]
+    assert word_pattern({"ab", "b.", "▁a"}).findall("▁abab.▁a") == ["▁abab.", "▁a"]
+
+
 def test_license_notices_are_told_apart(spark):
     filler = sentence(5, 30)
     texts = {
