@@ -12,7 +12,7 @@ from tests.llm.texts import SCHEMA, documents, sentence
 from tradedq.llm.licenses import TEMPLATES, scan_licenses
 from tradedq.llm.prefix_counts import PrefixCounter, characters_within, count_prefixes, tokens_within, word_pattern
 from tradedq.llm.quality import judge_quality, repeated_words, text_counts
-from tradedq.llm.tokens import tokenizer_file
+from tradedq.llm.tokens import WordMemo, definition, tokenizer_file
 from tradedq.llm.url_reputation import filter_urls
 
 
@@ -106,3 +106,14 @@ def test_url_rules_and_reputation(spark):
 
 def test_tokenizer_folder_may_be_given():
     assert tokenizer_file("x.json", "folder") == os.path.join("folder", "x.json")
+
+
+@pytest.mark.parametrize("vocabulary, keeps_space", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_new_words_need_only_the_tokenizers_model(vocabulary, keeps_space, monkeypatch):
+    memo = WordMemo(definition(tokenizer_file(vocabulary)), keeps_space)
+    for odd in ["\n\n a\t b  \n", "Été, n°12² İs’n't", "a\u00a0b\u0301 'S IT'S", "  ", "\x7f~ x"]:
+        assert memo.encode(odd) == memo._ids(odd)
+    text = "It's a text,  with 12 (or 13) Words..."
+    expected = memo._ids(text)
+    monkeypatch.setattr(memo, "_ids", None)
+    assert memo.encode(text) == expected
