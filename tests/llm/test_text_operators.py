@@ -12,6 +12,7 @@ from tests.llm.texts import SCHEMA, documents, sentence
 from tradedq.llm.licenses import TEMPLATES, scan_licenses
 from tradedq.llm.prefix_counts import PrefixCounter, characters_within, count_prefixes, tokens_within, word_pattern
 from tradedq.llm.quality import judge_quality, repeated_words, text_counts
+from tradedq.llm.queries import token_files
 from tradedq.llm.tokens import WordMemo, definition, tokenizer_file
 from tradedq.llm.url_reputation import filter_urls
 
@@ -117,3 +118,9 @@ def test_new_words_need_only_the_tokenizers_model(vocabulary, keeps_space, monke
     expected = memo._ids(text)
     monkeypatch.setattr(memo, "_ids", None)
     assert memo.encode(text) == expected
+
+
+def test_checksums_of_token_files_start_no_further_python_workers(spark, tmp_path):
+    documents(spark).write.parquet(f"{tmp_path}/documents.parquet")
+    plan = token_files(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" in plan and "ArrowEvalPython" not in plan
